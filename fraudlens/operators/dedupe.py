@@ -33,9 +33,16 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str],
     return packed.select(*key, *[F.col("_row")[c].alias(c) for c in columns])
 
 
-def transactions(events: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """TX: one row per transaction_id with the 20 transaction fields (plus ``extra``)."""
-    cols = list(TRANSACTION_COLUMNS) + [c for c in extra if c not in TRANSACTION_COLUMNS]
+def transactions(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """TX: one row per transaction_id with ``columns`` (default: the 20
+    transaction fields) taken from its earliest-arriving copy.
+
+    Naming only the needed columns keeps the scan and the shuffle narrow:
+    the kept copy is packed into the aggregation buffer, so every column
+    listed here is read and shuffled.
+    """
+    cols = list(TRANSACTION_COLUMNS) if columns is None else \
+        ["transaction_id"] + [c for c in dict.fromkeys(["user_id", "event_time", *columns]) if c != "transaction_id"]
     return keep_first(events, ["transaction_id"], ARRIVAL_ORDER,
                       cols + [c for c in ARRIVAL_ORDER if c not in cols])
 

@@ -10,9 +10,11 @@ from fraudlens.functions.scoring import core_rules, decision, history_rules, ris
 from fraudlens.operators.dedupe import transactions
 
 
-def usd_transactions(events: DataFrame, rates: DataFrame, extra=()) -> DataFrame:
+def usd_transactions(events: DataFrame, rates: DataFrame, columns=None) -> DataFrame:
     """TX with ``amount_usd``: the archive deduplicated, then converted to dollars."""
-    return with_usd(transactions(events, extra), rates)
+    if columns is not None:
+        columns = list(dict.fromkeys([*columns, "amount", "currency"]))
+    return with_usd(transactions(events, columns), rates)
 
 
 def with_scores(df: DataFrame, rules) -> DataFrame:

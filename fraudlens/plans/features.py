@@ -12,19 +12,19 @@ from fraudlens.operators.dedupe import dedupe_report, transactions
 from fraudlens.operators.scoring import score_core
 from fraudlens.operators.validation import validate
 from fraudlens.plans.reference_sql import FEATURES_CTE, CORE_CTE, TX_USD_CTE, with_ctes
-from fraudlens.plans.scoring import RULE_INPUTS, load_usd
+from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
 from fraudlens.schemas import FEATURES_STRUCT
 from fraudlens.sources import tables
 
 ID_COLS = ["transaction_id", "user_id", "event_time"]
 
 
-def _tx(spark, tables_dir):
-    return transactions(tables.payment_events(spark, tables_dir))
+def _tx(spark, tables_dir, columns=None):
+    return transactions(tables.payment_events(spark, tables_dir), columns)
 
 
 def _one_feature(spark, tables_dir, name):
-    out = feat.enrich(load_usd(spark, tables_dir), need={name})
+    out = feat.enrich(load_usd(spark, tables_dir, ENRICH_INPUTS), need={name})
     return out.select(*ID_COLS, name)
 
 
@@ -59,7 +59,7 @@ def cross_border_ratio_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
-    return feat.enrich(load_usd(spark, tables_dir), need=feat.SIX_FEATURES, keep=keep)
+    return feat.enrich(load_usd(spark, tables_dir, ENRICH_INPUTS + list(keep)), need=feat.SIX_FEATURES, keep=keep)
 
 
 def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_device_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First use of a device decided from history, next to the producer's flag."""
-    out = feat.enrich(load_usd(spark, tables_dir), need={"first_seen"},
+    out = feat.enrich(load_usd(spark, tables_dir, ENRICH_INPUTS), need={"first_seen"},
                       keep=["device_id", "is_first_device_txn"])
     flag = F.col("is_first_device_txn")
     return out.select(
@@ -82,7 +82,7 @@ def user_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's home country: the country of their first transaction."""
     first = F.min(F.struct(F.col("event_time").alias("t"), F.col("transaction_id").alias("id"),
                            F.col("country_code").alias("c")))
-    return (_tx(spark, tables_dir).groupBy("user_id")
+    return (_tx(spark, tables_dir, ["country_code"]).groupBy("user_id")
             .agg(first.alias("_f"), F.count(F.lit(1)).alias("txn_total"))
             .select("user_id", F.col("_f.c").alias("home_country"), F.col("_f.t").alias("first_event_time"),
                     "txn_total"))
@@ -111,20 +111,20 @@ def validate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's transactions per clock hour, to tune the velocity limit."""
-    return vel.hourly_counts(_tx(spark, tables_dir)).withColumn(
+    return vel.hourly_counts(_tx(spark, tables_dir, ["device_id"])).withColumn(
         "over_limit", F.col("txn_count") > F.lit(C.VELOCITY_LIMIT))
 
 
 def velocity_alerts(spark: SparkSession, tables_dir: str, limit: int = C.VELOCITY_LIMIT) -> DataFrame:
     """Users with more than ``limit`` transactions in one clock hour."""
-    return vel.velocity_alerts(_tx(spark, tables_dir), limit)
+    return vel.velocity_alerts(_tx(spark, tables_dir, []), limit)
 
 
 def score_records(spark: SparkSession, tables_dir: str, scored_at_ms: int = C.DEFAULT_SCORED_AT_MS,
                   model_version: str = C.DEFAULT_MODEL_VERSION) -> DataFrame:
     """The outbound score record: core score, level, decision, rules, the six
     features (-1 for no previous transaction), latency, model and scoring time."""
-    e = feat.enrich(load_usd(spark, tables_dir), need=feat.SIX_FEATURES, keep=RULE_INPUTS)
+    e = feat.enrich(load_usd(spark, tables_dir, ENRICH_INPUTS), need=feat.SIX_FEATURES, keep=RULE_INPUTS)
     s = score_core(e)
     features = F.struct(*[
         (F.coalesce(F.col(c), F.lit(-1).cast("long")) if c == "time_since_last_txn_sec" else F.col(c))
@@ -148,7 +148,7 @@ def score_feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = score_core(load_usd(spark, tables_dir)).select(
         "transaction_id", "user_id", F.lit("score").alias("kind"), "fraud_score", "risk_level",
         "decision", "rules_triggered")
-    alerts = vel.alerts_as_scores(vel.velocity_alerts(_tx(spark, tables_dir))).select(
+    alerts = vel.alerts_as_scores(vel.velocity_alerts(_tx(spark, tables_dir, []))).select(
         "transaction_id", "user_id", F.lit("velocity").alias("kind"), "fraud_score", "risk_level",
         "decision", "rules_triggered")
     return scores.unionByName(alerts)

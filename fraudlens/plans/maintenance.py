@@ -13,7 +13,7 @@ from fraudlens import config as C
 from fraudlens.operators.scoring import score_core
 from fraudlens.operators.snapshots import merge_history, snapshot_features
 from fraudlens.plans.reference_sql import CORE_CTE, FEATURES_CTE, TX_USD_CTE, with_ctes
-from fraudlens.plans.scoring import extended_scored, load_usd
+from fraudlens.plans.scoring import CORE_INPUTS, ENRICH_INPUTS, extended_scored, load_usd
 from fraudlens.session import epoch_ms, ts_lit
 from fraudlens.sources import sinks, tables
 
@@ -23,7 +23,8 @@ AUDIT_COLUMNS = ["transaction_id", "user_id", "amount", "currency", "payment_rai
 
 def backfill_rows(spark: SparkSession, tables_dir: str, audit: DataFrame | None = None) -> DataFrame:
     audit = tables.scored_transactions(spark, tables_dir) if audit is None else audit
-    tx = load_usd(spark, tables_dir).where(F.col("currency").isNotNull() & F.col("country_code").isNotNull())
+    tx = load_usd(spark, tables_dir, CORE_INPUTS + ["payment_rail"]).where(
+        F.col("currency").isNotNull() & F.col("country_code").isNotNull())
     missing = tx.join(audit.select("transaction_id"), "transaction_id", "left_anti")
     return (score_core(missing)
             .withColumn("transaction_time", F.timestamp_millis("event_time"))
@@ -53,7 +54,8 @@ def run_audit_backfill(spark: SparkSession, tables_dir: str, audit_path: str, tr
     audit = tables.scored_transactions(spark, tables_dir).select("transaction_id")
     if sinks._exists(spark, audit_path):
         audit = audit.unionByName(spark.read.parquet(audit_path).select("transaction_id"))
-    tx = load_usd(spark, tables_dir).where(F.col("currency").isNotNull() & F.col("country_code").isNotNull())
+    tx = load_usd(spark, tables_dir, CORE_INPUTS + ["payment_rail"]).where(
+        F.col("currency").isNotNull() & F.col("country_code").isNotNull())
     scored = score_core(tx.join(audit, "transaction_id", "left_anti")) \
         .withColumn("transaction_time", F.timestamp_millis("event_time"))
     from fraudlens.session import stage_table
@@ -78,7 +80,7 @@ def run_rule_triggers(spark: SparkSession, tables_dir: str, audit_path: str, tri
 
 def feature_snapshot_job(spark: SparkSession, tables_dir: str, snapshot_time=C.DEFAULT_AS_OF) -> DataFrame:
     """Each active user's eight snapshot features at ``snapshot_time``."""
-    return snapshot_features(load_usd(spark, tables_dir), epoch_ms(snapshot_time))
+    return snapshot_features(load_usd(spark, tables_dir, ENRICH_INPUTS), epoch_ms(snapshot_time))
 
 
 def run_feature_snapshot_job(spark: SparkSession, tables_dir: str, history_root: str,

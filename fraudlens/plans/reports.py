@@ -93,7 +93,7 @@ def rail_country_daily_summary(spark: SparkSession, tables_dir: str) -> DataFram
 def corridor_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily cross-border corridors: transactions, dollars and users per
     sender and recipient country."""
-    tx = load_usd(spark, tables_dir)
+    tx = load_usd(spark, tables_dir, ["country_code", "recipient_country"])
     return (tx.where(cross_border(F.col("country_code"), F.col("recipient_country")))
             .withColumn("day", utc_day(F.col("event_time")))
             .groupBy("day", "country_code", "recipient_country")
@@ -135,7 +135,7 @@ def score_cutoff_for_target(spark: SparkSession, tables_dir: str, target: float
 def approx_distinct_users_per_rail_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate daily active users per payment rail (HyperLogLog++, 1% error)."""
     from fraudlens.operators.dedupe import transactions
-    tx = transactions(tables.payment_events(spark, tables_dir))
+    tx = transactions(tables.payment_events(spark, tables_dir), ["payment_rail"])
     return (tx.withColumn("day", utc_day(F.col("event_time")))
             .groupBy("day", "payment_rail")
             .agg(F.count(F.lit(1)).alias("transactions"),
@@ -144,7 +144,7 @@ def approx_distinct_users_per_rail_day(spark: SparkSession, tables_dir: str) ->
 
 def approx_usd_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 USD amounts per payment rail."""
-    tx = load_usd(spark, tables_dir)
+    tx = load_usd(spark, tables_dir, ["payment_rail"])
     q = F.percentile_approx(F.col("amount_usd").cast("double"), [0.5, 0.9, 0.99], 10000)
     return (tx.groupBy("payment_rail").agg(F.count(F.lit(1)).alias("transactions"), q.alias("_q"))
             .select("payment_rail", "transactions", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),

@@ -17,10 +17,14 @@ from fraudlens.plans.reference_sql import CORE_CTE, FEATURES_CTE, TX_USD_CTE, wi
 from fraudlens.sources import tables
 
 RULE_INPUTS = ["is_first_device_txn", "account_age_days", "country_code", "recipient_country"]
+# Archive columns each family of jobs reads (plus transaction_id, user_id and event_time).
+CORE_INPUTS = ["amount", "currency", *RULE_INPUTS]
+ENRICH_INPUTS = [*CORE_INPUTS, "merchant_id", "device_id"]
 
 
-def load_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usd_transactions(tables.payment_events(spark, tables_dir), tables.fx_rates(spark, tables_dir))
+def load_usd(spark: SparkSession, tables_dir: str, columns=CORE_INPUTS) -> DataFrame:
+    """Deduplicated transactions with ``amount_usd``, carrying ``columns``."""
+    return usd_transactions(tables.payment_events(spark, tables_dir), tables.fx_rates(spark, tables_dir), columns)
 
 
 def core_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def high_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extended_flags(spark: SparkSession, tables_dir: str, need=feat.HISTORY_FLAGS, keep=()) -> DataFrame:
-    tx = load_usd(spark, tables_dir)
+    tx = load_usd(spark, tables_dir, ENRICH_INPUTS + list(keep))
     return feat.enrich(tx, need=need, keep=list(dict.fromkeys(RULE_INPUTS + list(keep))))
 
 
@@ -59,7 +63,7 @@ def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flag_query(spark, tables_dir, name, expr_fn=None, need=None):
-    tx = load_usd(spark, tables_dir)
+    tx = load_usd(spark, tables_dir, ENRICH_INPUTS if need else CORE_INPUTS)
     if need:
         out = feat.enrich(tx, need={need}, keep=RULE_INPUTS)
         return out.select("transaction_id", "user_id", "event_time", F.col(need).alias(name))
@@ -76,7 +80,7 @@ def new_account_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_border_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     from fraudlens.operators.dedupe import transactions
-    tx = transactions(tables.payment_events(spark, tables_dir))
+    tx = transactions(tables.payment_events(spark, tables_dir), ["country_code", "recipient_country"])
     return tx.select("transaction_id", "user_id", "event_time", core_rules()[2][1].alias("cross_border"))
 
 
@@ -98,7 +102,7 @@ def account_takeover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usd_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction's amount in US dollars."""
-    return load_usd(spark, tables_dir).select("transaction_id", "currency", "amount", "amount_usd")
+    return load_usd(spark, tables_dir, []).select("transaction_id", "currency", "amount", "amount_usd")
 
 
 # --------------------------------------------------------------------------
