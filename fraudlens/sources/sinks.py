@@ -119,3 +119,16 @@ def upsert_table(spark: SparkSession, updates: DataFrame, root: str, key: Sequen
     else:
         merged = updates
     return replace_table(spark, merged, root)
+
+
+def publish_values(values: DataFrame, topic: dict | None, folder: str | None = None) -> None:
+    """Send ``key``/``value`` rows to a Kafka topic (``topic`` holds
+    ``kafka.bootstrap.servers`` and ``topic``), or append them to ``folder``.
+
+    Inside ``foreachBatch`` the Kafka write is at-least-once; consumers
+    deduplicate on the transaction id carried in each value.
+    """
+    if topic:
+        values.select("key", "value").write.format("kafka").options(**topic).save()
+    elif folder:
+        values.write.mode("append").parquet(folder)

@@ -58,3 +58,17 @@ def test_score_feed_restart_and_replay(spark, small, tmp_path):
     assert len(batch_dirs) >= 2
     values = spark.read.parquet(out.score_topic)
     assert values.count() == got.count() and values.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_pipeline_starts_every_live_job(spark, small, tmp_path):
+    source = jobs.file_source(small)
+    qs = jobs.run_pipeline(spark, source, tables.fx_rates(spark, small), tables.scored_transactions(spark, small),
+                           str(tmp_path / "live"), trigger=jobs.REPLAY_TRIGGER)
+    for q in qs:
+        q.awaitTermination()
+    assert len(qs) == 5
+    for sub in ["score-feed/scores", "score-feed/high_risk", "hourly-summary/summary", "throughput/counters",
+                "enriched/history"]:
+        assert os.path.isdir(tmp_path / "live" / sub), sub
+    progress = [p for p in qs[0].recentProgress if p.observedMetrics]
+    assert progress and progress[0].observedMetrics["throughput"]["records"] > 0
