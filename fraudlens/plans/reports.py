@@ -208,3 +208,50 @@ SELECT c AS cutoff, fge / ft AS recall,
                END FROM s) AS false_positive_rate,
        (SELECT (count(*) FILTER (WHERE fraud_score >= c)) / count(*) FROM s) AS flagged_share
 FROM ok WHERE fge >= 0.8 * ft ORDER BY c DESC LIMIT 1""")
+
+
+def rule_precision_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extended rule: transactions it fired on, how many of them carry a
+    label, how many are labelled fraud, and the precision among labelled ones."""
+    scores = extended_scored(spark, tables_dir).select("transaction_id", "rules_triggered")
+    labels = resolve_labels(tables.fraud_labels(spark, tables_dir)).select("transaction_id", "is_fraud")
+    fired = scores.select("transaction_id", F.explode("rules_triggered").alias("rule_name"))
+    j = fired.join(labels, "transaction_id", "left")
+    agg = j.groupBy("rule_name").agg(
+        F.count(F.lit(1)).alias("fired"), F.count("is_fraud").alias("labelled"),
+        F.count_if(F.col("is_fraud") == F.lit(True)).alias("fraud"))
+    return agg.select("rule_name", "fired", "labelled", "fraud",
+                      F.when(F.col("labelled") > 0, F.col("fraud") / F.col("labelled")).cast("double")
+                      .alias("precision"))
+
+
+def label_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per label source and scenario, how long after the transaction reports
+    arrive (every report counted): count, median, p90 (nearest-rank) and
+    maximum, in hours."""
+    from fraudlens.operators.dedupe import transactions
+    tx = transactions(tables.payment_events(spark, tables_dir), [])
+    rep = tables.fraud_labels(spark, tables_dir).join(tx.select("transaction_id", "event_time"), "transaction_id")
+    delay_ms = (F.unix_millis("reported_at") - F.col("event_time")).alias("_d")
+    agg = (rep.select("label_source", F.coalesce("fraud_scenario", F.lit("NONE")).alias("fraud_scenario"), delay_ms)
+           .groupBy("label_source", "fraud_scenario")
+           .agg(F.count(F.lit(1)).alias("reports"),
+                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _d)").alias("_p50"),
+                F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _d)").alias("_p90"), F.max("_d").alias("_max")))
+    hours = F.lit(float(C.HOUR_MS))
+    return agg.select("label_source", "fraud_scenario", "reports", (F.col("_p50") / hours).alias("median_delay_hours"),
+                      (F.col("_p90") / hours).alias("p90_delay_hours"), (F.col("_max") / hours).alias("max_delay_hours"))
+
+
+RULE_PRECISION_REPORT_SQL = with_ctes(FEATURES_CTE + "," + LABELS_CTE, """
+SELECT r.rule_name, count(*) AS fired, count(l.is_fraud) AS labelled, count(*) FILTER (WHERE l.is_fraud) AS fraud,
+       CASE WHEN count(l.is_fraud) > 0 THEN (count(*) FILTER (WHERE l.is_fraud)) / count(l.is_fraud) END AS precision
+FROM (SELECT transaction_id, unnest(rules_triggered) AS rule_name FROM extended) r
+LEFT JOIN lab l USING (transaction_id)
+GROUP BY r.rule_name""")
+LABEL_LATENCY_REPORT_SQL = with_ctes(TX_USD_CTE, """
+SELECT f.label_source, coalesce(f.fraud_scenario, 'NONE') AS fraud_scenario, count(*) AS reports,
+       quantile_disc(epoch_us(f.reported_at) // 1000 - t.event_time, 0.5) / 3600000.0 AS median_delay_hours,
+       quantile_disc(epoch_us(f.reported_at) // 1000 - t.event_time, 0.9) / 3600000.0 AS p90_delay_hours,
+       max(epoch_us(f.reported_at) // 1000 - t.event_time) / 3600000.0 AS max_delay_hours
+FROM fraud_labels f JOIN tx t USING (transaction_id) GROUP BY 1, 2""")
