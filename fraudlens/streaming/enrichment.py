@@ -13,9 +13,14 @@ runs a small state machine kept in tables under the job's folder:
    their features are computed by the batch operator (``features.enrich``)
    over the released history of the same users plus the released rows, so
    streaming and batch give the same numbers for every row that was not late;
-5. released rows are appended to ``history``; the scored rows fan out to the
-   enriched table, the score topic, the audit table, the rule trigger log and
-   the online feature store.
+5. released rows are appended to ``history`` (partitioned by event day) and
+   folded into ``anchors`` (per user the first and last row, per device the
+   first row); the scored rows fan out to the enriched table, the score
+   topic, the audit table, the rule trigger log and the online feature store.
+
+The context read per batch is bounded: the affected users' history within
+the longest window (30 days, older days pruned by partition) plus their
+anchor rows, not their whole history.
 
 Every table is written per batch id with overwrite, and each batch reads the
 state left by the previous batch id, so a replayed batch recomputes the same
@@ -35,7 +40,7 @@ from fraudlens.operators import features as feat
 from fraudlens.operators import ingest
 from fraudlens.operators.scoring import score_extended
 from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS
-from fraudlens.session import broadcast_if_small
+from fraudlens.session import broadcast_if_small, utc_day
 from fraudlens.sources import tables
 from fraudlens.sources.messages import MessageSource, read_stream
 from fraudlens.sources.sinks import _exists
@@ -65,15 +70,49 @@ def _all_before(spark: SparkSession, root: str, batch_id: int, like: DataFrame)
     return spark.read.parquet(root).where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
 
 
-def enrich_released(history: DataFrame, released: DataFrame) -> DataFrame:
-    """Features and extended scores of ``released`` rows, with the users'
-    earlier released rows as context."""
+def update_anchors(anchors: DataFrame, released: DataFrame) -> DataFrame:
+    """Per user its first and last row, and per (user, device) the first row:
+    the only rows older than the longest window that features still need
+    (time since the previous transaction, device age, home country)."""
+    rows = anchors.select(*ROW_COLUMNS).unionByName(released.select(*ROW_COLUMNS))
+    key = F.struct("event_time", "transaction_id")
+    packed = F.struct(*ROW_COLUMNS)
+    per_user = rows.groupBy("user_id").agg(F.min_by(packed, key).alias("_a"), F.max_by(packed, key).alias("_b"))
+    per_device = rows.where(F.col("device_id").isNotNull()).groupBy("user_id", "device_id") \
+        .agg(F.min_by(packed, key).alias("_a"))
+    firsts = per_user.select("_a.*").unionByName(per_user.select("_b.*")).unionByName(per_device.select("_a.*"))
+    return firsts.dropDuplicates(["transaction_id"])
+
+
+def enrich_released(history: DataFrame, released: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+    """Features and extended scores of ``released`` rows.
+
+    The context is the released rows plus, for the same users, history rows
+    within the longest window (30 days) before the earliest released row and
+    the anchor rows older than that. Trailing windows never reach further
+    back, so the result equals enriching the users' whole history.
+    """
     users = released.select("user_id").distinct()
-    context = history.join(users, "user_id", "left_semi").unionByName(released)
+    earliest = released.agg(F.min("event_time")).collect()[0][0]
+    cutoff = earliest - C.WINDOW_30D_MS
+    recent = history.where(F.col("day") >= F.lit(_day(cutoff))).where(F.col("event_time") > F.lit(cutoff)) \
+        if "day" in history.columns else history.where(F.col("event_time") > F.lit(cutoff))
+    parts = [recent.join(users, "user_id", "left_semi").select(*ROW_COLUMNS)]
+    if anchors is not None:
+        parts.append(anchors.where(F.col("event_time") <= F.lit(cutoff)).join(users, "user_id", "left_semi")
+                     .select(*ROW_COLUMNS))
+    context = parts[0]
+    for extra in parts[1:]:
+        context = context.unionByName(extra)
+    context = context.unionByName(released.select(*ROW_COLUMNS))
     flags = feat.enrich(context, need=set(feat.SIX_FEATURES) | set(feat.HISTORY_FLAGS),
                         keep=RULE_INPUTS + ["payment_rail"])
-    scored = score_extended(flags).join(released.select("transaction_id"), "transaction_id", "left_semi")
-    return scored
+    return score_extended(flags).join(released.select("transaction_id"), "transaction_id", "left_semi")
+
+
+def _day(ms: int) -> str:
+    import datetime as _dt
+    return _dt.datetime.fromtimestamp(ms / 1000, _dt.timezone.utc).date().isoformat()
 
 
 def _outputs(spark: SparkSession, scored: DataFrame, out: Outputs, batch_id: int, audit_ids: DataFrame) -> None:
@@ -115,7 +154,7 @@ def make_processor(spark: SparkSession, rates: DataFrame, audit_ids: DataFrame,
         valid = ingest.first_record_per_transaction(ingest.valid_transactions(ingest.parse_records(batch)))
         rows = with_usd(valid, rates).select(*ROW_COLUMNS).persist()
         pending = _state(spark, out.pending, batch_id, rows)
-        history = _all_before(spark, out.history, batch_id, rows)
+        history = _all_before(spark, out.history, batch_id, rows.withColumn("day", F.lit(None).cast("date")))
         late_seen = _all_before(spark, out.late, batch_id, rows.withColumn("watermark_ms", F.lit(0).cast("long")))
         known = history.select("transaction_id").unionByName(pending.select("transaction_id")) \
             .unionByName(late_seen.select("transaction_id"))
@@ -142,10 +181,12 @@ def make_processor(spark: SparkSession, rates: DataFrame, audit_ids: DataFrame,
             release = pool.where(F.col("event_time") <= F.lit(wm))
             keep = pool.where(F.col("event_time") > F.lit(wm))
         batches.write_batch(keep, out.pending, batch_id)
-        batches.write_batch(release, out.history, batch_id)
-        released = spark.read.parquet(f"{out.history}/batch_id={batch_id}")
+        batches.write_batch(release.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
+        released = spark.read.parquet(f"{out.history}/batch_id={batch_id}").drop("day")
+        anchors = _state(spark, out.anchors, batch_id, rows)
         if released.limit(1).count() > 0:
-            _outputs(spark, enrich_released(history, released), out, batch_id, audit_ids)
+            _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit_ids)
+        batches.write_batch(update_anchors(anchors, released), out.anchors, batch_id)
         rows.unpersist()
 
     return process
@@ -170,10 +211,12 @@ def flush(spark: SparkSession, rates: DataFrame, audit: DataFrame, out: Outputs)
     batches.write_batch(spark.range(1).select(F.lit(newest).cast("long").alias("watermark_ms")), out.watermark,
                         batch_id)
     batches.write_batch(pending.limit(0), out.pending, batch_id)
-    batches.write_batch(pending, out.history, batch_id)
-    history = _all_before(spark, out.history, batch_id, pending)
-    released = spark.read.parquet(f"{out.history}/batch_id={batch_id}")
-    _outputs(spark, enrich_released(history, released), out, batch_id, audit.select("transaction_id"))
+    batches.write_batch(pending.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
+    history = _all_before(spark, out.history, batch_id, pending.withColumn("day", F.lit(None).cast("date")))
+    released = spark.read.parquet(f"{out.history}/batch_id={batch_id}").drop("day")
+    anchors = _state(spark, out.anchors, batch_id, pending)
+    _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit.select("transaction_id"))
+    batches.write_batch(update_anchors(anchors, released), out.anchors, batch_id)
 
 
 def _replay_enriched(spark: SparkSession, tables_dir: str) -> Outputs:

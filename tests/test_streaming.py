@@ -15,9 +15,11 @@ from fraudlens.sources.messages import MessageSource
 from fraudlens.streaming import enrichment, jobs
 
 
-def _batch_enriched(spark, d):
+def _batch_enriched(spark, d, exclude=None):
     raw = tables.payment_messages(spark, d)
     valid = ingest.first_record_per_transaction(ingest.valid_transactions(ingest.parse_records(raw)))
+    if exclude is not None:
+        valid = valid.join(exclude, "transaction_id", "left_anti")
     rows = with_usd(valid, tables.fx_rates(spark, d)).select(*enrichment.ROW_COLUMNS)
     flags = feat.enrich(rows, need=set(feat.SIX_FEATURES) | set(feat.HISTORY_FLAGS), keep=RULE_INPUTS)
     return score_extended(flags)
@@ -72,3 +74,28 @@ def test_pipeline_starts_every_live_job(spark, small, tmp_path):
         assert os.path.isdir(tmp_path / "live" / sub), sub
     progress = [p for p in qs[0].recentProgress if p.observedMetrics]
     assert progress and progress[0].observedMetrics["throughput"]["records"] > 0
+
+
+def test_multi_batch_replay_with_old_history_equals_batch(spark, tmp_path):
+    from tests.test_rolling_features import _write
+
+    d = _write(tmp_path, 5, 600)
+    ev = spark.read.parquet(f"{d}/payment_events.parquet")
+    # Topic records made up from the generated archive, arriving in received order.
+    value = F.to_json(F.struct(*[c for c in ev.columns if c not in ("source_partition", "source_offset",
+                                                                     "received_at")]),
+                      {"ignoreNullFields": "false"})
+    ev.select(F.col("source_partition").alias("src_partition"), F.col("source_offset").alias("src_offset"),
+              F.col("received_at").alias("broker_time"), F.col("user_id").alias("msg_key"),
+              value.alias("msg_value")).write.parquet(f"{d}/payment_messages.parquet")
+    out = jobs.Outputs(str(tmp_path / "enriched"))
+    source = enrichment.arrival_ordered_source(spark, d, str(tmp_path / "topic"), bucket_ms=7 * 86_400_000)
+    rates, audit = tables.fx_rates(spark, d), spark.createDataFrame([], "transaction_id string")
+    enrichment.start_enriched_scoring(spark, source, rates, audit, out, jobs.REPLAY_TRIGGER).awaitTermination()
+    enrichment.flush(spark, rates, audit, out)
+    assert spark.read.parquet(out.watermark).select("batch_id").distinct().count() >= 5
+    late = spark.read.parquet(out.late).select("transaction_id")
+    cols = ["transaction_id", *feat.SIX_FEATURES, *feat.HISTORY_FLAGS]
+    stream = spark.read.parquet(out.enriched)
+    batch = _batch_enriched(spark, d, exclude=late)
+    assert _rows(stream, cols) == _rows(batch, cols)
