@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.session import utc_day
 
-_CURRENT = "_CURRENT"
+_VERSIONS = "_versions"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -27,19 +27,32 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through the Hadoop file system (atomic rename)."""
+def _write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file through the Hadoop file system: written under
+    a temporary name, then renamed into place. Returns False when ``path``
+    already exists (someone else committed first); nothing is overwritten."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     final = jvm.org.apache.hadoop.fs.Path(path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{os.getpid()}-{time.time_ns()}")
     fs = final.getFileSystem(conf)
-    out = fs.create(tmp, True)
+    if fs.exists(final):
+        return False
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    return bool(fs.rename(tmp, final))
+
+
+def _list(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+    return sorted(n for n in names if not n.startswith(".") and ".tmp-" not in n)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -92,27 +105,33 @@ def write_rejects(spark: SparkSession, rejects: DataFrame, path: str, key: Seque
 
 
 def replace_table(spark: SparkSession, df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as a new version under ``root`` and then point ``root/_CURRENT``
-    at it. Readers see the old or the new version, never a partial one."""
-    version = f"v-{time.time_ns()}"
+    """Write ``df`` as a new version under ``root`` and then commit it with a
+    marker in ``root/_versions``. Readers take the newest committed version, so
+    they see the old or the new table, never a partial one; old versions stay
+    until an operator retires them."""
+    version = f"v-{time.time_ns():020d}"
     target = f"{root.rstrip('/')}/{version}"
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)
-    _write_text(spark, f"{root.rstrip('/')}/{_CURRENT}", json.dumps({"version": version}))
+    _write_text(spark, f"{root.rstrip('/')}/{_VERSIONS}/{version}", json.dumps({"version": version}))
     return target
 
 
+def current_version(spark: SparkSession, root: str) -> str | None:
+    versions = _list(spark, f"{root.rstrip('/')}/{_VERSIONS}")
+    return versions[-1] if versions else None
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
-    version = json.loads(_read_text(spark, f"{root.rstrip('/')}/{_CURRENT}"))["version"]
-    return spark.read.parquet(f"{root.rstrip('/')}/{version}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{current_version(spark, root)}")
 
 
 def upsert_table(spark: SparkSession, updates: DataFrame, root: str, key: Sequence[str]) -> str:
     """Replace the rows of the versioned table at ``root`` whose ``key`` appears
     in ``updates`` and add the others, as one new version."""
-    if _exists(spark, f"{root.rstrip('/')}/{_CURRENT}"):
+    if current_version(spark, root) is not None:
         current = read_current(spark, root)
         merged = current.join(updates.select(*key).distinct(), list(key), "left_anti") \
             .unionByName(updates.select(*current.columns))

@@ -22,9 +22,9 @@ The context read per batch is bounded: the affected users' history within
 the longest window (30 days, older days pruned by partition) plus their
 anchor rows, not their whole history.
 
-Every table is written per batch id with overwrite, and each batch reads the
-state left by the previous batch id, so a replayed batch recomputes the same
-output and a restart resumes from the checkpoint.
+Every table is committed per batch id (see ``batches``) and each batch reads
+the state committed by earlier batch ids, so a replayed batch finds its
+outputs committed and skips, and a restart resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -54,20 +54,20 @@ ENRICHED_COLUMNS = ["transaction_id", "user_id", "event_time", "amount_usd", *fe
 
 
 def _state(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
-    """The state table written by the newest batch before ``batch_id``."""
-    if not _exists(spark, root):
+    """The state table committed by the newest batch before ``batch_id``."""
+    earlier = [b for b in batches.committed_paths(spark, root) if b < batch_id]
+    if not earlier:
         return like.limit(0)
-    df = spark.read.parquet(root).where(F.col("batch_id") < F.lit(batch_id))
-    last = df.agg(F.max("batch_id")).collect()[0][0]
-    if last is None:
-        return like.limit(0)
-    return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return batches.read_committed(spark, root, only=max(earlier)).drop("batch_id")
 
 
 def _all_before(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
-    if not _exists(spark, root):
-        return like.limit(0)
-    return spark.read.parquet(root).where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
+    df = batches.read_committed(spark, root, before=batch_id)
+    return like.limit(0) if df is None else df.drop("batch_id")
+
+
+def _this_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    return batches.read_committed(spark, root, only=batch_id).drop("batch_id")
 
 
 def update_anchors(anchors: DataFrame, released: DataFrame) -> DataFrame:
@@ -151,6 +151,8 @@ def make_processor(spark: SparkSession, rates: DataFrame, audit_ids: DataFrame,
     rates = broadcast_if_small(rates)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in batches.committed_paths(spark, out.anchors):
+            return  # a replay of a batch whose outputs are all committed
         valid = ingest.first_record_per_transaction(ingest.valid_transactions(ingest.parse_records(batch)))
         rows = with_usd(valid, rates).select(*ROW_COLUMNS).persist()
         pending = _state(spark, out.pending, batch_id, rows)
@@ -182,7 +184,7 @@ def make_processor(spark: SparkSession, rates: DataFrame, audit_ids: DataFrame,
             keep = pool.where(F.col("event_time") > F.lit(wm))
         batches.write_batch(keep, out.pending, batch_id)
         batches.write_batch(release.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
-        released = spark.read.parquet(f"{out.history}/batch_id={batch_id}").drop("day")
+        released = _this_batch(spark, out.history, batch_id).drop("day")
         anchors = _state(spark, out.anchors, batch_id, rows)
         if released.limit(1).count() > 0:
             _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit_ids)
@@ -202,8 +204,8 @@ def start_enriched_scoring(spark: SparkSession, source: MessageSource, rates: Da
 def flush(spark: SparkSession, rates: DataFrame, audit: DataFrame, out: Outputs) -> None:
     """Release everything still pending (end of input): one more batch with no
     new records and the watermark moved past the newest pending row."""
-    ids = spark.read.parquet(out.watermark).agg(F.max("batch_id")).collect()[0][0]
-    batch_id = (ids or 0) + 1
+    ids = list(batches.committed_paths(spark, out.watermark))
+    batch_id = (max(ids) if ids else 0) + 1
     pending = _state(spark, out.pending, batch_id, None)
     newest = pending.agg(F.max("event_time")).collect()[0][0]
     if newest is None:
@@ -213,7 +215,7 @@ def flush(spark: SparkSession, rates: DataFrame, audit: DataFrame, out: Outputs)
     batches.write_batch(pending.limit(0), out.pending, batch_id)
     batches.write_batch(pending.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
     history = _all_before(spark, out.history, batch_id, pending.withColumn("day", F.lit(None).cast("date")))
-    released = spark.read.parquet(f"{out.history}/batch_id={batch_id}").drop("day")
+    released = _this_batch(spark, out.history, batch_id).drop("day")
     anchors = _state(spark, out.anchors, batch_id, pending)
     _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit.select("transaction_id"))
     batches.write_batch(update_anchors(anchors, released), out.anchors, batch_id)
@@ -231,14 +233,14 @@ def stream_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay: every valid topic transaction with its six features and history-rule
     flags, computed on the stream in event-time order."""
     out = _replay_enriched(spark, tables_dir)
-    return spark.read.parquet(out.enriched).select(
+    return batches.read_batches(spark, out.enriched).select(
         "transaction_id", "user_id", "event_time", "amount_usd", *feat.SIX_FEATURES, *feat.HISTORY_FLAGS)
 
 
 def stream_enriched_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay: the enriched live job's scored rows (extended score and features)."""
     out = _replay_enriched(spark, tables_dir)
-    return spark.read.parquet(out.enriched).select(
+    return batches.read_batches(spark, out.enriched).select(
         "transaction_id", "user_id", "fraud_score", "risk_level", "decision", "rules_triggered",
         *feat.SIX_FEATURES)
 
@@ -247,7 +249,7 @@ def stream_online_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay: the online feature store kept by the enriched job, one entry per
     user, the features of the user's newest released transaction."""
     out = _replay_enriched(spark, tables_dir)
-    store = spark.read.parquet(out.online_features)
+    store = batches.read_batches(spark, out.online_features)
     return (store.groupBy("user_id")
             .agg(F.max_by(F.struct("transaction_id", "event_time", *feat.SIX_FEATURES),
                           F.struct("event_time", "transaction_id")).alias("_l"))
@@ -285,7 +287,7 @@ class _DropCounter:
 def late_row_counts(spark: SparkSession, out: Outputs, dropped) -> DataFrame:
     """Per operator and batch, rows the watermark dropped: from the enriched
     job's late table and from the windowed operators' progress metrics."""
-    late = spark.read.parquet(out.late).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_dropped")) \
+    late = batches.read_batches(spark, out.late).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_dropped")) \
         .select(F.lit("enriched_scoring").alias("query"), F.col("batch_id").cast("long"),
                 F.lit("pending_buffer").alias("operator"), "rows_dropped")
     prog = spark.createDataFrame(dropped or [], "query string, batch_id long, operator string, rows_dropped long")

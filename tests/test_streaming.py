@@ -12,7 +12,7 @@ from fraudlens.operators.scoring import score_extended
 from fraudlens.plans.scoring import RULE_INPUTS
 from fraudlens.sources import tables
 from fraudlens.sources.messages import MessageSource
-from fraudlens.streaming import enrichment, jobs
+from fraudlens.streaming import batches, enrichment, jobs
 
 
 def _batch_enriched(spark, d, exclude=None):
@@ -52,13 +52,14 @@ def test_score_feed_restart_and_replay(spark, small, tmp_path):
     jobs.start_score_feed(spark, source, rates, out, jobs.REPLAY_TRIGGER).awaitTermination()
     second.write.parquet(str(src / "part2"))
     jobs.start_score_feed(spark, source, rates, out, jobs.REPLAY_TRIGGER).awaitTermination()  # restart
-    got = spark.read.parquet(out.scores)
+    got = batches.read_batches(spark, out.scores)
     assert got.count() == ingest.valid_transactions(ingest.parse_records(msgs)).count()
     assert got.groupBy("src_partition", "src_offset").count().where(F.col("count") > 1).count() == 0
-    # A micro-batch replayed with the same id rewrites its own folder only.
-    batch_dirs = sorted(p for p in os.listdir(out.scores) if p.startswith("batch_id="))
-    assert len(batch_dirs) >= 2
-    values = spark.read.parquet(out.score_topic)
+    # A micro-batch replayed with the same id finds its commit and writes nothing.
+    committed = batches.committed_paths(spark, out.scores)
+    assert len(committed) >= 2
+    assert not batches.write_batch(got.limit(1), out.scores, min(committed))
+    values = batches.read_batches(spark, out.score_topic)
     assert values.count() == got.count() and values.where(F.col("key").isNotNull()).count() == 0
 
 
@@ -93,9 +94,9 @@ def test_multi_batch_replay_with_old_history_equals_batch(spark, tmp_path):
     rates, audit = tables.fx_rates(spark, d), spark.createDataFrame([], "transaction_id string")
     enrichment.start_enriched_scoring(spark, source, rates, audit, out, jobs.REPLAY_TRIGGER).awaitTermination()
     enrichment.flush(spark, rates, audit, out)
-    assert spark.read.parquet(out.watermark).select("batch_id").distinct().count() >= 5
-    late = spark.read.parquet(out.late).select("transaction_id")
+    assert len(batches.committed_paths(spark, out.watermark)) >= 5
+    late = batches.read_batches(spark, out.late).select("transaction_id")
     cols = ["transaction_id", *feat.SIX_FEATURES, *feat.HISTORY_FLAGS]
-    stream = spark.read.parquet(out.enriched)
+    stream = batches.read_batches(spark, out.enriched)
     batch = _batch_enriched(spark, d, exclude=late)
     assert _rows(stream, cols) == _rows(batch, cols)
