@@ -40,22 +40,27 @@ def latest_per_transaction(audit: DataFrame, with_latency: bool = True) -> DataF
 
 
 def check_audit(audit: DataFrame) -> DataFrame:
-    """Transactions whose audit rows break a constraint, with the sorted codes."""
+    """Transactions whose audit rows break a constraint, with the sorted codes.
+
+    Each code is one boolean maximum per transaction, so the aggregation
+    buffer stays a few flags however many copies a transaction has.
+    """
     too_long = F.lit(False)
     for col, limit in C.AUDIT_LENGTH_LIMITS:
         too_long = too_long | F.coalesce(F.length(col) > F.lit(limit), F.lit(False))
-    codes = F.array_compact(F.array(
-        F.when((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1), F.lit("score_range")),
-        F.when(~F.coalesce(F.col("risk_level").isin(*C.RISK_LEVELS), F.lit(False)), F.lit("risk_level_enum")),
-        F.when(~F.coalesce(F.col("decision").isin(*C.DECISIONS), F.lit(False)), F.lit("decision_enum")),
-        F.when(too_long, F.lit("length")),
-    ))
-    per_txn = (audit.groupBy("transaction_id")
-               .agg(F.array_distinct(F.flatten(F.collect_list(codes))).alias("_codes"),
-                    F.count(F.lit(1)).alias("copies")))
-    violations = F.array_sort(F.array_union(
-        F.col("_codes"),
-        F.when(F.col("copies") > 1, F.array(F.lit("duplicate_id"))).otherwise(F.array().cast("array<string>"))))
+    checks = {
+        "score_range": (F.col("fraud_score") < 0) | (F.col("fraud_score") > 1),
+        "risk_level_enum": ~F.coalesce(F.col("risk_level").isin(*C.RISK_LEVELS), F.lit(False)),
+        "decision_enum": ~F.coalesce(F.col("decision").isin(*C.DECISIONS), F.lit(False)),
+        "length": too_long,
+    }
+    per_txn = audit.groupBy("transaction_id").agg(
+        *[F.max(F.coalesce(cond, F.lit(False))).alias(f"_{code}") for code, cond in checks.items()],
+        F.count(F.lit(1)).alias("copies"))
+    codes = sorted([*checks, "duplicate_id"])
+    flags = {code: F.col(f"_{code}") for code in checks}
+    flags["duplicate_id"] = F.col("copies") > 1
+    violations = F.array_compact(F.array(*[F.when(flags[c], F.lit(c)) for c in codes])).cast("array<string>")
     return (per_txn.select("transaction_id", violations.alias("violations"), "copies")
             .where(F.size("violations") > 0))
 
