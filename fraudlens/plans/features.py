@@ -11,7 +11,7 @@ from fraudlens.operators import velocity as vel
 from fraudlens.operators.dedupe import dedupe_report, transactions
 from fraudlens.operators.scoring import score_core
 from fraudlens.operators.validation import validate
-from fraudlens.plans.reference_sql import FEATURES_CTE, CORE_CTE, TX_USD_CTE, with_ctes
+from fraudlens.plans.sql_statements import BAND_SQL, CORE_CTE, CORE_RULES_SQL, FEATURES_CTE, TX_USD_CTE, with_ctes
 from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
 from fraudlens.schemas import FEATURES_STRUCT
 from fraudlens.sources import tables
@@ -226,11 +226,11 @@ SELECT user_id, make_timestamp(h * 3600000 * 1000) AS window_start, make_timesta
        AS window_end, count(*) AS txn_count
 FROM (SELECT *, event_time // 3600000 AS h FROM tx) GROUP BY user_id, h HAVING count(*) > 10""")
 SCORE_RECORDS_SQL = with_ctes(FEATURES_CTE + """,
-c AS (SELECT *, """ + __import__("fraudlens.plans.reference_sql", fromlist=["x"]).CORE_RULES_SQL + """ FROM feat),
+c AS (SELECT *, """ + CORE_RULES_SQL + """ FROM feat),
 c1 AS (SELECT *, CAST(least(1.0, 0.3 * r_dev::INT + 0.2 * r_acct::INT + 0.1 * r_cb::INT) AS DECIMAL(5,4)) AS fraud_score,
          list_filter([CASE WHEN r_dev THEN 'NEW_DEVICE_HIGH_VALUE' END, CASE WHEN r_acct THEN 'NEW_ACCOUNT_HIGH_VALUE' END,
                       CASE WHEN r_cb THEN 'CROSS_BORDER' END], lambda x: x IS NOT NULL) AS rules_triggered FROM c),
-c2 AS (SELECT *, """ + __import__("fraudlens.plans.reference_sql", fromlist=["x"]).BAND_SQL + """ FROM c1)""", """
+c2 AS (SELECT *, """ + BAND_SQL + """ FROM c1)""", """
 SELECT transaction_id, user_id, CAST(fraud_score AS DOUBLE) AS fraud_score, risk_level, decision, rules_triggered,
        {'txn_count_1h': txn_count_1h, 'txn_amount_avg_7d': txn_amount_avg_7d,
         'unique_merchants_24h': unique_merchants_24h,

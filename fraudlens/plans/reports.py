@@ -10,7 +10,7 @@ from fraudlens import config as C
 from fraudlens.functions.scoring import cross_border
 from fraudlens.functions.stats import mean_double
 from fraudlens.operators.labels import latest_labels as resolve_labels
-from fraudlens.plans.reference_sql import FEATURES_CTE, TX_USD_CTE, with_ctes
+from fraudlens.plans.sql_statements import FEATURES_CTE, TX_USD_CTE, with_ctes
 from fraudlens.plans.scoring import extended_scored, load_usd
 from fraudlens.session import utc_day
 from fraudlens.sources import tables

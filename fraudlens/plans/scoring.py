@@ -13,7 +13,7 @@ from fraudlens import config as C
 from fraudlens.functions.scoring import core_rules
 from fraudlens.operators import features as feat
 from fraudlens.operators.scoring import SCORE_COLUMNS, score_core, score_extended, usd_transactions
-from fraudlens.plans.reference_sql import CORE_CTE, FEATURES_CTE, TX_USD_CTE, with_ctes
+from fraudlens.plans.sql_statements import CORE_CTE, FEATURES_CTE, TX_USD_CTE, with_ctes
 from fraudlens.sources import tables
 
 RULE_INPUTS = ["is_first_device_txn", "account_age_days", "country_code", "recipient_country"]
