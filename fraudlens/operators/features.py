@@ -59,15 +59,15 @@ _ID = "transaction_id"
 _U = "user_id"
 
 
-def slice_of(ms: Column) -> Column:
-    return F.floor(ms / F.lit(SLICE_MS)).cast("long")
+def slice_of(ms: Column, slice_ms: int = SLICE_MS) -> Column:
+    return F.floor(ms / F.lit(slice_ms)).cast("long")
 
 
 # --------------------------------------------------------------------------
 # Ordered scans: previous values along (event_time, transaction_id)
 # --------------------------------------------------------------------------
 
-def user_order_scan(tx: DataFrame) -> DataFrame:
+def user_order_scan(tx: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """Add, per row, values that depend on the user's earlier rows:
 
     ``prev_time`` (previous row's event_time), ``prev_country`` (struct of time
@@ -75,14 +75,16 @@ def user_order_scan(tx: DataFrame) -> DataFrame:
     in the user's UTC hour), ``home_country`` and ``is_user_first``.
     """
     cc = F.col("country_code")
-    base = tx.withColumn("_s", slice_of(F.col(_T)))
+    base = tx.withColumn("_s", slice_of(F.col(_T), slice_ms))
     w_in = Window.partitionBy(_U, "_s").orderBy(_T, _ID)
     w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    w_hour = w_in if slice_ms == C.HOUR_MS else \
+        Window.partitionBy(_U, F.floor(F.col(_T) / F.lit(C.HOUR_MS))).orderBy(_T, _ID)
     nn_struct = F.when(cc.isNotNull(), F.struct(F.col(_T).alias("t"), F.col(_ID).alias("id"), cc.alias("c")))
     scanned = (base
                .withColumn("_prev_t_in", F.lag(_T).over(w_in))
                .withColumn("_prev_nn_in", F.max(nn_struct).over(w_before))
-               .withColumn("hour_rank", F.row_number().over(w_in)))
+               .withColumn("hour_rank", F.row_number().over(w_hour)))
 
     slices = base.groupBy(_U, "_s").agg(
         F.max(_T).alias("_last_t"),
@@ -106,12 +108,12 @@ def user_order_scan(tx: DataFrame) -> DataFrame:
             .drop("_prev_t_in", "_prev_nn_in", "_before_t", "_before_nn", "_user_first", "_s"))
 
 
-def merchant_repeat_times(tx: DataFrame) -> DataFrame:
+def merchant_repeat_times(tx: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """Rows with a merchant and ``prev_merchant_time``: the time of the user's
     previous row with the same merchant (exact string), null for the first."""
     m = (tx.where(F.col("merchant_id").isNotNull())
          .select(_U, "merchant_id", _ID, _T)
-         .withColumn("_s", slice_of(F.col(_T))))
+         .withColumn("_s", slice_of(F.col(_T), slice_ms)))
     w_in = Window.partitionBy(_U, "merchant_id", "_s").orderBy(_T, _ID)
     scanned = m.withColumn("_prev_in", F.lag(_T).over(w_in))
     slices = m.groupBy(_U, "merchant_id", "_s").agg(F.max(_T).alias("_last_t"))
@@ -216,10 +218,10 @@ def _merchant_events(repeats: DataFrame, carry_types: dict[str, str]) -> DataFra
                     F.explode(ev).alias("_e")))
 
 
-def _running_totals(stream: DataFrame, carry: list[str]) -> DataFrame:
+def _running_totals(stream: DataFrame, carry: list[str], slice_ms: int = SLICE_MS) -> DataFrame:
     """Per own row, the running totals of every event column up to its time
     (and strictly before it for the prior-window columns)."""
-    s = stream.select(_U, "_is_row", *carry, "_e.*").withColumn("_s", slice_of(F.col("t_ev")))
+    s = stream.select(_U, "_is_row", *carry, "_e.*").withColumn("_s", slice_of(F.col("t_ev"), slice_ms))
     w = Window.partitionBy(_U, "_s").orderBy("t_ev")
     upto = w.rangeBetween(Window.unboundedPreceding, 0)
     before = w.rangeBetween(Window.unboundedPreceding, -1)
@@ -243,20 +245,24 @@ def _running_totals(stream: DataFrame, carry: list[str]) -> DataFrame:
     return out
 
 
-def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str] = ()) -> DataFrame:
+def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str] = (),
+           slice_ms: int = SLICE_MS) -> DataFrame:
     """Per-transaction features and history-rule flags.
 
     ``tx`` holds one row per transaction with ``amount_usd``. ``need`` picks the
     outputs (see ``ALL_FEATURES``); ``keep`` lists input columns to carry
-    through. Output columns: transaction_id, user_id, event_time, amount_usd,
-    the kept columns and the requested outputs.
+    through. ``slice_ms`` is the time slice that splits each user's ordered
+    scans (one hour by default; shorter slices spread a very busy user over
+    more tasks, longer ones cut the per-slice summary rows of quiet users).
+    Output columns: transaction_id, user_id, event_time, amount_usd, the kept
+    columns and the requested outputs.
     """
     need = set(need)
     keep = [c for c in keep if c not in (_ID, _U, _T, "amount_usd")]
     tx = stage_table(tx, "transactions")
     rows = tx
     if need & {"time_since_last_txn_sec", "velocity", "account_takeover", "geo_impossible"}:
-        rows = user_order_scan(rows)
+        rows = user_order_scan(rows, slice_ms)
     if need & {"device_age_days", "first_seen"}:
         rows = device_first_seen(rows, tx)
     rows = rows.withColumn("_cb", cross_border(F.col("country_code"), F.col("recipient_country")))
@@ -299,8 +305,8 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
     carry_types = dict(rows.select(*carry).dtypes)
     stream = _stream(rows, need, carry)
     if "unique_merchants_24h" in need:
-        stream = stream.unionByName(_merchant_events(merchant_repeat_times(tx), carry_types))
-    tot = _running_totals(stream, carry)
+        stream = stream.unionByName(_merchant_events(merchant_repeat_times(tx, slice_ms), carry_types))
+    tot = _running_totals(stream, carry, slice_ms)
 
     def P(c: str) -> Column:
         return F.col(f"upto_{c}")

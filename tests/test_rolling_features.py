@@ -154,3 +154,14 @@ def test_two_countries_inside_window(spark):
     assert r["x1"]["geo_impossible"] is False
     assert r["x2"]["geo_impossible"] is True   # TH 29:59.999 earlier and an SG peer
     assert r["x3"]["geo_impossible"] is True
+
+
+@pytest.mark.parametrize("slice_ms", [600_000, 86_400_000 * 3])
+def test_slice_length_does_not_change_results(spark, tmp_path, slice_ms):
+    from fraudlens.plans.scoring import ENRICH_INPUTS, load_usd
+    d = _write(tmp_path, 11, 500)
+    tx = load_usd(spark, d, ENRICH_INPUTS)
+    cols = ["transaction_id", *sorted(feat.ALL_FEATURES)]
+    hourly = feat.enrich(tx, keep=["device_id", "is_first_device_txn"]).select(*cols)
+    other = feat.enrich(tx, keep=["device_id", "is_first_device_txn"], slice_ms=slice_ms).select(*cols)
+    assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, other.collect()))
