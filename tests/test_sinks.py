@@ -37,3 +37,28 @@ def test_history_merge_is_repeatable(spark, small, tmp_path):
     root = str(tmp_path / "merged")
     maintenance.run_feature_history_merge(spark, small, root)
     assert sinks.read_current(spark, root).count() == a.count()
+
+
+def test_publish_writers_are_idempotent(spark, small, tmp_path):
+    from fraudlens.plans import publish
+
+    n = publish.run_encode_score_json(spark, small, folder=str(tmp_path / "topic"))
+    assert n == spark.read.parquet(f"{small}/payment_events.parquet").select("transaction_id").distinct().count()
+    first = publish.run_high_risk_log(spark, small, str(tmp_path / "high")).count()
+    assert publish.run_high_risk_log(spark, small, str(tmp_path / "high")).count() == 0
+    assert spark.read.parquet(str(tmp_path / "high")).count() == first
+    rej = publish.run_validate_transactions(spark, small, str(tmp_path / "rejects")).count()
+    assert rej > 0 and publish.run_validate_transactions(spark, small, str(tmp_path / "rejects")).count() == 0
+    c1 = publish.run_message_ingest(spark, small, str(tmp_path / "valid"), str(tmp_path / "quarantine"))
+    c2 = publish.run_message_ingest(spark, small, str(tmp_path / "valid"), str(tmp_path / "quarantine"))
+    assert c1["valid_appended"] == c1["valid"] and c2["valid_appended"] == 0 and c2["invalid_appended"] == 0
+    root = str(tmp_path / "store")
+    publish.run_online_feature_publish(spark, small, root)
+    publish.run_online_feature_publish(spark, small, root)
+    store = sinks.read_current(spark, root)
+    assert store.count() == store.select("user_id").distinct().count()
+    croot = str(tmp_path / "audit")
+    publish.run_audit_compaction(spark, small, croot)
+    compacted = sinks.read_current(spark, croot)
+    assert compacted.count() == compacted.select("transaction_id").distinct().count()
+    assert "transaction_date" in compacted.columns
