@@ -140,7 +140,7 @@ SELECT src_partition, src_offset, {_TX_FIELDS} FROM v WHERE reason IS NULL"""
 MESSAGE_QUARANTINE_SQL = "WITH " + PARSED_MESSAGES_CTE + """
 SELECT src_partition, src_offset, broker_time, msg_value AS raw_value, reason FROM v WHERE reason IS NOT NULL"""
 THROUGHPUT_COUNTERS_SQL = "WITH " + PARSED_MESSAGES_CTE + """
-SELECT date_trunc('minute', broker_time) AS minute, count(*) AS record_count,
+SELECT date_trunc('minute', broker_time AT TIME ZONE 'UTC') AS minute, count(*) AS record_count,
        count(*) FILTER (WHERE reason IS NULL) AS valid_count, count(*) FILTER (WHERE reason IS NOT NULL) AS invalid_count,
        count(DISTINCT msg_key) AS distinct_users
 FROM v GROUP BY 1"""
