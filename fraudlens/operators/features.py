@@ -305,7 +305,8 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
     carry_types = dict(rows.select(*carry).dtypes)
     stream = _stream(rows, need, carry)
     if "unique_merchants_24h" in need:
-        stream = stream.unionByName(_merchant_events(merchant_repeat_times(tx, slice_ms), carry_types))
+        repeats = stage_table(merchant_repeat_times(tx, slice_ms), "merchant-repeats")
+        stream = stream.unionByName(_merchant_events(repeats, carry_types))
     tot = _running_totals(stream, carry, slice_ms)
 
     def P(c: str) -> Column:
