@@ -55,8 +55,9 @@ ENRICHED_COLUMNS = ["transaction_id", "user_id", "event_time", "amount_usd", *fe
 
 def _state(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
     """The state table committed by the newest batch before ``batch_id``."""
-    earlier = [b for b in batches.committed_paths(spark, root) if b < batch_id]
-    if not earlier:
+    paths = batches.committed_paths(spark, root)
+    earlier = [b for b in paths if b < batch_id]
+    if not earlier or paths[max(earlier)] is None:
         return like.limit(0)
     return batches.read_committed(spark, root, only=max(earlier)).drop("batch_id")
 
@@ -66,8 +67,9 @@ def _all_before(spark: SparkSession, root: str, batch_id: int, like: DataFrame)
     return like.limit(0) if df is None else df.drop("batch_id")
 
 
-def _this_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    return batches.read_committed(spark, root, only=batch_id).drop("batch_id")
+def _this_batch(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
+    df = batches.read_committed(spark, root, only=batch_id)
+    return like.limit(0) if df is None else df.drop("batch_id")
 
 
 def update_anchors(anchors: DataFrame, released: DataFrame) -> DataFrame:
@@ -184,7 +186,7 @@ def make_processor(spark: SparkSession, rates: DataFrame, audit_ids: DataFrame,
             keep = pool.where(F.col("event_time") > F.lit(wm))
         batches.write_batch(keep, out.pending, batch_id)
         batches.write_batch(release.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
-        released = _this_batch(spark, out.history, batch_id).drop("day")
+        released = _this_batch(spark, out.history, batch_id, release).drop("day")
         anchors = _state(spark, out.anchors, batch_id, rows)
         if released.limit(1).count() > 0:
             _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit_ids)
@@ -215,7 +217,7 @@ def flush(spark: SparkSession, rates: DataFrame, audit: DataFrame, out: Outputs)
     batches.write_batch(pending.limit(0), out.pending, batch_id)
     batches.write_batch(pending.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
     history = _all_before(spark, out.history, batch_id, pending.withColumn("day", F.lit(None).cast("date")))
-    released = _this_batch(spark, out.history, batch_id).drop("day")
+    released = _this_batch(spark, out.history, batch_id, pending).drop("day")
     anchors = _state(spark, out.anchors, batch_id, pending)
     _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit.select("transaction_id"))
     batches.write_batch(update_anchors(anchors, released), out.anchors, batch_id)
@@ -260,7 +262,7 @@ def stream_online_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Rows dropped by the watermark
 # --------------------------------------------------------------------------
 
-def arrival_ordered_source(spark: SparkSession, tables_dir: str, folder: str, bucket_ms: int = 12 * C.HOUR_MS
+def arrival_ordered_source(spark: SparkSession, tables_dir: str, folder: str, bucket_ms: int = 24 * C.HOUR_MS
                            ) -> MessageSource:
     """Write the archived topic records as one file set per arrival bucket, in
     arrival order, and return a source that reads one bucket per trigger."""
