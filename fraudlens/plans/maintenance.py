@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fraudlens import config as C
 from fraudlens.operators.scoring import score_core
 from fraudlens.operators.snapshots import merge_history, snapshot_features
-from fraudlens.plans.sql_statements import CORE_CTE, FEATURES_CTE, TX_USD_CTE, with_ctes
+from fraudlens.plans.sql_statements import CORE_CTE, TX_USD_CTE, with_ctes
 from fraudlens.plans.scoring import CORE_INPUTS, ENRICH_INPUTS, extended_scored, load_usd
 from fraudlens.session import epoch_ms, ts_lit
 from fraudlens.sources import sinks, tables

@@ -43,7 +43,6 @@ from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS
 from fraudlens.session import broadcast_if_small, utc_day
 from fraudlens.sources import tables
 from fraudlens.sources.messages import MessageSource, read_stream
-from fraudlens.sources.sinks import _exists
 from fraudlens.streaming import batches
 from fraudlens.streaming.jobs import LIVE_TRIGGER, REPLAY_TRIGGER, Outputs, _replay, _start
 

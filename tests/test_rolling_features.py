@@ -2,7 +2,6 @@
 same-millisecond peers, null keys, repeated deliveries and one dominant
 user spread over many hour slices, checked against whole-user SQL windows."""
 
-import datetime as dt
 import decimal
 
 import numpy as np
