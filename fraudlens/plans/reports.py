@@ -255,3 +255,46 @@ SELECT f.label_source, coalesce(f.fraud_scenario, 'NONE') AS fraud_scenario, cou
        quantile_disc(epoch_us(f.reported_at) // 1000 - t.event_time, 0.9) / 3600000.0 AS p90_delay_hours,
        max(epoch_us(f.reported_at) // 1000 - t.event_time) / 3600000.0 AS max_delay_hours
 FROM fraud_labels f JOIN tx t USING (transaction_id) GROUP BY 1, 2""")
+
+
+def merchant_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and day: transactions, users, dollars, extended-rule flags
+    (decision not APPROVE), labelled and fraud-labelled transactions."""
+    s = extended_scored(spark, tables_dir, keep=["merchant_id"]).where(F.col("merchant_id").isNotNull())
+    labels = resolve_labels(tables.fraud_labels(spark, tables_dir)).select("transaction_id", "is_fraud")
+    j = s.join(labels, "transaction_id", "left")
+    agg = (j.withColumn("day", utc_day(F.col("event_time")))
+           .groupBy("merchant_id", "day")
+           .agg(F.count(F.lit(1)).alias("transactions"), F.count_distinct("user_id").alias("users"),
+                F.sum("amount_usd").cast("decimal(28,2)").alias("usd_total"),
+                F.count_if(F.col("decision") != "APPROVE").alias("flagged"),
+                F.count("is_fraud").alias("labelled"),
+                F.count_if(F.col("is_fraud") == F.lit(True)).alias("fraud")))
+    return agg.withColumn("flagged_share", (F.col("flagged") / F.col("transactions")).cast("double"))
+
+
+def shared_device_report(spark: SparkSession, tables_dir: str, min_users: int = 2) -> DataFrame:
+    """Device fingerprints used by at least ``min_users`` users: users,
+    transactions, dollars, first and last use, and how many of its
+    transactions the extended rules flagged."""
+    s = extended_scored(spark, tables_dir, keep=["device_id"]).where(F.col("device_id").isNotNull())
+    return (s.groupBy("device_id")
+            .agg(F.count_distinct("user_id").alias("users"), F.count(F.lit(1)).alias("transactions"),
+                 F.sum("amount_usd").cast("decimal(28,2)").alias("usd_total"),
+                 F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"),
+                 F.count_if(F.col("decision") != "APPROVE").alias("flagged"))
+            .where(F.col("users") >= F.lit(min_users)))
+
+
+MERCHANT_RISK_SUMMARY_SQL = with_ctes(FEATURES_CTE + "," + LABELS_CTE, """
+SELECT e.merchant_id, CAST(make_timestamp(e.event_time * 1000) AS DATE) AS day, count(*) AS transactions,
+       count(DISTINCT e.user_id) AS users, CAST(sum(e.amount_usd) AS DECIMAL(28,2)) AS usd_total,
+       count(*) FILTER (WHERE e.decision <> 'APPROVE') AS flagged, count(l.is_fraud) AS labelled,
+       count(*) FILTER (WHERE l.is_fraud) AS fraud,
+       (count(*) FILTER (WHERE e.decision <> 'APPROVE')) / count(*) AS flagged_share
+FROM extended e LEFT JOIN lab l USING (transaction_id) WHERE e.merchant_id IS NOT NULL GROUP BY 1, 2""")
+SHARED_DEVICE_REPORT_SQL = with_ctes(FEATURES_CTE, """
+SELECT device_id, count(DISTINCT user_id) AS users, count(*) AS transactions,
+       CAST(sum(amount_usd) AS DECIMAL(28,2)) AS usd_total, min(event_time) AS first_event_time,
+       max(event_time) AS last_event_time, count(*) FILTER (WHERE decision <> 'APPROVE') AS flagged
+FROM extended WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT user_id) >= 2""")
