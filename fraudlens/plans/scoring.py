@@ -23,7 +23,7 @@ ENRICH_INPUTS = [*CORE_INPUTS, "merchant_id", "device_id"]
 
 
 def load_usd(spark: SparkSession, tables_dir: str, columns=CORE_INPUTS) -> DataFrame:
-    """Deduplicated transactions with ``amount_usd``, carrying ``columns``."""
+    # Deduplicated transactions with ``amount_usd``, carrying ``columns``.
     return usd_transactions(tables.payment_events(spark, tables_dir), tables.fx_rates(spark, tables_dir), columns)
 
 
@@ -45,7 +45,7 @@ def extended_flags(spark: SparkSession, tables_dir: str, need=feat.HISTORY_FLAGS
 
 
 def extended_scored(spark: SparkSession, tables_dir: str, keep=(), extra_need=()) -> DataFrame:
-    """Extended scores with extra columns kept (for reports built on them)."""
+    # Extended scores with extra columns kept, for the reports built on them.
     flags = extended_flags(spark, tables_dir, need=set(feat.HISTORY_FLAGS) | set(extra_need), keep=keep)
     return score_extended(flags)
 
@@ -71,32 +71,39 @@ def _flag_query(spark, tables_dir, name, expr_fn=None, need=None):
 
 
 def new_device_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: a producer-flagged first-device transaction above 200 USD."""
     return _flag_query(spark, tables_dir, "new_device_high_value", lambda: core_rules()[0][1])
 
 
 def new_account_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: an account younger than 7 days paying more than 100 USD."""
     return _flag_query(spark, tables_dir, "new_account_high_value", lambda: core_rules()[1][1])
 
 
 def cross_border_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: a recipient country that differs from the sender's."""
     from fraudlens.operators.dedupe import transactions
     tx = transactions(tables.payment_events(spark, tables_dir), ["country_code", "recipient_country"])
     return tx.select("transaction_id", "user_id", "event_time", core_rules()[2][1].alias("cross_border"))
 
 
 def amount_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: USD above 3 x the user's mean over the previous 7 days."""
     return _flag_query(spark, tables_dir, "amount_anomaly", need="amount_anomaly")
 
 
 def geo_impossible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: two or more countries among the user's last 30 minutes."""
     return _flag_query(spark, tables_dir, "geo_impossible", need="geo_impossible")
 
 
 def small_then_large(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: above 500 USD within 5 minutes after one under 10 USD."""
     return _flag_query(spark, tables_dir, "small_then_large", need="small_then_large")
 
 
 def account_takeover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction: first device, at least 500 USD, away from the home country."""
     return _flag_query(spark, tables_dir, "account_takeover", need="account_takeover")
 
 
