@@ -5,7 +5,9 @@ import contextlib
 import io
 import re
 
-from fraudlens.plans import features, scoring
+import pytest
+
+from fraudlens.plans import features, scoring, training
 
 
 def _plan(df):
@@ -15,17 +17,31 @@ def _plan(df):
     return buf.getvalue()
 
 
-def test_enrichment_plan_is_jvm_only_and_sliced(spark, small):
-    plan = _plan(scoring.enriched_scores(spark, small))
+def _windows(plan):
+    """(partition keys, order keys) of every Window operator in a formatted plan."""
+    out = []
+    for block in re.findall(r"^\(\d+\) Window\n(?:.*\n)*?Arguments: (.*)$", plan, re.M):
+        m = re.search(r"\], \[([^\]]*)\], \[([^\]]*)\]$", block)
+        part = [re.sub(r"#\d+L?$", "", c.strip()) for c in m.group(1).split(",") if c.strip()]
+        order = [c.strip().split("#")[0] for c in m.group(2).split(",") if c.strip()]
+        out.append((part, order))
+    return out
+
+
+@pytest.mark.parametrize("job", [scoring.enriched_scores, features.enrich_transactions,
+                                 training.training_set_extract, features.user_home_country])
+def test_no_ordered_window_over_a_whole_user(spark, small, job):
+    plan = _plan(job(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    for spec in re.findall(r"windowspecdefinition\(([^)]*)\)", plan):
-        cols = spec.split(",")
-        ordered = any(" ASC" in c or " DESC" in c for c in cols)
-        partition = [c for c in cols if " ASC" not in c and " DESC" not in c
-                     and "specifiedwindowframe" not in c and "Frame" not in c]
-        if ordered and len(partition) == 1:
-            assert not partition[0].strip().startswith("user_id"), spec
+    windows = _windows(plan)
+    assert windows or job is features.user_home_country
+    for part, order in windows:
+        if order and part in (["user_id"], ["_k"]):
+            # Only the per-slice summaries (one row per key and slice) are ordered per key.
+            assert order[0] == "_s", (part, order)
+        elif order and ("user_id" in part or "_k" in part):
+            assert "_s" in part or len(part) > 1, (part, order)
 
 
 def test_scan_prunes_columns(spark, small):
