@@ -24,6 +24,7 @@ FX = pa.table({"currency": ["THB", "USD", "IDR"],
 
 
 def _events(seed: int, n: int) -> pd.DataFrame:
+    """Transactions made up for the test, with dirty values and repeated deliveries."""
     rng = np.random.default_rng(seed)
     users = np.where(rng.random(n) < 0.4, "hot", rng.choice(["u1", "u2", "u3", "u4"], n))
     # Offsets land on frame edges on purpose: exact hour, 30 minutes, 5 minutes, 24 hours, 7 days.
