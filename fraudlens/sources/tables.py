@@ -6,7 +6,6 @@ callers select only what they need.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PAYMENT_EVENTS = "payment_events"
 PAYMENT_MESSAGES = "payment_messages"
@@ -53,7 +52,3 @@ def feature_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fraud_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FRAUD_LABELS)
 
-
-def utc_timestamp(value: str):
-    """A literal UTC timestamp such as '2026-06-01 00:00:00'."""
-    return F.to_timestamp(F.lit(value))
