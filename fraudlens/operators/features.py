@@ -78,34 +78,42 @@ def user_order_scan(tx: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     base = tx.withColumn("_s", slice_of(F.col(_T), slice_ms))
     w_in = Window.partitionBy(_U, "_s").orderBy(_T, _ID)
     w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    w_hour = w_in if slice_ms == C.HOUR_MS else \
-        Window.partitionBy(_U, F.floor(F.col(_T) / F.lit(C.HOUR_MS))).orderBy(_T, _ID)
+    # Rank in the user's clock hour: within a slice when slices nest in hours
+    # (plus the hour's rows in earlier slices), else over the hour itself.
+    nested = slice_ms <= C.HOUR_MS and C.HOUR_MS % slice_ms == 0
+    w_hour = w_in if nested else Window.partitionBy(_U, F.floor(F.col(_T) / F.lit(C.HOUR_MS))).orderBy(_T, _ID)
     nn_struct = F.when(cc.isNotNull(), F.struct(F.col(_T).alias("t"), F.col(_ID).alias("id"), cc.alias("c")))
     scanned = (base
                .withColumn("_prev_t_in", F.lag(_T).over(w_in))
                .withColumn("_prev_nn_in", F.max(nn_struct).over(w_before))
-               .withColumn("hour_rank", F.row_number().over(w_hour)))
+               .withColumn("_rank_in", F.row_number().over(w_hour)))
 
     slices = base.groupBy(_U, "_s").agg(
         F.max(_T).alias("_last_t"),
         F.max(nn_struct).alias("_last_nn"),
-        F.min(F.struct(F.col(_T).alias("t"), F.col(_ID).alias("id"), cc.alias("c"))).alias("_first"))
+        F.min(F.struct(F.col(_T).alias("t"), F.col(_ID).alias("id"), cc.alias("c"))).alias("_first"),
+        F.count(F.lit(1)).alias("_n"))
     w_s = Window.partitionBy(_U).orderBy("_s")
+    hour_of_slice = F.floor(F.col("_s") * F.lit(slice_ms) / F.lit(C.HOUR_MS))
+    w_hs = Window.partitionBy(_U, hour_of_slice).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
         _U, "_s",
         F.max("_last_t").over(w_s.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_t"),
         F.max("_last_nn").over(w_s.rowsBetween(Window.unboundedPreceding, -1)).alias("_before_nn"),
-        F.min("_first").over(Window.partitionBy(_U)).alias("_user_first"))
+        F.min("_first").over(Window.partitionBy(_U)).alias("_user_first"),
+        (F.coalesce(F.sum("_n").over(w_hs), F.lit(0)) if nested else F.lit(0)).alias("_hour_before"))
 
     out = scanned.join(slices, [_U, "_s"], "left")
     prev_nn = F.coalesce(F.col("_prev_nn_in"), F.col("_before_nn"))
     return (out
+            .withColumn("hour_rank", F.col("_rank_in") + F.col("_hour_before"))
             .withColumn("prev_time", F.coalesce(F.col("_prev_t_in"), F.col("_before_t")))
             .withColumn("prev_country", F.struct(prev_nn["t"].alias("t"), prev_nn["c"].alias("c")))
             .withColumn("home_country", F.col("_user_first")["c"])
             .withColumn("is_user_first", (F.col("_user_first")["t"] == F.col(_T))
                         & (F.col("_user_first")["id"] == F.col(_ID)))
-            .drop("_prev_t_in", "_prev_nn_in", "_before_t", "_before_nn", "_user_first", "_s"))
+            .drop("_prev_t_in", "_prev_nn_in", "_before_t", "_before_nn", "_user_first", "_s", "_rank_in",
+                  "_hour_before"))
 
 
 def merchant_repeat_times(tx: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
