@@ -160,14 +160,15 @@ def device_first_seen(rows: DataFrame, tx: DataFrame | None = None) -> DataFrame
 _ADD = ("c_n", "c_usd", "c_cb", "c_small", "c_mnn", "c_vm", "c_chg")
 _SUB = ("d_n1h", "d_n7d", "d_usd7d", "d_n30d", "d_cb30d", "d_mnn24", "d_small", "d_vm", "d_chg")
 _PRIOR = ("c_n", "c_usd", "c_small")
-_ZERO = {"c_usd": "decimal(18,2)", "d_usd7d": "decimal(18,2)"}
+# Event columns holding dollar amounts; the others are counts.
+_DECIMAL_COLUMNS = {"c_usd": "decimal(18,2)", "d_usd7d": "decimal(18,2)"}
 
 
 def _event(t_ev: Column, values: dict[str, Column]) -> Column:
     fields = [t_ev.cast("long").alias("t_ev")]
     for name in _ADD + _SUB:
         v = values.get(name)
-        dtype = _ZERO.get(name, "long")
+        dtype = _DECIMAL_COLUMNS.get(name, "long")
         fields.append((v if v is not None else F.lit(None)).cast(dtype).alias(name))
     return F.struct(*fields)
 
