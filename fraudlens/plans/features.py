@@ -145,10 +145,11 @@ def encode_score_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_feed_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core scores and velocity alerts in one score-shaped feed."""
-    scores = score_core(load_usd(spark, tables_dir)).select(
+    tx = load_usd(spark, tables_dir)
+    scores = score_core(tx).select(
         "transaction_id", "user_id", F.lit("score").alias("kind"), "fraud_score", "risk_level",
         "decision", "rules_triggered")
-    alerts = vel.alerts_as_scores(vel.velocity_alerts(_tx(spark, tables_dir, []))).select(
+    alerts = vel.alerts_as_scores(vel.velocity_alerts(tx)).select(
         "transaction_id", "user_id", F.lit("velocity").alias("kind"), "fraud_score", "risk_level",
         "decision", "rules_triggered")
     return scores.unionByName(alerts)
