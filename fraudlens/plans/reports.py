@@ -303,3 +303,41 @@ SELECT device_id, count(DISTINCT user_id) AS users, count(*) AS transactions,
        CAST(sum(amount_usd) AS DECIMAL(28,2)) AS usd_total, min(event_time) AS first_event_time,
        max(event_time) AS last_event_time, count(*) FILTER (WHERE decision <> 'APPROVE') AS flagged
 FROM extended WHERE device_id IS NOT NULL GROUP BY device_id HAVING count(DISTINCT user_id) >= 2""")
+
+
+def rule_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fraud scenario, all fraud and legitimate labels: how many labelled
+    transactions each rule set flags (decision not APPROVE), core rules
+    against extended rules, to show what the history rules add."""
+    from fraudlens.functions.scoring import core_rules, decision, score_columns
+    flags = extended_scored(spark, tables_dir).withColumn(
+        "_core_decision", decision(score_columns(core_rules())["fraud_score"]))
+    labels = resolve_labels(tables.fraud_labels(spark, tables_dir)).select(
+        "transaction_id", "is_fraud", "fraud_scenario")
+    s = flags.join(labels, "transaction_id")
+    segments = F.when(F.col("is_fraud"), F.array(F.coalesce("fraud_scenario", F.lit("UNSPECIFIED")),
+                                                 F.lit("ALL_FRAUD"))).otherwise(F.array(F.lit("LEGITIMATE")))
+    agg = (s.select(F.explode(segments).alias("segment"), (F.col("_core_decision") != "APPROVE").alias("_c"),
+                    (F.col("decision") != "APPROVE").alias("_e"))
+           .groupBy("segment")
+           .agg(F.count(F.lit(1)).alias("labelled"), F.count_if("_c").alias("flagged_core"),
+                F.count_if("_e").alias("flagged_extended")))
+    n = F.col("labelled").cast("double")
+    return agg.select("segment", "labelled", "flagged_core", "flagged_extended",
+                      (F.col("flagged_core") / n).alias("rate_core"),
+                      (F.col("flagged_extended") / n).alias("rate_extended"))
+
+
+RULE_SET_COMPARISON_SQL = with_ctes(FEATURES_CTE + "," + LABELS_CTE + """,
+ls AS (
+  SELECT CASE WHEN least(1.0, 0.3 * r_dev::INT + 0.2 * r_acct::INT + 0.1 * r_cb::INT) < 0.25 THEN false ELSE true END
+           AS fc,
+         e.decision <> 'APPROVE' AS fe, l.is_fraud, l.fraud_scenario
+  FROM extended e JOIN lab l USING (transaction_id)),
+seg AS (SELECT coalesce(fraud_scenario, 'UNSPECIFIED') AS segment, fc, fe FROM ls WHERE is_fraud
+        UNION ALL SELECT 'ALL_FRAUD', fc, fe FROM ls WHERE is_fraud
+        UNION ALL SELECT 'LEGITIMATE', fc, fe FROM ls WHERE NOT is_fraud)""", """
+SELECT segment, count(*) AS labelled, count(*) FILTER (WHERE fc) AS flagged_core,
+       count(*) FILTER (WHERE fe) AS flagged_extended,
+       (count(*) FILTER (WHERE fc)) / count(*) AS rate_core, (count(*) FILTER (WHERE fe)) / count(*) AS rate_extended
+FROM seg GROUP BY segment""")
