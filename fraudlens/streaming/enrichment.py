@@ -273,16 +273,14 @@ def arrival_ordered_source(spark: SparkSession, tables_dir: str, folder: str, bu
     return MessageSource(format="parquet", path=f"{folder}/*", options={"maxFilesPerTrigger": "1"})
 
 
-class _DropCounter:
-    """Collects rows dropped by the watermark from streaming progress events."""
-
-    def __init__(self):
-        self.rows = []
-
-    def record(self, progress) -> None:
+def watermark_drops(query: StreamingQuery) -> list[tuple]:
+    """(query, batch, operator, rows dropped by the watermark) from a query's
+    retained progress reports."""
+    rows = []
+    for progress in query.recentProgress:
         for op in progress.stateOperators or []:
-            self.rows.append((progress.name, int(progress.batchId), op.operatorName,
-                              int(op.numRowsDroppedByWatermark)))
+            rows.append((progress.name, int(progress.batchId), op.operatorName, int(op.numRowsDroppedByWatermark)))
+    return rows
 
 
 def late_row_counts(spark: SparkSession, out: Outputs, dropped) -> DataFrame:
@@ -299,35 +297,12 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the topic in arrival order, several micro-batches, through the
     enriched job and the velocity job, and report the rows each dropped as
     late, per batch and operator."""
-    from pyspark.sql.streaming import StreamingQueryListener
-
     from fraudlens.streaming.jobs import start_velocity_alerts
 
     out, _ = _replay(spark, tables_dir, "late-rows")
     source = arrival_ordered_source(spark, tables_dir, f"{out.root}/topic")
-    counter = _DropCounter()
-
-    class Listener(StreamingQueryListener):
-        def onQueryStarted(self, event):
-            pass
-
-        def onQueryProgress(self, event):
-            counter.record(event.progress)
-
-        def onQueryIdle(self, event):
-            pass
-
-        def onQueryTerminated(self, event):
-            pass
-
-    listener = Listener()
-    spark.streams.addListener(listener)
-    try:
-        rates, audit = tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir)
-        start_enriched_scoring(spark, source, rates, audit, out, REPLAY_TRIGGER).awaitTermination()
-        vel = Outputs(f"{out.root}/velocity")
-        start_velocity_alerts(spark, source, vel, REPLAY_TRIGGER).awaitTermination()
-        spark.streams.awaitAnyTermination(1)
-    finally:
-        spark.streams.removeListener(listener)
-    return late_row_counts(spark, out, counter.rows)
+    rates, audit = tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir)
+    start_enriched_scoring(spark, source, rates, audit, out, REPLAY_TRIGGER).awaitTermination()
+    velocity = start_velocity_alerts(spark, source, Outputs(f"{out.root}/velocity"), REPLAY_TRIGGER)
+    velocity.awaitTermination()
+    return late_row_counts(spark, out, watermark_drops(velocity))

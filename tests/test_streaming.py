@@ -100,3 +100,11 @@ def test_multi_batch_replay_with_old_history_equals_batch(spark, tmp_path):
     stream = batches.read_batches(spark, out.enriched)
     batch = _batch_enriched(spark, d, exclude=late)
     assert _rows(stream, cols) == _rows(batch, cols)
+
+
+def test_late_rows_are_counted_per_operator(spark, small):
+    counts = enrichment.stream_late_rows(spark, small)
+    assert counts.columns == ["query", "batch_id", "operator", "rows_dropped"]
+    ops = {(r["query"], r["operator"]) for r in counts.collect()}
+    assert ("velocity_alerts", "dedupe") in ops
+    assert counts.where(F.col("rows_dropped") < 0).count() == 0
