@@ -47,16 +47,22 @@ def transactions(events: DataFrame, columns: Sequence[str] | None = None) -> Dat
                       cols + [c for c in ARRIVAL_ORDER if c not in cols])
 
 
+DEDUPE_LEAD_COLUMNS = ["transaction_id", "user_id", "event_time", "source_partition", "source_offset",
+                       "received_at", "copies", "records"]
+
+
 def dedupe_report(events: DataFrame) -> DataFrame:
-    """The kept copy of every transaction with ``copies`` (all rows) and ``records``
-    (distinct partition/offset pairs).
+    """The kept copy of every transaction, all its columns, with ``copies``
+    (all rows) and ``records`` (distinct partition/offset pairs).
 
     Rows sharing a partition and offset are exact copies, so the first step
     folds them into one record with its multiplicity; the second step picks
-    the earliest record per transaction.
+    the earliest record per transaction. Both are aggregations with a partial
+    stage, so a transaction with very many copies is folded map-side.
     """
-    cols = ["user_id", "event_time", "received_at"]
-    records = (events.groupBy("transaction_id", "source_partition", "source_offset")
+    key = ["transaction_id", "source_partition", "source_offset"]
+    cols = [c for c in events.columns if c not in key]
+    records = (events.groupBy(*key)
                .agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in cols]))
     order_struct = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     kept = records.groupBy("transaction_id").agg(
@@ -64,6 +70,7 @@ def dedupe_report(events: DataFrame) -> DataFrame:
                  order_struct).alias("_row"),
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("records"))
+    rest = [c for c in events.columns if c not in DEDUPE_LEAD_COLUMNS]
     return kept.select(
-        "transaction_id", "_row.user_id", "_row.event_time", "_row.source_partition",
-        "_row.source_offset", "_row.received_at", "copies", "records")
+        "transaction_id", "_row.user_id", "_row.event_time", "_row.source_partition", "_row.source_offset",
+        "_row.received_at", "copies", "records", *[F.col(f"_row.{c}").alias(c) for c in rest])

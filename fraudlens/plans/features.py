@@ -99,7 +99,8 @@ def online_feature_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per transaction (earliest arrival) with its copy and record counts."""
+    """One row per transaction (earliest arrival), all its columns, with its copy
+    and record counts."""
     return dedupe_report(tables.payment_events(spark, tables_dir))
 
 
@@ -189,7 +190,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC
       FROM feat) WHERE rk = 1""")
 DEDUPE_TRANSACTIONS_SQL = with_ctes(TX_USD_CTE, """
 SELECT tx.transaction_id, tx.user_id, tx.event_time, tx.source_partition, tx.source_offset, tx.received_at,
-       c.copies, c.records
+       c.copies, c.records,
+       tx.* EXCLUDE (transaction_id, user_id, event_time, source_partition, source_offset, received_at)
 FROM tx JOIN (SELECT transaction_id, count(*) AS copies,
                      count(DISTINCT (source_partition, source_offset)) AS records
               FROM payment_events GROUP BY transaction_id) c USING (transaction_id)""")
