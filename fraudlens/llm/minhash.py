@@ -14,6 +14,7 @@ lies outside the main component of its band is compared with all others there.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,11 +32,13 @@ BANDS, BAND_ROWS = 40, 5
 MINIMA = BANDS * BAND_ROWS
 #: Estimates have a standard error of 0.04; likely pairs may lie five below the least similarity.
 ESTIMATE_SLACK = 0.2
+#: Minima in the fine signature, of one bit each, and five standard errors of its estimates.
+FINE_MINIMA, FINE_SLACK = 2048, 0.075
 
 _STEPS = np.array([0x9E37_79B9_7F4A_7C15, 0xC2B2_AE3D_27D4_EB4F, 0x1656_67B1_9E37_79F9, 0x27D4_EB2F_1656_67C5, 0x85EB_CA77_C2B2_AE63], np.uint64)
 _random = np.random.default_rng(75)
-_FLIPS = _random.integers(0, 1 << 32, (MINIMA, 1), np.uint32)
-_FACTORS = _random.integers(0, 1 << 31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+_FLIPS = _random.integers(0, 1 << 32, (MINIMA + FINE_MINIMA, 1), np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, (MINIMA + FINE_MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_STEPS = _random.integers(0, 1 << 63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -61,10 +64,10 @@ def set_id(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
+def minima(shingles: np.ndarray, functions: slice = slice(MINIMA)) -> np.ndarray:
     """The smallest value of each hash function over a set."""
-    short = (shingles >> np.uint64(32)).astype(np.uint32)
-    parts = [((short[i:i + 2048] ^ _FLIPS) * _FACTORS).min(axis=1) for i in range(0, len(short), 2048)]
+    short, flips, factors = (shingles >> np.uint64(32)).astype(np.uint32), _FLIPS[functions], _FACTORS[functions]
+    parts = [((short[i:i + 1024] ^ flips) * factors).min(axis=1) for i in range(0, len(short), 1024)]
     return np.minimum.reduce(parts)
 
 
@@ -82,10 +85,26 @@ def signature(least: np.ndarray) -> np.ndarray:
     return np.packbits(planes, axis=1, bitorder="little").view(np.int64).ravel()
 
 
-def estimated(a: Column, b: Column) -> Column:
-    """Similarity from the equal bit pairs of two signatures; one pair in four agrees by chance."""
-    differ = sum(F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + 4].bitwiseXOR(b[i + 4]))) for i in range(4))
-    return (F.lit(0.75) - differ / F.lit(float(MINIMA))) / F.lit(0.75)
+def fine_signature(shingles: np.ndarray) -> np.ndarray:
+    """One bit of each of many more minima, packed in 32 numbers."""
+    least = minima(shingles, slice(MINIMA, None))
+    return np.packbits((least ^ least >> np.uint32(16)).astype(np.uint8) & 1, bitorder="little").view(np.int64)
+
+
+def finely_similar(a: Column, b: Column, least: float) -> Column:
+    """Whether fine signatures suggest a similarity; half of their bits agree by chance."""
+    differ = sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(FINE_MINIMA // 64))
+    return differ <= F.lit(math.floor((1 - least) * FINE_MINIMA / 2))
+
+
+def differing(a: Column, b: Column) -> Column:
+    """How many of the bit pairs of two signatures differ."""
+    return sum(F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + 4].bitwiseXOR(b[i + 4]))) for i in range(4))
+
+
+def most_differing(least: float) -> int:
+    """The differing bit pairs at a similarity; one pair in four agrees by chance."""
+    return math.floor((1 - least) * 0.75 * MINIMA)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,6 +127,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
 
+def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
+            sets = [s for s in shingle_sets(part.column("text")) if len(s)]
+            yield pa.RecordBatch.from_pydict({"set_id": pa.array([*map(set_id, sets)], pa.binary()),
+                                              "fine": pa.array([*map(fine_signature, sets)], pa.list_(pa.int64()))})
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar enough."""
 
@@ -147,18 +174,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, *, id_col: str = "doc_id
     heads = stage_table(heads.where("n > 1").select("band", F.col("head.set_id").alias("head")), "band-heads")
     members = stage_table(placed.join(heads, "band"), "band-members")
 
-    likely = F.lit(percent / 100 - ESTIMATE_SLACK)
+    likely = F.lit(most_differing(percent / 100 - ESTIMATE_SLACK))
     led = (members.where("set_id <> head").select(F.col("set_id").alias("a"), F.col("head").alias("b")).distinct()
            .join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
-           .select("a", "b", estimated(F.col("mark_a"), F.col("mark_b")).alias("estimate")).where(F.col("estimate") >= likely))
-    best = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))
+           .select("a", "b", differing(F.col("mark_a"), F.col("mark_b")).alias("differ")).where(F.col("differ") <= likely))
+    best = F.row_number().over(Window.partitionBy("a").orderBy("differ", "b"))
     first = stage_table(led.withColumn("place", best).where("place <= 2").select("a", "b"), "likely-pairs")
 
+    def texts_of(sets: DataFrame) -> DataFrame:
+        """A document's text for each of some sets."""
+        wanted = sets.distinct().join(nodes.select("set_id", "doc_id"), "set_id").select("doc_id").distinct()
+        return texts.join(wanted, "doc_id", "left_semi").select("text")
+
     def full_sets(pairs: DataFrame) -> DataFrame:
         """The shingles of every text in a pair, cut again from the documents."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "doc_id"), "set_id").select("doc_id")
-        found = texts.join(wanted.distinct(), "doc_id", "left_semi").select("text").mapInArrow(_full_sets, "set_id binary, shingles binary")
-        return stage_table(found.dropDuplicates(["set_id"]), "full-sets")
+        found = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
+        return stage_table(found.mapInArrow(_full_sets, "set_id binary, shingles binary").dropDuplicates(["set_id"]), "full-sets")
 
     links = stage_table(confirmed(first, full_sets(first), percent), "links")
     roots = connected_components(links)
@@ -167,11 +198,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75, *, id_col: str = "doc_id
         "band", "set_id", F.coalesce("root", "set_id").alias("root"))
     sizes = rooted.groupBy("band", "root").count()
     main = sizes.groupBy("band").agg(F.max(F.struct("count", "root")).getField("root").alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    split = stage_table(rooted.join(main.select("band", "main"), "band").join(marks, "set_id"), "split-bands")
-    outside = split.where("root <> main").select("band", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("signature").alias("mark_a"))
-    others = split.select("band", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("signature").alias("mark_b"))
-    rest = outside.join(others, (outside["band"] == others["band"]) & (F.col("root_a") != F.col("root_b"))
-                        & (estimated(F.col("mark_a"), F.col("mark_b")) >= likely))
+    split = stage_table(rooted.join(main.select("band", "main"), "band"), "split-bands")
+    fine = stage_table(texts_of(split.select("set_id")).mapInArrow(_fine_signatures, "set_id binary, fine array<long>").dropDuplicates(["set_id"]), "fine-signatures")
+    split = split.join(nodes.select("set_id", "signature", "bands"), "set_id").join(fine, "set_id")
+    outside, others = split.where("root <> main").alias("x"), split.alias("y")
+    # groups of half-similar texts pass the short signature far more often than the fine one;
+    # a pair comes from the first band that it shares
+    rest = outside.join(others, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
+                        & (differing(F.col("x.signature"), F.col("y.signature")) <= likely)
+                        & finely_similar(F.col("x.fine"), F.col("y.fine"), percent / 100 - FINE_SLACK)
+                        & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = stage_table(rest.join(tested, ["a", "b"], "left_anti"), "other-pairs")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import bpe, exact_dedup, language_id, minhash, mixing, nearest, secret_scan, warc, wavelet
+from fraudlens.llm import bpe, exact_dedup, language_id, minhash, mixing, nearest, recurrent_lm, secret_scan, warc, wavelet
 from fraudlens.session import work_dir
 from fraudlens.sources.tables import read_table
 
@@ -69,3 +69,9 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near duplicates, and which of each group stays."""
     return minhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-likelihood under a model learned from nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return recurrent_lm.score_documents(docs, language_id.fold(F.col("doc_id"), 10) == 0)
