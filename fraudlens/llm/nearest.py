@@ -38,32 +38,49 @@ def _rounded(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(np.float32), scale, np.abs(whole.astype(np.int32)).sum(axis=1)
 
 
-def tile_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
-                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's best ``k`` of one block: places of queries, of candidates, and scores."""
+def best_of_each(row: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first ``k`` of each row by score, ties to the smaller id."""
+    order = np.lexsort((ids, -score, row))
+    row, ids, score = row[order], ids[order], score[order]
+    kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+    return row[kept], ids[kept], score[kept]
+
+
+def block_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
+                     tile_rows: int = 2048) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's best ``k`` of a block: places of queries, ids of candidates, and scores.
+
+    The block is multiplied tile by tile. What earlier tiles have found raises the
+    value that later candidates must be able to reach.
+    """
     q, q_scale, q_sum = _rounded(queries)
-    c, c_scale, c_sum = _rounded(vectors)
     width = q.shape[1]
-    # float sums of whole numbers are exact below 2 ** 24, that is for 1,040 components at a time
-    product = sum((q[:, i:i + 1024] @ c[:, i:i + 1024].T).astype(np.float64) for i in range(0, width, 1024))
-    slack = 0.5 * (q_sum[:, None] + c_sum[None, :]) + 0.25 * width
-    unit = q_scale[:, None] * c_scale[None, :]
-    product, slack = product * unit, slack * unit * (1 + 1e-9)
-    own = query_ids[:, None] == ids[None, :]
-    low = np.where(own, -np.inf, product - slack)
-    least = np.partition(low, -k, axis=1)[:, -k] if k < len(ids) else np.full(len(low), -np.inf)
-    row, column = np.nonzero(~own & (product + slack >= least[:, None]))
-    score = np.empty(len(row))
-    for i in range(0, len(row), step := max(1, 4_000_000 // width)):
-        score[i:i + step] = (queries[row[i:i + step]] * vectors[column[i:i + step]]).sum(axis=1)
-    order = np.lexsort((ids[column], -score, row))
-    row, column, score = row[order], column[order], score[order]
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    return row[place < k], column[place < k], score[place < k]
+    found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    reached = np.full(len(q), -np.inf)
+    for start in range(0, len(ids), tile_rows):
+        tile_ids, tile = ids[start:start + tile_rows], vectors[start:start + tile_rows]
+        c, c_scale, c_sum = _rounded(tile)
+        # float sums of whole numbers are exact below 2 ** 24, that is for 1,040 components at a time
+        product = sum((q[:, i:i + 1024] @ c[:, i:i + 1024].T).astype(np.float64) for i in range(0, width, 1024))
+        unit = q_scale[:, None] * c_scale[None, :]
+        slack = (0.5 * (q_sum[:, None] + c_sum[None, :]) + 0.25 * width) * unit * (1 + 1e-9)
+        product *= unit
+        own = query_ids[:, None] == tile_ids[None, :]
+        if k < len(tile_ids):
+            low = np.where(own, -np.inf, product - slack)
+            reached = np.maximum(reached, np.partition(low, -k, axis=1)[:, -k])
+        row, column = np.nonzero(~own & (product + slack >= reached[:, None]))
+        score = np.empty(len(row))
+        for i in range(0, len(row), step := max(1, 2_000_000 // width)):
+            score[i:i + step] = (queries[row[i:i + step]] * tile[column[i:i + step]]).sum(axis=1)
+        found = best_of_each(*map(np.concatenate, zip(found, (row, tile_ids[column], score))), k)
+        last = np.flatnonzero(np.bincount(found[0], minlength=len(q)) == k)
+        reached[last] = np.maximum(reached[last], found[2][np.searchsorted(found[0], last, side="right") - 1])
+    return found
 
 
 def nearest(vectors: DataFrame, is_query, k: int = 20, *, id_col: str = "vec_id", vector_col: str = "embedding",
-            block_rows: int = 2048) -> DataFrame:
+            query_rows: int = 2048, block_values: int = 1 << 21) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row that ``is_query`` selects.
 
     ``is_query`` is a condition on ``vec_id``. Returns query_id, rank (from 1),
@@ -73,12 +90,13 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, *, id_col: str = "vec_id"
     share an id, the one with the smallest vector stands for all. Vectors are only
     compared with those of as many components. Other columns are ignored.
 
-    Queries and candidates are dealt into blocks of about ``block_rows`` rows, and
-    each pair of blocks is one group of bounded size.
+    Queries are dealt into blocks of about ``query_rows`` rows and candidates into
+    blocks of about ``block_values`` components. Each pair of blocks is one group of
+    bounded size, and gives ``k`` rows for each of its queries.
     """
     rows = stage_table(usable(vectors, id_col, vector_col).withColumn("width", F.size("vector")).withColumn("asks", is_query), "vectors")
-    counts = rows.agg(F.count("*"), F.count_if("asks")).first()
-    columns, lines = (max(1, -(-n // block_rows)) for n in counts)
+    values, asked_rows = rows.agg(F.coalesce(F.sum("width"), F.lit(0)), F.count_if("asks")).first()
+    columns, lines = max(1, -(-values // block_values)), max(1, -(-asked_rows // query_rows))
     block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = rows.where("asks").withColumn("line", block(lines, 1)).withColumn("column", every(columns))
@@ -90,10 +108,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, *, id_col: str = "vec_id"
         asks = table["asks"].to_numpy()
         ids = table["vec_id"].to_numpy()
         values = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width)
-        found = [np.empty(0, int), np.empty(0, int), np.empty(0)]
-        if asks.any() and not asks.all():
-            found = tile_neighbours(ids[asks], values[asks], ids[~asks], values[~asks], k)
-        return pa.table({"query_id": ids[asks][found[0]], "vec_id": ids[~asks][found[1]], "score": found[2]})
+        found = block_neighbours(ids[asks], values[asks], ids[~asks], values[~asks], k)
+        return pa.table({"query_id": ids[asks][found[0]], "vec_id": found[1], "score": found[2]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the best of each query in a heap; a query's rows follow each other."""
