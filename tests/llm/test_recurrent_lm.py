@@ -38,9 +38,9 @@ def test_scores_do_not_depend_on_company():
 def test_fitting_learns_a_pattern():
     stream = np.tile(np.array([1, 2, 3, 200, 4, 0], np.uint16), 80_000)
     model = RecurrentModel(np.bincount(stream, minlength=HEAD + 1) + 0.1)
-    before = model.score([stream[:60]])[0]
+    before = model.score([stream[:6]])[0]
     model.fit(stream)
-    assert model.score([stream[:60]])[0] > before / 3
+    assert model.score([stream[:6]])[0] > before / 50
 
 
 def brute_base(rows, held_out):
@@ -68,5 +68,5 @@ def test_odd_rows(spark):
     got = score_documents(docs, F.col("doc_id") == 5).collect()
     assert sorted((r.n_tokens, r.n_known) for r in got) == [(1, 1), (1, 1), (3, 3), (4, 4), (4, 4), (100_001, 1)]
     assert all(math.isfinite(r.score) and r.score < 0 for r in got)
-    assert all(r.base_score < 0 for r in score_documents(docs, F.lit(True)).collect())
+    assert all(r.base_score == 0 for r in score_documents(docs, F.lit(True)).collect())
     assert score_documents(spark.createDataFrame([], "doc_id long, text string"), F.lit(False)).collect() == []
