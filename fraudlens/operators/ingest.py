@@ -16,21 +16,35 @@ from fraudlens.schemas import TRANSACTION_COLUMNS, TRANSACTION_FIELDS
 
 _CORRUPT = "_corrupt_record"
 PARSE_SCHEMA = T.StructType(TRANSACTION_FIELDS.fields + [T.StructField(_CORRUPT, T.StringType())])
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                 "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 STRING_FIELDS = [f.name for f in TRANSACTION_FIELDS.fields if isinstance(f.dataType, T.StringType)]
 NUMBER_FIELDS = [f.name for f in TRANSACTION_FIELDS.fields
                  if isinstance(f.dataType, (T.DecimalType, T.DoubleType))]
 
 
+def is_json_object(value: Column) -> Column:
+    """True when the text is one JSON object and nothing else."""
+    return (value.rlike(r"^\s*\{") & F.try_parse_json(value).isNotNull()
+            & (F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1))
+
+
 def wrong_token_type(value: Column) -> Column:
     """True when a string field carries a non-string token or a numeric field
     carries a string. Spark's JSON reader would coerce both silently."""
-    string_fields = "|".join(STRING_FIELDS)
-    number_fields = "|".join(NUMBER_FIELDS)
-    non_string = '(?<!\\\\)"(' + string_fields + ')"\\s*+:\\s*+(?!"|null\\b)'
-    quoted_number = '(?<!\\\\)"(' + number_fields + ')"\\s*:\\s*"'
-    return value.rlike(non_string) | value.rlike(quoted_number)
+    record = F.try_parse_json(value)
+
+    def kind(name: str) -> Column:
+        """The type of a top-level field, VOID if it is null or absent."""
+        return F.coalesce(F.schema_of_variant(F.variant_get(record, f"$.{name}", "variant")), F.lit("VOID"))
+
+    wrong = F.lit(False)
+    for name in STRING_FIELDS:
+        wrong = wrong | ~kind(name).isin("STRING", "VOID")
+    for name in NUMBER_FIELDS:
+        wrong = wrong | (kind(name) == "STRING")
+    return wrong
 
 
 def parse_records(raw: DataFrame, value_col: str = "msg_value") -> DataFrame:
@@ -39,7 +53,7 @@ def parse_records(raw: DataFrame, value_col: str = "msg_value") -> DataFrame:
     value = F.col(value_col)
     parsed = raw.withColumn("_p", F.from_json(value, PARSE_SCHEMA, PARSE_OPTIONS))
     unparseable = (value.isNull() | F.col("_p").isNull() | F.col(f"_p.{_CORRUPT}").isNotNull()
-                   | F.coalesce(wrong_token_type(value), F.lit(False)))
+                   | ~F.coalesce(is_json_object(value), F.lit(False)) | wrong_token_type(value))
     missing = F.lit(False)
     for f in C.MESSAGE_REQUIRED_FIELDS:
         missing = missing | F.col(f"_p.{f}").isNull()

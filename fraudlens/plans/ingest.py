@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from fraudlens import config as C
 from fraudlens.operators import ingest
 from fraudlens.operators.dedupe import keep_first
-from fraudlens.session import floor_ms, truncate_ts
+from fraudlens.session import floor_ms, truncate_ts, work_dir
 from fraudlens.sources import tables
+from fraudlens.sources.messages import file_source, read_stream
 
 
 def read_message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The topic's records, values only and unchanged (batch view of the archive)."""
-    return tables.payment_messages(spark, tables_dir).select("src_partition", "src_offset", "broker_time",
-                                                             "msg_value")
+    """The topic's records, values only and unchanged, replayed as a stream."""
+    out = work_dir(spark, "message-stream")
+    records = read_stream(spark, file_source(tables_dir)).select("src_partition", "src_offset", "broker_time", "msg_value")
+    (records.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint")
+     .trigger(availableNow=True).start(f"{out}/records").awaitTermination())
+    return spark.read.schema(records.schema).parquet(f"{out}/records")
 
 
 def parse_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,9 +60,9 @@ def run_audit_backfill(spark: SparkSession, tables_dir: str, audit_path: str, tr
         .withColumn("transaction_time", F.timestamp_millis("event_time"))
     from fraudlens.session import stage_table
     scored = stage_table(scored.select(*AUDIT_COLUMNS, "amount_usd"), "audit-backfill")
-    appended = sinks.write_audit_rows(spark, scored.select(*AUDIT_COLUMNS), audit_path)
+    # a rerun skips transactions that have an audit row, so their triggers must be there before it
     sinks.write_rule_triggers(spark, trigger_rows(scored), triggers_path)
-    return appended
+    return sinks.write_audit_rows(spark, scored.select(*AUDIT_COLUMNS), audit_path)
 
 
 def rule_trigger_rows(spark: SparkSession, tables_dir: str, rule_version: str = C.DEFAULT_RULE_VERSION,

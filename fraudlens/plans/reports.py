@@ -133,18 +133,17 @@ def score_cutoff_for_target(spark: SparkSession, tables_dir: str, target: float
 
 
 def approx_distinct_users_per_rail_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate daily active users per payment rail (HyperLogLog++).
+    """Approximate daily active users per payment rail, from mergeable sketches.
 
-    The sketch uses 2^18 registers (relative error 0.3%, about 200 KB per
-    group): small groups are counted almost exactly, since an error there
-    needs two users in one register, and large groups stay well inside 5%.
+    A sketch lists the users of a small group one by one and turns to 2^14
+    registers only for a large one (relative error about 0.8%).
     """
     from fraudlens.operators.dedupe import transactions
     tx = transactions(tables.payment_events(spark, tables_dir), ["payment_rail"])
     return (tx.withColumn("day", utc_day(F.col("event_time")))
             .groupBy("day", "payment_rail")
             .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.approx_count_distinct("user_id", 0.003).alias("users_approx")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)), F.lit(0)).alias("users_approx")))
 
 
 def approx_usd_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def read_batch(spark: SparkSession, source: MessageSource) -> DataFrame:
 
 
 def file_source(tables_dir: str, name: str = "payment_messages") -> MessageSource:
-    """The archived topic records of ``tables_dir`` read as a file stream
-    (the folder is watched; only the named table's file is picked up)."""
-    return MessageSource(format="parquet", path=tables_dir.rstrip("/"),
-                         options={"pathGlobFilter": f"{name}.parquet"})
+    """The archived topic records of ``tables_dir`` read as a file stream.
+
+    The table may be one file or a folder of part files. A file stream takes a
+    single file only through a pattern, so the last letter is written as one.
+    """
+    return MessageSource(format="parquet", path=f"{tables_dir.rstrip('/')}/{name}.parque[t]")

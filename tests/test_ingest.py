@@ -23,6 +23,15 @@ CASES = [
     ('{"transaction_id": "t5", "user_id": null, "amount": 12.5, "event_time": 5}', "missing_required"),
     ('{"transaction_id": "t6", "user_id": "u1", "amount": 12.5, "event_time": 5, "merchant_id": "a\\"amount\\": \\"x"}',
      None),
+    ("{'transaction_id': 't7', 'user_id': 'u1', 'amount': 12.5, 'event_time': 5}", "unparseable"),
+    ('{"transaction_id": "t8", "user_id": "u1", "amount": 12.5, "event_time": 5} xyz', "unparseable"),
+    ('{"transaction_id": "t9", "user_id": "u1", "amount": 12.5, "event_time": 5}{}', "unparseable"),
+    ('{"transaction_id": "t9", "user_id": "u1", "amount": 12.5, "event_time": 5}, {}', "unparseable"),
+    ('{"transaction_id": "t10", "user_id": "u1", "amount": NaN, "event_time": 5}', "unparseable"),
+    ('{"transaction\\u005fid": 7, "user_id": "u1", "amount": 12.5, "event_time": 5}', "unparseable"),
+    ('{"transaction_id": "t11", "user_id": "u1", "amount": 12.5, "event_time": 5, '
+     '"extra": {"currency": 7, "amount": "x"}}', None),
+    (' {"transaction_id": "t12", "user_id": "u1", "amount": 12, "event_time": 5} ', None),
 ]
 
 
