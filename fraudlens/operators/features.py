@@ -6,11 +6,11 @@ hold a large share of all rows, and a user-wide window puts all of it in one
 task, where a sliding range frame also costs rows x frame size. Instead:
 
 * Every ordered window is partitioned by ``(user_id, slice)``, a slice being
-  one UTC hour of event time. A hot user is split into as many tasks as it has
-  active hours.
+  five minutes of event time. A hot user is split into as many tasks as it has
+  active slices.
 * State that crosses slices (previous transaction, last known country, running
   totals) comes from a per-(user, slice) summary table, one row per active
-  user-hour, whose own window per user spans at most the number of hours in
+  user-slice, whose own window per user spans at most the number of hours in
   the data. It is joined back on (user_id, slice), which is how the rows are
   already partitioned, so that join adds no shuffle of the rows.
 * A trailing window (t - W, t] is a difference of running totals:
@@ -42,7 +42,7 @@ from fraudlens import config as C
 from fraudlens.functions.scoring import cross_border
 from fraudlens.session import stage_table
 
-SLICE_MS = C.HOUR_MS
+SLICE_MS = 5 * 60 * 1000
 
 ALL_FEATURES = frozenset({
     "txn_count_1h", "txn_amount_avg_7d", "unique_merchants_24h", "time_since_last_txn_sec",
@@ -54,6 +54,28 @@ SIX_FEATURES = ("txn_count_1h", "txn_amount_avg_7d", "unique_merchants_24h",
                 "time_since_last_txn_sec", "device_age_days", "cross_border_ratio_30d")
 HISTORY_FLAGS = ("velocity", "amount_anomaly", "geo_impossible", "small_then_large", "account_takeover")
 
+# Input columns each output is computed from, besides the ids and event_time.
+FEATURE_INPUTS = {
+    "txn_count_1h": (),
+    "txn_amount_avg_7d": ("amount_usd",),
+    "unique_merchants_24h": ("merchant_id",),
+    "time_since_last_txn_sec": (),
+    "device_age_days": ("device_id",),
+    "cross_border_ratio_30d": ("country_code", "recipient_country"),
+    "velocity": (),
+    "amount_anomaly": ("amount_usd",),
+    "geo_impossible": ("country_code",),
+    "small_then_large": ("amount_usd",),
+    "account_takeover": ("amount_usd", "is_first_device_txn", "country_code"),
+    "first_seen": ("device_id",),
+}
+
+
+def inputs_of(need: Iterable[str]) -> list[str]:
+    """The input columns that the outputs in ``need`` are computed from."""
+    return sorted({c for name in need for c in FEATURE_INPUTS[name]})
+
+
 _T = "event_time"
 _ID = "transaction_id"
 _U = "user_id"
@@ -72,9 +94,10 @@ def user_order_scan(tx: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
 
     ``prev_time`` (previous row's event_time), ``prev_country`` (struct of time
     and country of the last earlier row with a country), ``hour_rank`` (position
-    in the user's UTC hour), ``home_country`` and ``is_user_first``.
+    in the user's UTC hour), ``home_country`` and ``is_user_first``. Without a
+    ``country_code`` column the countries are null.
     """
-    cc = F.col("country_code")
+    cc = F.col("country_code") if "country_code" in tx.columns else F.lit(None).cast("string")
     base = tx.withColumn("_s", slice_of(F.col(_T), slice_ms))
     w_in = Window.partitionBy(_U, "_s").orderBy(_T, _ID)
     w_before = w_in.rowsBetween(Window.unboundedPreceding, -1)
@@ -156,129 +179,130 @@ def device_first_seen(rows: DataFrame, tx: DataFrame | None = None) -> DataFrame
 # Trailing windows as differences of running totals
 # --------------------------------------------------------------------------
 
-# Running-total columns: added at a row's own time ("c_") or at a shifted time ("d_").
-_ADD = ("c_n", "c_usd", "c_cb", "c_small", "c_mnn", "c_vm", "c_chg")
-_SUB = ("d_n1h", "d_n7d", "d_usd7d", "d_n30d", "d_cb30d", "d_mnn24", "d_small", "d_vm", "d_chg")
-_PRIOR = ("c_n", "c_usd", "c_small")
-# Event columns holding dollar amounts; the others are counts.
-_DECIMAL_COLUMNS = {"c_usd": "decimal(18,2)", "d_usd7d": "decimal(18,2)"}
+# Running-total columns: added at a row's own time ("c_") or at a shifted time
+# ("d_"), and the outputs that read each. Only the totals of the requested
+# outputs are carried and summed.
+_TOTALS = {
+    "txn_count_1h": ("c_n", "d_n1h"),
+    "txn_amount_avg_7d": ("c_n", "c_usd", "d_n7d", "d_usd7d"),
+    "amount_anomaly": ("c_n", "c_usd", "d_n7d", "d_usd7d"),
+    "cross_border_ratio_30d": ("c_n", "c_cb", "d_n30d", "d_cb30d"),
+    "unique_merchants_24h": ("c_mnn", "d_mnn24", "c_vm", "d_vm"),
+    "small_then_large": ("c_small", "d_small"),
+    "geo_impossible": ("c_chg", "d_chg"),
+}
+# Totals also needed strictly before a row's time.
+_PRIOR_TOTALS = {"amount_anomaly": ("c_n", "c_usd"), "small_then_large": ("c_small",)}
+# Totals of dollar amounts; the others are counts.
+_DECIMAL_TOTALS = {"c_usd": "decimal(18,2)", "d_usd7d": "decimal(18,2)"}
 
 
-def _event(t_ev: Column, values: dict[str, Column]) -> Column:
-    fields = [t_ev.cast("long").alias("t_ev")]
-    for name in _ADD + _SUB:
-        v = values.get(name)
-        dtype = _DECIMAL_COLUMNS.get(name, "long")
-        fields.append((v if v is not None else F.lit(None)).cast(dtype).alias(name))
-    return F.struct(*fields)
+def _names(table: dict[str, tuple[str, ...]], need: set[str]) -> list[str]:
+    return sorted({c for name in need for c in table.get(name, ())})
 
 
-def _stream(rows: DataFrame, need: set[str], carry: list[str]) -> DataFrame:
+def _event(t_ev: Column, values: dict[str, Column], totals: list[str]) -> Column:
+    return F.struct(t_ev.cast("long").alias("t_ev"),
+                    *[values.get(c, F.lit(None)).cast(_DECIMAL_TOTALS.get(c, "long")).alias(c) for c in totals])
+
+
+def _stream(rows: DataFrame, need: set[str], carry: list[str], totals: list[str]) -> DataFrame:
     """Explode each row into its own event plus the shifted copies the
     requested features need; the own event keeps the carried columns."""
     one = F.lit(1)
-    usd = F.col("amount_usd")
-    cb = F.col("_cb").cast("long")
-    small = F.when(usd < F.lit(C.SMALL_MAX_USD), one)
-    mnn = F.when(F.col("merchant_id").isNotNull(), one)
-    chg = F.col("_chg")
-
+    t = F.col(_T)
     own = {"c_n": one}
     shifted: list[Column] = []
+
+    def copy(at: Column, **values: Column) -> Column:
+        return _event(at, values, totals)
+
     if "txn_count_1h" in need:
-        shifted.append(_event(F.col(_T) + C.WINDOW_1H_MS, {"d_n1h": one}))
+        shifted.append(copy(t + C.WINDOW_1H_MS, d_n1h=one))
     if need & {"txn_amount_avg_7d", "amount_anomaly"}:
-        own["c_usd"] = usd
-        shifted.append(_event(F.col(_T) + C.WINDOW_7D_MS, {"d_n7d": one, "d_usd7d": usd}))
+        own["c_usd"] = F.col("amount_usd")
+        shifted.append(copy(t + C.WINDOW_7D_MS, d_n7d=one, d_usd7d=F.col("amount_usd")))
     if "cross_border_ratio_30d" in need:
-        own["c_cb"] = cb
-        shifted.append(_event(F.col(_T) + C.WINDOW_30D_MS, {"d_n30d": one, "d_cb30d": cb}))
+        own["c_cb"] = cross_border(F.col("country_code"), F.col("recipient_country")).cast("long")
+        shifted.append(copy(t + C.WINDOW_30D_MS, d_n30d=one, d_cb30d=own["c_cb"]))
     if "unique_merchants_24h" in need:
-        own["c_mnn"] = mnn
-        shifted.append(F.when(mnn.isNotNull(), _event(F.col(_T) + C.WINDOW_24H_MS, {"d_mnn24": one})))
+        paid = F.col("merchant_id").isNotNull()
+        own["c_mnn"] = F.when(paid, one)
+        shifted.append(F.when(paid, copy(t + C.WINDOW_24H_MS, d_mnn24=one)))
     if "small_then_large" in need:
-        own["c_small"] = small
-        shifted.append(F.when(small.isNotNull(),
-                              _event(F.col(_T) + C.SMALL_LARGE_WINDOW_MS, {"d_small": one})))
+        small = F.col("amount_usd") < F.lit(C.SMALL_MAX_USD)
+        own["c_small"] = F.when(small, one)
+        shifted.append(F.when(small, copy(t + C.SMALL_LARGE_WINDOW_MS, d_small=one)))
     if "geo_impossible" in need:
-        own["c_chg"] = F.when(chg, one)
-        shifted.append(F.when(chg, _event(F.col("prev_country")["t"] + C.GEO_WINDOW_MS, {"d_chg": one})))
+        changed = F.col("_chg")
+        own["c_chg"] = F.when(changed, one)
+        shifted.append(F.when(changed, copy(F.col("prev_country")["t"] + C.GEO_WINDOW_MS, d_chg=one)))
 
-    own_rows = rows.select(_U, F.lit(True).alias("_is_row"), *carry,
-                           _event(F.col(_T), own).alias("_e"))
-    if not shifted:
-        return own_rows
+    own_rows = rows.select(_U, F.lit(True).alias("_is_row"), *carry, _event(t, own, totals).alias("_e"))
     copies = rows.select(_U, F.explode(F.array_compact(F.array(*shifted))).alias("_e")).select(
         _U, F.lit(False).alias("_is_row"), *[F.lit(None).alias(c) for c in carry], "_e")
-    return own_rows.unionByName(copies, allowMissingColumns=False)
+    return own_rows.unionByName(copies)
 
 
-def _merchant_events(repeats: DataFrame, carry_types: dict[str, str]) -> DataFrame:
+def _merchant_events(repeats: DataFrame, carry_types: dict[str, str], totals: list[str]) -> DataFrame:
     """V-set events: +1 at the row's time and -1 at previous-same-merchant time + 24h,
     for rows whose previous same-merchant row is less than 24 hours earlier."""
     in_v = F.col("prev_merchant_time").isNotNull() & \
         (F.col(_T) - F.col("prev_merchant_time") < F.lit(C.WINDOW_24H_MS))
     one = F.lit(1)
-    ev = F.array(_event(F.col(_T), {"c_vm": one}),
-                 _event(F.col("prev_merchant_time") + C.WINDOW_24H_MS, {"d_vm": one}))
+    ev = F.array(_event(F.col(_T), {"c_vm": one}, totals),
+                 _event(F.col("prev_merchant_time") + C.WINDOW_24H_MS, {"d_vm": one}, totals))
     return (repeats.where(in_v)
             .select(_U, F.lit(False).alias("_is_row"),
                     *[F.lit(None).cast(t).alias(c) for c, t in carry_types.items()],
                     F.explode(ev).alias("_e")))
 
 
-def _running_totals(stream: DataFrame, carry: list[str], slice_ms: int = SLICE_MS) -> DataFrame:
-    """Per own row, the running totals of every event column up to its time
-    (and strictly before it for the prior-window columns)."""
+def _running_totals(stream: DataFrame, carry: list[str], totals: list[str], prior: list[str],
+                    slice_ms: int = SLICE_MS) -> DataFrame:
+    """Per own row, the running ``totals`` up to its time ("upto_") and the
+    ``prior`` ones strictly before it ("prior_")."""
     s = stream.select(_U, "_is_row", *carry, "_e.*").withColumn("_s", slice_of(F.col("t_ev"), slice_ms))
     w = Window.partitionBy(_U, "_s").orderBy("t_ev")
     upto = w.rangeBetween(Window.unboundedPreceding, 0)
     before = w.rangeBetween(Window.unboundedPreceding, -1)
-    cols = _ADD + _SUB
     running = s.select(
         _U, "_s", "_is_row", *carry,
-        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(f"r_{c}") for c in cols],
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"bef_{c}") for c in _PRIOR],
+        *[F.coalesce(F.sum(c).over(upto), F.lit(0)).alias(f"r_{c}") for c in totals],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"bef_{c}") for c in prior],
     ).where(F.col("_is_row"))
 
     # Opening balance of each (user, slice): totals of all earlier slices of the user.
-    totals = s.groupBy(_U, "_s").agg(*[F.sum(c).alias(c) for c in cols])
+    per_slice = s.groupBy(_U, "_s").agg(*[F.sum(c).alias(c) for c in totals])
     w_s = Window.partitionBy(_U).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    opening = totals.select(_U, "_s", *[F.coalesce(F.sum(c).over(w_s), F.lit(0)).alias(f"o_{c}")
-                                        for c in cols])
-    out = running.join(opening, [_U, "_s"], "left")
-    for c in cols:
-        out = out.withColumn(f"upto_{c}", F.coalesce(F.col(f"o_{c}"), F.lit(0)) + F.col(f"r_{c}"))
-    for c in _PRIOR:
-        out = out.withColumn(f"prior_{c}", F.coalesce(F.col(f"o_{c}"), F.lit(0)) + F.col(f"bef_{c}"))
-    return out
+    opening = per_slice.select(_U, "_s", *[F.coalesce(F.sum(c).over(w_s), F.lit(0)).alias(f"o_{c}") for c in totals])
+    return running.join(opening, [_U, "_s"], "left").select(
+        *carry, _U,
+        *[(F.coalesce(F.col(f"o_{c}"), F.lit(0)) + F.col(f"r_{c}")).alias(f"upto_{c}") for c in totals],
+        *[(F.coalesce(F.col(f"o_{c}"), F.lit(0)) + F.col(f"bef_{c}")).alias(f"prior_{c}") for c in prior])
 
 
 def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str] = (),
            slice_ms: int = SLICE_MS) -> DataFrame:
     """Per-transaction features and history-rule flags.
 
-    ``tx`` holds one row per transaction with ``amount_usd``. ``need`` picks the
-    outputs (see ``ALL_FEATURES``); ``keep`` lists input columns to carry
-    through. ``slice_ms`` is the time slice that splits each user's ordered
-    scans (one hour by default; shorter slices spread a very busy user over
-    more tasks, longer ones cut the per-slice summary rows of quiet users).
-    Output columns: transaction_id, user_id, event_time, amount_usd, the kept
-    columns and the requested outputs.
+    ``tx`` holds one row per transaction with the input columns of the outputs
+    picked by ``need`` (see ``FEATURE_INPUTS``); others are not read. ``keep``
+    lists further columns to carry through. ``slice_ms`` is the time slice that
+    splits each user's ordered scans (shorter slices spread a very busy user
+    over more tasks, longer ones cut the per-slice summary rows).
+    Output columns: transaction_id, user_id, event_time, amount_usd if ``tx``
+    has it, the kept columns and the requested outputs.
     """
     need = set(need)
-    keep = [c for c in keep if c not in (_ID, _U, _T, "amount_usd")]
-    tx = stage_table(tx, "transactions")
+    keep = [c for c in dict.fromkeys(["amount_usd", *keep]) if c in tx.columns and c not in (_ID, _U, _T)]
+    inputs = [c for c in inputs_of(need) if c not in keep]
+    tx = stage_table(tx.select(_ID, _U, _T, *keep, *inputs), "transactions")
     rows = tx
     if need & {"time_since_last_txn_sec", "velocity", "account_takeover", "geo_impossible"}:
         rows = user_order_scan(rows, slice_ms)
     if need & {"device_age_days", "first_seen"}:
         rows = device_first_seen(rows, tx)
-    rows = rows.withColumn("_cb", cross_border(F.col("country_code"), F.col("recipient_country")))
-    if "geo_impossible" in need:
-        pc = F.col("prev_country")
-        rows = rows.withColumn("_chg", F.col("country_code").isNotNull() & pc["c"].isNotNull()
-                               & (pc["c"] != F.col("country_code")))
 
     direct: dict[str, Column] = {}
     usd = F.col("amount_usd")
@@ -297,26 +321,26 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
             F.col("is_first_device_txn") & (usd >= F.lit(C.TAKEOVER_MIN_USD))
             & F.col("country_code").isNotNull() & home.isNotNull()
             & (F.col("country_code") != home) & ~F.col("is_user_first"), F.lit(False))
-    rows = rows.select(_ID, _U, _T, "amount_usd", *keep, *[v.alias(k) for k, v in direct.items()],
-                       *[c for c in ("merchant_id", "country_code", "recipient_country") if c not in keep],
-                       "_cb",
-                       *(["_chg", "prev_country"] if "geo_impossible" in need else []))
-
-    window_feats = need & {"txn_count_1h", "txn_amount_avg_7d", "unique_merchants_24h",
-                           "cross_border_ratio_30d", "amount_anomaly", "geo_impossible",
-                           "small_then_large"}
-    out_cols = [_ID, _U, _T, "amount_usd", *keep, *direct.keys()]
-    if not window_feats:
-        return rows.select(*out_cols)
-
-    rows = stage_table(rows, "ordered-rows")
-    carry = [_ID, _T, "amount_usd", *keep, *direct.keys()]
-    carry_types = dict(rows.select(*carry).dtypes)
-    stream = _stream(rows, need, carry)
+    carry = [_ID, _T, *keep, *direct]
+    windowed = need & set(_TOTALS)
+    if not windowed:
+        return rows.select(_ID, _U, _T, *keep, *[v.alias(k) for k, v in direct.items()])
+
+    extra = [F.col(c) for c in inputs_of(windowed) if c not in keep]
+    if "geo_impossible" in need:
+        previous = F.col("prev_country")
+        extra += [previous, (F.col("country_code").isNotNull() & previous["c"].isNotNull()
+                             & (previous["c"] != F.col("country_code"))).alias("_chg")]
+    rows = rows.select(_ID, _U, _T, *keep, *[v.alias(k) for k, v in direct.items()], *extra)
+    if direct or "geo_impossible" in need:
+        # The scans above feed several branches below; compute them once.
+        rows = stage_table(rows, "ordered-rows")
+    totals, prior = _names(_TOTALS, windowed), _names(_PRIOR_TOTALS, windowed)
+    stream = _stream(rows, windowed, carry, totals)
     if "unique_merchants_24h" in need:
         repeats = stage_table(merchant_repeat_times(tx, slice_ms), "merchant-repeats")
-        stream = stream.unionByName(_merchant_events(repeats, carry_types))
-    tot = _running_totals(stream, carry, slice_ms)
+        stream = stream.unionByName(_merchant_events(repeats, dict(rows.select(*carry).dtypes), totals))
+    tot = _running_totals(stream, carry, totals, prior, slice_ms)
 
     def P(c: str) -> Column:
         return F.col(f"upto_{c}")
@@ -343,4 +367,4 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
         feats["small_then_large"] = (usd > F.lit(C.LARGE_MIN_USD)) & ((B("c_small") - P("d_small")) > 0)
     if "geo_impossible" in need:
         feats["geo_impossible"] = (P("c_chg") - P("d_chg")) > 0
-    return tot.select(*out_cols, *[v.alias(k) for k, v in feats.items()])
+    return tot.select(_ID, _U, _T, *keep, *direct, *[v.alias(k) for k, v in feats.items()])

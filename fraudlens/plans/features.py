@@ -12,7 +12,7 @@ from fraudlens.operators.dedupe import dedupe_report, transactions
 from fraudlens.operators.scoring import score_core
 from fraudlens.operators.validation import validate
 from fraudlens.plans.sql_statements import BAND_SQL, CORE_CTE, CORE_RULES_SQL, FEATURES_CTE, TX_USD_CTE, with_ctes
-from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
+from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, history_output, load_for, load_usd
 from fraudlens.schemas import FEATURES_STRUCT
 from fraudlens.sources import tables
 
@@ -23,39 +23,34 @@ def _tx(spark, tables_dir, columns=None):
     return transactions(tables.payment_events(spark, tables_dir), columns)
 
 
-def _one_feature(spark, tables_dir, name):
-    out = feat.enrich(load_usd(spark, tables_dir, ENRICH_INPUTS), need={name})
-    return out.select(*ID_COLS, name)
-
-
 def txn_count_1h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction, the user's transactions in the trailing hour."""
-    return _one_feature(spark, tables_dir, "txn_count_1h")
+    return history_output(spark, tables_dir, "txn_count_1h")
 
 
 def txn_amount_avg_7d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction, the user's mean USD amount over the trailing seven days."""
-    return _one_feature(spark, tables_dir, "txn_amount_avg_7d")
+    return history_output(spark, tables_dir, "txn_amount_avg_7d")
 
 
 def unique_merchants_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction, distinct merchants the user paid in the trailing 24 hours."""
-    return _one_feature(spark, tables_dir, "unique_merchants_24h")
+    return history_output(spark, tables_dir, "unique_merchants_24h")
 
 
 def time_since_last_txn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction, whole seconds since the user's previous transaction."""
-    return _one_feature(spark, tables_dir, "time_since_last_txn_sec")
+    return history_output(spark, tables_dir, "time_since_last_txn_sec")
 
 
 def device_age_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction, whole days since the user's device was first seen."""
-    return _one_feature(spark, tables_dir, "device_age_days")
+    return history_output(spark, tables_dir, "device_age_days")
 
 
 def cross_border_ratio_30d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction, the cross-border share of the user's last 30 days."""
-    return _one_feature(spark, tables_dir, "cross_border_ratio_30d")
+    return history_output(spark, tables_dir, "cross_border_ratio_30d")
 
 
 def enriched(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -69,8 +64,8 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_device_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First use of a device decided from history, next to the producer's flag."""
-    out = feat.enrich(load_usd(spark, tables_dir, ENRICH_INPUTS), need={"first_seen"},
-                      keep=["device_id", "is_first_device_txn"])
+    keep = ["device_id", "is_first_device_txn"]
+    out = feat.enrich(load_for(spark, tables_dir, {"first_seen"}, keep), need={"first_seen"}, keep=keep)
     flag = F.col("is_first_device_txn")
     return out.select(
         "transaction_id", "user_id", "device_id", "first_seen", flag.alias("flag"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fraudlens import config as C
 from fraudlens.functions.scoring import core_rules
 from fraudlens.operators import features as feat
+from fraudlens.operators.dedupe import transactions
 from fraudlens.operators.scoring import SCORE_COLUMNS, score_core, score_extended, usd_transactions
 from fraudlens.plans.sql_statements import CORE_CTE, FEATURES_CTE, TX_USD_CTE, with_ctes
 from fraudlens.sources import tables
@@ -27,6 +28,14 @@ def load_usd(spark: SparkSession, tables_dir: str, columns=CORE_INPUTS) -> DataF
     return usd_transactions(tables.payment_events(spark, tables_dir), tables.fx_rates(spark, tables_dir), columns)
 
 
+def load_for(spark: SparkSession, tables_dir: str, need, keep=()) -> DataFrame:
+    # Deduplicated transactions with just the columns that the outputs in ``need`` are computed from.
+    columns = list(dict.fromkeys([*feat.inputs_of(need), *keep]))
+    if "amount_usd" in columns:
+        return load_usd(spark, tables_dir, [c for c in columns if c != "amount_usd"])
+    return transactions(tables.payment_events(spark, tables_dir), columns)
+
+
 def core_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived transaction scored with the three core rules."""
     return score_core(load_usd(spark, tables_dir)).select(*SCORE_COLUMNS)
@@ -62,49 +71,50 @@ def enriched_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         *SCORE_COLUMNS, *feat.SIX_FEATURES)
 
 
-def _flag_query(spark, tables_dir, name, expr_fn=None, need=None):
-    tx = load_usd(spark, tables_dir, ENRICH_INPUTS if need else CORE_INPUTS)
-    if need:
-        out = feat.enrich(tx, need={need}, keep=RULE_INPUTS)
-        return out.select("transaction_id", "user_id", "event_time", F.col(need).alias(name))
-    return tx.select("transaction_id", "user_id", "event_time", expr_fn().alias(name))
+def _rule_flag(spark, tables_dir, name, fired):
+    return load_usd(spark, tables_dir).select("transaction_id", "user_id", "event_time", fired.alias(name))
+
+
+def history_output(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # One feature or history flag per transaction, reading only its own inputs.
+    out = feat.enrich(load_for(spark, tables_dir, {name}), need={name})
+    return out.select("transaction_id", "user_id", "event_time", name)
 
 
 def new_device_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: a producer-flagged first-device transaction above 200 USD."""
-    return _flag_query(spark, tables_dir, "new_device_high_value", lambda: core_rules()[0][1])
+    return _rule_flag(spark, tables_dir, "new_device_high_value", core_rules()[0][1])
 
 
 def new_account_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: an account younger than 7 days paying more than 100 USD."""
-    return _flag_query(spark, tables_dir, "new_account_high_value", lambda: core_rules()[1][1])
+    return _rule_flag(spark, tables_dir, "new_account_high_value", core_rules()[1][1])
 
 
 def cross_border_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: a recipient country that differs from the sender's."""
-    from fraudlens.operators.dedupe import transactions
     tx = transactions(tables.payment_events(spark, tables_dir), ["country_code", "recipient_country"])
     return tx.select("transaction_id", "user_id", "event_time", core_rules()[2][1].alias("cross_border"))
 
 
 def amount_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: USD above 3 x the user's mean over the previous 7 days."""
-    return _flag_query(spark, tables_dir, "amount_anomaly", need="amount_anomaly")
+    return history_output(spark, tables_dir, "amount_anomaly")
 
 
 def geo_impossible(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: two or more countries among the user's last 30 minutes."""
-    return _flag_query(spark, tables_dir, "geo_impossible", need="geo_impossible")
+    return history_output(spark, tables_dir, "geo_impossible")
 
 
 def small_then_large(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: above 500 USD within 5 minutes after one under 10 USD."""
-    return _flag_query(spark, tables_dir, "small_then_large", need="small_then_large")
+    return history_output(spark, tables_dir, "small_then_large")
 
 
 def account_takeover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: first device, at least 500 USD, away from the home country."""
-    return _flag_query(spark, tables_dir, "account_takeover", need="account_takeover")
+    return history_output(spark, tables_dir, "account_takeover")
 
 
 def usd_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:

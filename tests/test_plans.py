@@ -48,3 +48,11 @@ def test_scan_prunes_columns(spark, small):
     plan = _plan(features.user_hourly_counts(spark, small))
     read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert read and "merchant_id" not in read[0]
+
+
+def test_one_feature_reads_only_its_inputs(spark, small):
+    plan = _plan(scoring.load_for(spark, small, {"txn_count_1h"}))
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
+    assert read
+    for column in ("amount", "merchant_id", "device_id", "country_code"):
+        assert all(column not in schema for schema in read), column
