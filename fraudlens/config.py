@@ -44,6 +44,15 @@ SMALL_MAX_USD = 10
 LARGE_MIN_USD = 500
 TAKEOVER_MIN_USD = 500
 VELOCITY_LIMIT = 10
+# Thresholds of the history rules, by the flag that each rule reads.
+HISTORY_THRESHOLDS = {
+    "velocity": {"limit": VELOCITY_LIMIT},
+    "amount_anomaly": {"factor": ANOMALY_FACTOR},
+    "geo_impossible": {"window_ms": GEO_WINDOW_MS},
+    "small_then_large": {"small_max_usd": SMALL_MAX_USD, "large_min_usd": LARGE_MIN_USD,
+                         "window_ms": SMALL_LARGE_WINDOW_MS},
+    "account_takeover": {"min_usd": TAKEOVER_MIN_USD},
+}
 
 # Score bands: upper bound (exclusive) -> (risk level, decision); the rest is CRITICAL/DECLINE.
 SCORE_BANDS = [

@@ -33,7 +33,7 @@ equi-joins; there is no Python on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -206,7 +206,7 @@ def _event(t_ev: Column, values: dict[str, Column], totals: list[str]) -> Column
                     *[values.get(c, F.lit(None)).cast(_DECIMAL_TOTALS.get(c, "long")).alias(c) for c in totals])
 
 
-def _stream(rows: DataFrame, need: set[str], carry: list[str], totals: list[str]) -> DataFrame:
+def _stream(rows: DataFrame, need: set[str], carry: list[str], totals: list[str], limits: Mapping) -> DataFrame:
     """Explode each row into its own event plus the shifted copies the
     requested features need; the own event keeps the carried columns."""
     one = F.lit(1)
@@ -230,13 +230,14 @@ def _stream(rows: DataFrame, need: set[str], carry: list[str], totals: list[str]
         own["c_mnn"] = F.when(paid, one)
         shifted.append(F.when(paid, copy(t + C.WINDOW_24H_MS, d_mnn24=one)))
     if "small_then_large" in need:
-        small = F.col("amount_usd") < F.lit(C.SMALL_MAX_USD)
+        small = F.col("amount_usd") < F.lit(limits["small_then_large"]["small_max_usd"])
         own["c_small"] = F.when(small, one)
-        shifted.append(F.when(small, copy(t + C.SMALL_LARGE_WINDOW_MS, d_small=one)))
+        shifted.append(F.when(small, copy(t + limits["small_then_large"]["window_ms"], d_small=one)))
     if "geo_impossible" in need:
         changed = F.col("_chg")
         own["c_chg"] = F.when(changed, one)
-        shifted.append(F.when(changed, copy(F.col("prev_country")["t"] + C.GEO_WINDOW_MS, d_chg=one)))
+        shifted.append(F.when(changed, copy(F.col("prev_country")["t"] + limits["geo_impossible"]["window_ms"],
+                                               d_chg=one)))
 
     own_rows = rows.select(_U, F.lit(True).alias("_is_row"), *carry, _event(t, own, totals).alias("_e"))
     copies = rows.select(_U, F.explode(F.array_compact(F.array(*shifted))).alias("_e")).select(
@@ -283,14 +284,15 @@ def _running_totals(stream: DataFrame, carry: list[str], totals: list[str], prio
 
 
 def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str] = (),
-           slice_ms: int = SLICE_MS) -> DataFrame:
+           slice_ms: int = SLICE_MS, limits: Mapping[str, Mapping] = C.HISTORY_THRESHOLDS) -> DataFrame:
     """Per-transaction features and history-rule flags.
 
     ``tx`` holds one row per transaction with the input columns of the outputs
     picked by ``need`` (see ``FEATURE_INPUTS``); others are not read. ``keep``
     lists further columns to carry through. ``slice_ms`` is the time slice that
     splits each user's ordered scans (shorter slices spread a very busy user
-    over more tasks, longer ones cut the per-slice summary rows).
+    over more tasks, longer ones cut the per-slice summary rows). ``limits``
+    holds the thresholds of each history flag.
     Output columns: transaction_id, user_id, event_time, amount_usd if ``tx``
     has it, the kept columns and the requested outputs.
     """
@@ -314,11 +316,11 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
     if "first_seen" in need:
         direct["first_seen"] = F.col("first_seen")
     if "velocity" in need:
-        direct["velocity"] = F.col("hour_rank") > F.lit(C.VELOCITY_LIMIT)
+        direct["velocity"] = F.col("hour_rank") > F.lit(limits["velocity"]["limit"])
     if "account_takeover" in need:
         home = F.col("home_country")
         direct["account_takeover"] = F.coalesce(
-            F.col("is_first_device_txn") & (usd >= F.lit(C.TAKEOVER_MIN_USD))
+            F.col("is_first_device_txn") & (usd >= F.lit(limits["account_takeover"]["min_usd"]))
             & F.col("country_code").isNotNull() & home.isNotNull()
             & (F.col("country_code") != home) & ~F.col("is_user_first"), F.lit(False))
     carry = [_ID, _T, *keep, *direct]
@@ -336,7 +338,7 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
         # The scans above feed several branches below; compute them once.
         rows = stage_table(rows, "ordered-rows")
     totals, prior = _names(_TOTALS, windowed), _names(_PRIOR_TOTALS, windowed)
-    stream = _stream(rows, windowed, carry, totals)
+    stream = _stream(rows, windowed, carry, totals, limits)
     if "unique_merchants_24h" in need:
         repeats = stage_table(merchant_repeat_times(tx, slice_ms), "merchant-repeats")
         stream = stream.unionByName(_merchant_events(repeats, dict(rows.select(*carry).dtypes), totals))
@@ -362,9 +364,9 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
     if "amount_anomaly" in need:
         n = B("c_n") - P("d_n7d")
         total = B("c_usd") - P("d_usd7d")
-        feats["amount_anomaly"] = (n > 0) & (usd * n > F.lit(C.ANOMALY_FACTOR) * total)
+        feats["amount_anomaly"] = (n > 0) & (usd * n > F.lit(limits["amount_anomaly"]["factor"]) * total)
     if "small_then_large" in need:
-        feats["small_then_large"] = (usd > F.lit(C.LARGE_MIN_USD)) & ((B("c_small") - P("d_small")) > 0)
+        feats["small_then_large"] = (usd > F.lit(limits["small_then_large"]["large_min_usd"])) & ((B("c_small") - P("d_small")) > 0)
     if "geo_impossible" in need:
         feats["geo_impossible"] = (P("c_chg") - P("d_chg")) > 0
     return tot.select(_ID, _U, _T, *keep, *direct, *[v.alias(k) for k, v in feats.items()])

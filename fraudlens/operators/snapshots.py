@@ -10,12 +10,24 @@ from fraudlens.functions.scoring import cross_border
 from fraudlens.schemas import SNAPSHOT_FEATURE_COLUMNS
 
 
+def copies_in_window(events: DataFrame, after_ms: int, until_ms: int) -> DataFrame:
+    """All copies of the transactions that have a copy in (after, until].
+
+    The copy kept by deduplication is one of them, so a snapshot of the window
+    needs no other rows: the ids come from a scan with the time filter pushed
+    down, and only their copies are shuffled to be deduplicated.
+    """
+    t = F.col("event_time")
+    ids = events.where((t > F.lit(after_ms)) & (t <= F.lit(until_ms))).select("transaction_id").distinct()
+    return events.join(ids, "transaction_id", "left_semi")
+
+
 def snapshot_features(tx_usd: DataFrame, snapshot_ms: int) -> DataFrame:
     """Each active user's eight features at ``snapshot_ms``, over (S - W, S].
 
-    One filtered aggregation: only the last 30 days are read (the event time
-    filter reaches the scan), counts and sums are combined map-side, and the
-    distinct counts are planned as a two-level aggregation on (user, value).
+    One filtered aggregation over deduplicated transactions: counts and sums are
+    combined map-side, and the distinct counts are planned as a two-level
+    aggregation on (user, value).
     """
     t = F.col("event_time")
     s = F.lit(snapshot_ms)

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens import config as C
-from fraudlens.operators.scoring import score_core
-from fraudlens.operators.snapshots import merge_history, snapshot_features
+from fraudlens.operators.scoring import score_core, usd_transactions
+from fraudlens.operators.snapshots import copies_in_window, merge_history, snapshot_features
 from fraudlens.plans.sql_statements import CORE_CTE, TX_USD_CTE, with_ctes
-from fraudlens.plans.scoring import CORE_INPUTS, ENRICH_INPUTS, extended_scored, load_usd
+from fraudlens.plans.scoring import CORE_INPUTS, extended_scored, load_usd
 from fraudlens.session import epoch_ms, ts_lit
 from fraudlens.sources import sinks, tables
 
+SNAPSHOT_INPUTS = ["amount", "currency", "country_code", "recipient_country", "merchant_id", "device_id"]
 AUDIT_COLUMNS = ["transaction_id", "user_id", "amount", "currency", "payment_rail", "country_code",
                  "transaction_time", "fraud_score", "risk_level", "decision", "rules_triggered"]
 
@@ -80,7 +81,9 @@ def run_rule_triggers(spark: SparkSession, tables_dir: str, audit_path: str, tri
 
 def feature_snapshot_job(spark: SparkSession, tables_dir: str, snapshot_time=C.DEFAULT_AS_OF) -> DataFrame:
     """Each active user's eight snapshot features at ``snapshot_time``."""
-    return snapshot_features(load_usd(spark, tables_dir, ENRICH_INPUTS), epoch_ms(snapshot_time))
+    at = epoch_ms(snapshot_time)
+    events = copies_in_window(tables.payment_events(spark, tables_dir), at - C.WINDOW_30D_MS, at)
+    return snapshot_features(usd_transactions(events, tables.fx_rates(spark, tables_dir), SNAPSHOT_INPUTS), at)
 
 
 def run_feature_snapshot_job(spark: SparkSession, tables_dir: str, history_root: str,

@@ -83,18 +83,18 @@ def history_output(spark: SparkSession, tables_dir: str, name: str) -> DataFrame
 
 def new_device_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: a producer-flagged first-device transaction above 200 USD."""
-    return _rule_flag(spark, tables_dir, "new_device_high_value", core_rules()[0][1])
+    return _rule_flag(spark, tables_dir, "new_device_high_value", core_rules()[0].fired())
 
 
 def new_account_high_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: an account younger than 7 days paying more than 100 USD."""
-    return _rule_flag(spark, tables_dir, "new_account_high_value", core_rules()[1][1])
+    return _rule_flag(spark, tables_dir, "new_account_high_value", core_rules()[1].fired())
 
 
 def cross_border_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: a recipient country that differs from the sender's."""
     tx = transactions(tables.payment_events(spark, tables_dir), ["country_code", "recipient_country"])
-    return tx.select("transaction_id", "user_id", "event_time", core_rules()[2][1].alias("cross_border"))
+    return tx.select("transaction_id", "user_id", "event_time", core_rules()[2].fired().alias("cross_border"))
 
 
 def amount_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:

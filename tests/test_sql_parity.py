@@ -9,7 +9,8 @@ from fraudlens.testing import compare
 
 MODULES = ["fraudlens.plans.scoring", "fraudlens.plans.features", "fraudlens.plans.audit",
            "fraudlens.plans.ingest", "fraudlens.plans.reports", "fraudlens.plans.maintenance",
-           "fraudlens.plans.training", "fraudlens.streaming.jobs"]
+           "fraudlens.plans.training", "fraudlens.plans.backtest",
+           "fraudlens.plans.investigation", "fraudlens.streaming.jobs"]
 
 
 def _pairs():
