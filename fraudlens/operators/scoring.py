@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens import config as C
 from fraudlens.functions.money import with_usd
 from fraudlens.functions.scoring import core_rules, decision, history_rules, risk_level, score_columns
 from fraudlens.operators.dedupe import transactions
@@ -37,4 +38,9 @@ def score_extended(tx_usd_flags: DataFrame) -> DataFrame:
     return with_scores(tx_usd_flags, core_rules() + history_rules())
 
 
+def rule_limits(rules) -> dict:
+    """The thresholds of the history flags that ``rules`` read, for ``features.enrich``."""
+    return {**C.HISTORY_THRESHOLDS, **{r.flag: r.thresholds for r in rules if r.flag}}
+
+
 SCORE_COLUMNS = ["transaction_id", "user_id", "fraud_score", "risk_level", "decision", "rules_triggered"]

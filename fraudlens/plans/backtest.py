@@ -11,6 +11,7 @@ from fraudlens import config as C
 from fraudlens.functions.scoring import Rule, core_rules, decision, history_rules, score_columns
 from fraudlens.operators import features as feat
 from fraudlens.operators.labels import latest_labels
+from fraudlens.operators.scoring import rule_limits
 from fraudlens.plans.reports import LABELS_CTE
 from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
 from fraudlens.plans.sql_statements import FEATURES_CTE, with_ctes
@@ -26,8 +27,7 @@ def default_candidate() -> list[Rule]:
 
 def _flagged(tx: DataFrame, rules: Sequence[Rule], name: str) -> DataFrame:
     # transaction_id, event_time and whether the rules keep the transaction from being approved
-    limits = {**C.HISTORY_THRESHOLDS, **{r.flag: r.thresholds for r in rules if r.flag}}
-    flags = feat.enrich(tx, need={r.flag for r in rules if r.flag}, keep=RULE_INPUTS, limits=limits)
+    flags = feat.enrich(tx, need={r.flag for r in rules if r.flag}, keep=RULE_INPUTS, limits=rule_limits(rules))
     return flags.select("transaction_id", "event_time",
                         (decision(score_columns(rules)["fraud_score"]) != "APPROVE").alias(name))
 

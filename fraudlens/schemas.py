@@ -45,6 +45,19 @@ FEATURES_STRUCT = T.StructType([
     T.StructField("cross_border_ratio_30d", T.DoubleType()),
 ])
 FEATURE_COLUMNS = [f.name for f in FEATURES_STRUCT.fields]
+# The record sent to the outbound score topic.
+SCORE_RECORD_SCHEMA = T.StructType([
+    T.StructField("transaction_id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("fraud_score", T.DoubleType()),
+    T.StructField("risk_level", T.StringType()),
+    T.StructField("decision", T.StringType()),
+    T.StructField("rules_triggered", T.ArrayType(T.StringType())),
+    T.StructField("features", FEATURES_STRUCT),
+    T.StructField("processing_latency_ms", T.LongType()),
+    T.StructField("model_version", T.StringType()),
+    T.StructField("scored_at", T.LongType()),
+])
 
 SNAPSHOT_FEATURE_COLUMNS = [
     "txn_count_1h", "txn_count_24h", "txn_count_7d", "txn_amount_avg_7d",

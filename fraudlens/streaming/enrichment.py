@@ -1,81 +1,85 @@
 """The enriched live job: rolling features and history rules on the stream.
 
-Spark rejects ordered OVER windows on streams, and a trailing window is only
-final once every earlier row has arrived. So each micro-batch (``foreachBatch``)
-runs a small state machine kept in tables under the job's folder:
-
-1. new records are parsed; a transaction already seen is dropped;
-2. rows at or behind the previous event-time watermark are late: they go to
-   the ``late`` table (and are counted) instead of being scored;
-3. the rest join the ``pending`` buffer; the watermark becomes the greatest
-   event time seen minus the delay;
-4. pending rows at or before the watermark are released in event-time order:
-   their features are computed by the batch operator (``features.enrich``)
-   over the released history of the same users plus the released rows, so
-   streaming and batch give the same numbers for every row that was not late;
-5. released rows are appended to ``history`` (partitioned by event day) and
-   folded into ``anchors`` (per user the first and last row, per device the
-   first row); the scored rows fan out to the enriched table, the score
-   topic, the audit table, the rule trigger log and the online feature store.
-
-The context read per batch is bounded: the affected users' history within
-the longest window (30 days, older days pruned by partition) plus their
-anchor rows, not their whole history.
-
-Every table is committed per batch id (see ``batches``) and each batch reads
-the state committed by earlier batch ids, so a replayed batch finds its
-outputs committed and skips, and a restart resumes from the checkpoint.
+A trailing window is final once every earlier row has arrived, and Spark has no
+ordered windows on streams. So the stream itself only gathers each user's
+records into short time slices and lets Spark's watermark close them
+(``release_stream``); Spark keeps that state, restarts from it and counts the
+records that come too late. Each closed slice is then scored by the batch
+operator (``features.enrich``) over the user's last 30 days, so stream and
+batch give the same numbers.
+
+Two tables under the job's folder hold that history: ``history``, all released
+transactions by event day, and ``anchors``, per user the first and last row and
+per device the first one, which features need however old they are. A trigger
+reads the history of its own 30 days and the anchors, writes only what it adds,
+and commits every table by batch id (see ``batches``), so a replayed batch
+repeats nothing.
+
+The slices follow the event time or, for records stamped after their arrival,
+the arrival time. A wrong clock can then not close the slices of other records.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudlens import config as C
-from fraudlens.functions.json import score_json
 from fraudlens.functions.money import with_usd
+from fraudlens.functions.scoring import Rule, core_rules, history_rules
 from fraudlens.operators import features as feat
 from fraudlens.operators import ingest
-from fraudlens.operators.scoring import score_extended
-from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS
-from fraudlens.session import broadcast_if_small, utc_day
+from fraudlens.operators.scoring import rule_limits, with_scores
+from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
+from fraudlens.schemas import FEATURES_STRUCT, SCORE_RECORD_SCHEMA
+from fraudlens.session import broadcast_if_small, stage_table, utc_day
 from fraudlens.sources import tables
 from fraudlens.sources.messages import MessageSource, read_stream
 from fraudlens.streaming import batches
-from fraudlens.streaming.jobs import LIVE_TRIGGER, REPLAY_TRIGGER, Outputs, _replay, _start
+from fraudlens.streaming.jobs import (LIVE_TRIGGER, REPLAY_TRIGGER, Outputs, _replay, _start, emit_scores,
+                                      hourly_summary_stream, start_velocity_alerts, velocity_stream)
+from fraudlens.streaming.metrics import TriggerLog, read_triggers
 
 ROW_COLUMNS = ["transaction_id", "user_id", "event_time", "amount_usd", "payment_rail",
                *[c for c in ENRICH_INPUTS if c not in ("amount", "currency")]]
+RECORD_COLUMNS = ["src_partition", "src_offset", "amount", "currency", *[c for c in ROW_COLUMNS if c != "amount_usd"]]
 ENRICHED_COLUMNS = ["transaction_id", "user_id", "event_time", "amount_usd", *feat.SIX_FEATURES,
                     *feat.HISTORY_FLAGS, "fraud_score", "risk_level", "decision", "rules_triggered"]
+# State rows a busy user's slice is spread over.
+SLICE_SHARDS = 16
+# Anchor tables of this many triggers are folded into one.
+ANCHOR_PARTS = 50
+ARCHIVE_BATCH = -1
 
 
-def _state(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
-    """The state table committed by the newest batch before ``batch_id``."""
-    paths = batches.committed_paths(spark, root)
-    earlier = [b for b in paths if b < batch_id]
-    if not earlier or paths[max(earlier)] is None:
-        return like.limit(0)
-    return batches.read_committed(spark, root, only=max(earlier)).drop("batch_id")
+def release_stream(raw: DataFrame, delay: str = C.WATERMARK_DELAY, slice_length: str = "5 minutes") -> DataFrame:
+    """Valid records gathered by user and time slice, released when it closes."""
+    clock = F.least(F.timestamp_millis("event_time"), F.col("broker_time"))
+    return (ingest.parse_records(raw).where("is_valid").withColumn("clock", clock).withWatermark("clock", delay)
+            .groupBy("user_id", F.window("clock", slice_length), F.pmod(F.hash("transaction_id"), F.lit(SLICE_SHARDS)))
+            .agg(F.collect_list(F.struct(*RECORD_COLUMNS)).alias("records")).select("records"))
 
 
-def _all_before(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
-    df = batches.read_committed(spark, root, before=batch_id)
-    return like.limit(0) if df is None else df.drop("batch_id")
+def _day(ms: int) -> str:
+    return _dt.datetime.fromtimestamp(ms / 1000, _dt.timezone.utc).date().isoformat()
 
 
-def _this_batch(spark: SparkSession, root: str, batch_id: int, like: DataFrame) -> DataFrame:
-    df = batches.read_committed(spark, root, only=batch_id)
-    return like.limit(0) if df is None else df.drop("batch_id")
+def _history(spark: SparkSession, out: Outputs, batch_id: int, since_ms: int) -> DataFrame | None:
+    # Transactions released before this batch, from the day of ``since_ms`` on. Batches are tagged with their newest day.
+    paths = [c.path for b, c in batches.commits(spark, out.history).items()
+             if b < batch_id and c.path and c.tag >= _day(since_ms)]
+    if not paths:
+        return None
+    return batches.read_paths(spark, out.history, paths).where(F.col("day") >= F.lit(_day(since_ms)).cast("date"))
 
 
-def update_anchors(anchors: DataFrame, released: DataFrame) -> DataFrame:
+def anchor_rows(rows: DataFrame) -> DataFrame:
     """Per user its first and last row, and per (user, device) the first row:
-    the only rows older than the longest window that features still need
-    (time since the previous transaction, device age, home country)."""
-    rows = anchors.select(*ROW_COLUMNS).unionByName(released.select(*ROW_COLUMNS))
+    all that features still need of rows older than the longest window."""
     key = F.struct("event_time", "transaction_id")
     packed = F.struct(*ROW_COLUMNS)
     per_user = rows.groupBy("user_id").agg(F.min_by(packed, key).alias("_a"), F.max_by(packed, key).alias("_b"))
@@ -85,60 +89,62 @@ def update_anchors(anchors: DataFrame, released: DataFrame) -> DataFrame:
     return firsts.dropDuplicates(["transaction_id"])
 
 
-def enrich_released(history: DataFrame, released: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
-    """Features and extended scores of ``released`` rows.
+def _anchor_parts(spark: SparkSession, out: Outputs, batch_id: int) -> list[str]:
+    # The newest folded anchor table and all parts written since.
+    parts: list[str] = []
+    for b, commit in sorted(batches.commits(spark, out.anchors).items()):
+        if b < batch_id:
+            parts = [commit.path] if commit.tag == "all" else [*parts, commit.path]
+    return parts
 
-    The context is the released rows plus, for the same users, history rows
-    within the longest window (30 days) before the earliest released row and
-    the anchor rows older than that. Trailing windows never reach further
-    back, so the result equals enriching the users' whole history.
-    """
-    users = released.select("user_id").distinct()
-    earliest = released.agg(F.min("event_time")).collect()[0][0]
-    cutoff = earliest - C.WINDOW_30D_MS
-    recent = history.where(F.col("day") >= F.lit(_day(cutoff))).where(F.col("event_time") > F.lit(cutoff)) \
-        if "day" in history.columns else history.where(F.col("event_time") > F.lit(cutoff))
-    parts = [recent.join(users, "user_id", "left_semi").select(*ROW_COLUMNS)]
-    if anchors is not None:
-        parts.append(anchors.where(F.col("event_time") <= F.lit(cutoff)).join(users, "user_id", "left_semi")
-                     .select(*ROW_COLUMNS))
-    context = parts[0]
-    for extra in parts[1:]:
-        context = context.unionByName(extra)
-    context = context.unionByName(released.select(*ROW_COLUMNS))
-    flags = feat.enrich(context, need=set(feat.SIX_FEATURES) | set(feat.HISTORY_FLAGS),
-                        keep=RULE_INPUTS + ["payment_rail"])
-    return score_extended(flags).join(released.select("transaction_id"), "transaction_id", "left_semi")
 
+def start_from_archive(archive: DataFrame, out: Outputs) -> None:
+    """Begin the job's history with archived transactions (``ROW_COLUMNS``), once."""
+    newest = archive.agg(F.max("event_time")).first()[0]
+    if newest is not None:
+        batches.write_batch(archive.withColumn("day", utc_day(F.col("event_time"))), out.history, ARCHIVE_BATCH, ["day"],
+                            tag=_day(newest))
+        batches.write_batch(anchor_rows(archive), out.anchors, ARCHIVE_BATCH, tag="all")
 
-def _day(ms: int) -> str:
-    import datetime as _dt
-    return _dt.datetime.fromtimestamp(ms / 1000, _dt.timezone.utc).date().isoformat()
+
+def enrich_released(released: DataFrame, history: DataFrame | None, anchors: DataFrame | None, cutoff: int,
+                    rules: Sequence[Rule]) -> DataFrame:
+    """Features and scores of ``released`` rows over the same users' ``history``
+    after ``cutoff`` and their older ``anchors``. A transaction found more than
+    once counts with its newest values."""
+    users = released.select("user_id").distinct()
+    rows = released.select(*ROW_COLUMNS, F.lit(0).alias("_age"))
+    if history is not None:
+        # A topic record stands for its archived copy.
+        rows = rows.unionByName(history.where(F.col("event_time") > F.lit(cutoff)).join(users, "user_id", "left_semi")
+                                .select(*ROW_COLUMNS, F.when(F.col("batch_id") == ARCHIVE_BATCH, 2).otherwise(1).alias("_age")))
+    if anchors is not None:
+        rows = rows.unionByName(anchors.where(F.col("event_time") <= F.lit(cutoff)).join(users, "user_id", "left_semi")
+                                .select(*ROW_COLUMNS, F.lit(3).alias("_age")))
+    context = rows.groupBy("transaction_id").agg(F.min_by(F.struct(*ROW_COLUMNS[1:]), "_age").alias("_r")) \
+        .select("transaction_id", "_r.*")
+    flags = feat.enrich(context, need=set(feat.SIX_FEATURES) | set(feat.HISTORY_FLAGS), keep=RULE_INPUTS + ["payment_rail"],
+                        limits=rule_limits(rules))
+    return with_scores(flags, rules).join(released.select("transaction_id"), "transaction_id", "left_semi")
 
 
-def _outputs(spark: SparkSession, scored: DataFrame, out: Outputs, batch_id: int, audit_ids: DataFrame) -> None:
+def _write_scored(scored: DataFrame, out: Outputs, batch_id: int, audit_ids: DataFrame, rules: Sequence[Rule],
+                  model_version: str, score_topic: dict | None) -> None:
     scored = scored.persist()
     batches.write_batch(scored.select(*ENRICHED_COLUMNS), out.enriched, batch_id)
-    features = F.struct(*[(F.coalesce(F.col(c), F.lit(-1).cast("long")) if c == "time_since_last_txn_sec"
-                           else F.col(c)).alias(c) for c in feat.SIX_FEATURES])
-    now = F.unix_millis(F.current_timestamp())
-    rec = scored.select("transaction_id", "user_id", F.col("fraud_score").cast("double").alias("fraud_score"),
-                        "risk_level", "decision", "rules_triggered", features.alias("features"),
-                        (now - F.col("event_time")).alias("processing_latency_ms"),
-                        F.lit("rules-extended-v1").alias("model_version"), now.alias("scored_at"))
-    batches.write_batch(rec.select(F.lit(None).cast("string").alias("key"), score_json(rec.columns).alias("value")),
-                        out.score_topic, batch_id)
+    features = F.struct(*[(F.coalesce(F.col(c), F.lit(-1)) if c == "time_since_last_txn_sec" else F.col(c))
+                          .cast(FEATURES_STRUCT[c].dataType).alias(c) for c in feat.SIX_FEATURES])
+    emit_scores(scored.withColumn("features", features), out, batch_id, score_topic, model_version)
     fresh = scored.join(audit_ids, "transaction_id", "left_anti")
-    seen = batches.other_batches(spark, out.audit, batch_id, ["transaction_id"])
-    if seen is not None:
-        fresh = fresh.join(seen, "transaction_id", "left_anti")
+    versions = F.create_map(*[F.lit(v) for r in rules for v in (r.name, r.version)])
+    # Triggers before audit rows: an audit row says that its triggers are complete.
+    batches.write_batch(fresh.select("transaction_id", "amount_usd", F.explode("rules_triggered").alias("rule_name"))
+                        .select("transaction_id", "rule_name", versions[F.col("rule_name")].alias("rule_version"),
+                                F.to_json(F.struct(F.col("amount_usd").cast("string").alias("amount_usd")))
+                                .alias("trigger_details"), F.current_timestamp().alias("triggered_at")),
+                        out.rule_triggers, batch_id)
     batches.write_batch(fresh.select(*ENRICHED_COLUMNS, F.timestamp_millis("event_time").alias("transaction_time")),
                         out.audit, batch_id)
-    batches.write_batch(fresh.select("transaction_id", F.explode("rules_triggered").alias("rule_name"),
-                                     F.lit("extended-v1").alias("rule_version"),
-                                     F.to_json(F.struct(F.col("amount_usd").cast("string").alias("amount_usd")))
-                                     .alias("trigger_details"), F.current_timestamp().alias("triggered_at")),
-                        out.rule_triggers, batch_id)
     latest = (scored.groupBy("user_id")
               .agg(F.max_by(F.struct("transaction_id", "event_time", *feat.SIX_FEATURES),
                             F.struct("event_time", "transaction_id")).alias("_l"))
@@ -147,92 +153,63 @@ def _outputs(spark: SparkSession, scored: DataFrame, out: Outputs, batch_id: int
     scored.unpersist()
 
 
-def make_processor(spark: SparkSession, rates: DataFrame, audit_ids: DataFrame, out: Outputs,
-                   delay_ms: int = C.WATERMARK_DELAY_MS):
+def start_enriched_scoring(spark: SparkSession, source: MessageSource, rates: DataFrame, audit: DataFrame,
+                           out: Outputs, trigger: dict = LIVE_TRIGGER, score_topic: dict | None = None,
+                           rules: Sequence[Rule] | None = None, model_version: str = "rules-extended-v1",
+                           output_mode: str = "append") -> StreamingQuery:
+    """Start the enriched live job (see the module docstring).
+
+    Live, a slice is scored once, after it closes. ``output_mode="update"``
+    scores slices as their records come, which suits a topic read in one trigger.
+    """
     rates = broadcast_if_small(rates)
+    rules = list(rules or core_rules() + history_rules())
+    audit_ids = audit.select("transaction_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in batches.committed_paths(spark, out.anchors):
+        if batch_id in batches.commits(spark, out.anchors):
             return  # a replay of a batch whose outputs are all committed
-        valid = ingest.first_record_per_transaction(ingest.valid_transactions(ingest.parse_records(batch)))
-        rows = with_usd(valid, rates).select(*ROW_COLUMNS).persist()
-        pending = _state(spark, out.pending, batch_id, rows)
-        history = _all_before(spark, out.history, batch_id, rows.withColumn("day", F.lit(None).cast("date")))
-        late_seen = _all_before(spark, out.late, batch_id, rows.withColumn("watermark_ms", F.lit(0).cast("long")))
-        known = history.select("transaction_id").unionByName(pending.select("transaction_id")) \
-            .unionByName(late_seen.select("transaction_id"))
-        new = rows.join(known, "transaction_id", "left_anti")
-        prev = _state(spark, out.watermark, batch_id,
-                      spark.range(1).select(F.lit(None).cast("long").alias("watermark_ms")))
-        prev_wm = prev.agg(F.max("watermark_ms")).collect()[0][0]
-        if prev_wm is None:
-            late = new.limit(0)
-            on_time = new
-        else:
-            late = new.where(F.col("event_time") <= F.lit(prev_wm))
-            on_time = new.where(F.col("event_time") > F.lit(prev_wm))
-        batches.write_batch(late.withColumn("watermark_ms", F.lit(prev_wm).cast("long")), out.late, batch_id)
-        newest = new.agg(F.max("event_time")).collect()[0][0]
-        candidates = [v for v in (prev_wm, None if newest is None else newest - delay_ms) if v is not None]
-        wm = max(candidates) if candidates else None
-        batches.write_batch(spark.range(1).select(F.lit(wm).cast("long").alias("watermark_ms")), out.watermark,
-                            batch_id)
-        pool = pending.unionByName(on_time)
-        if wm is None:
-            release, keep = pool.limit(0), pool
-        else:
-            release = pool.where(F.col("event_time") <= F.lit(wm))
-            keep = pool.where(F.col("event_time") > F.lit(wm))
-        batches.write_batch(keep, out.pending, batch_id)
-        batches.write_batch(release.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
-        released = _this_batch(spark, out.history, batch_id, release).drop("day")
-        anchors = _state(spark, out.anchors, batch_id, rows)
-        if released.limit(1).count() > 0:
-            _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit_ids)
-        batches.write_batch(update_anchors(anchors, released), out.anchors, batch_id)
+        records = ingest.first_record_per_transaction(batch.select(F.explode("records").alias("r")).select("r.*"))
+        rows = with_usd(records, rates).select(*ROW_COLUMNS, utc_day(F.col("event_time")).alias("day")).persist()
+        oldest, newest = rows.agg(F.min("event_time"), F.max("event_time")).first()
+        if oldest is None:
+            return
+        cutoff = oldest - C.WINDOW_30D_MS
+        history = _history(spark, out, batch_id, cutoff)
+        new = rows
+        if history is not None:
+            # A redelivery keeps its event time, so its first delivery lies in the same days.
+            seen = history.where(F.col("day").between(F.lit(_day(oldest)).cast("date"), F.lit(_day(newest)).cast("date"))
+                                 & (F.col("batch_id") != ARCHIVE_BATCH))
+            new = rows.join(seen, "transaction_id", "left_anti")
+        batches.write_batch(new, out.history, batch_id, ["day"], tag=_day(newest))
+        released = batches.read_committed(spark, out.history, only=batch_id)
         rows.unpersist()
+        if released is None:
+            return
+        parts = _anchor_parts(spark, out, batch_id)
+        anchors = batches.read_paths(spark, out.anchors, parts) if parts else None
+        _write_scored(enrich_released(released, history, anchors, cutoff, rules), out, batch_id, audit_ids, rules,
+                      model_version, score_topic)
+        fold = anchors is not None and len(parts) >= ANCHOR_PARTS
+        changed = released.select(*ROW_COLUMNS)
+        batches.write_batch(anchor_rows(changed.unionByName(anchors.select(*ROW_COLUMNS)) if fold else changed),
+                            out.anchors, batch_id, tag="all" if fold else "part")
 
-    return process
-
-
-def start_enriched_scoring(spark: SparkSession, source: MessageSource, rates: DataFrame, audit: DataFrame,
-                           out: Outputs, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Start the enriched live job (see the module docstring)."""
-    process = make_processor(spark, rates, audit.select("transaction_id"), out)
-    return _start(read_stream(spark, source), process, out.checkpoint, trigger, "enriched_scoring")
-
-
-def flush(spark: SparkSession, rates: DataFrame, audit: DataFrame, out: Outputs) -> None:
-    """Release everything still pending (end of input): one more batch with no
-    new records and the watermark moved past the newest pending row."""
-    ids = list(batches.committed_paths(spark, out.watermark))
-    batch_id = (max(ids) if ids else 0) + 1
-    pending = _state(spark, out.pending, batch_id, None)
-    newest = pending.agg(F.max("event_time")).collect()[0][0]
-    if newest is None:
-        return
-    batches.write_batch(spark.range(1).select(F.lit(newest).cast("long").alias("watermark_ms")), out.watermark,
-                        batch_id)
-    batches.write_batch(pending.limit(0), out.pending, batch_id)
-    batches.write_batch(pending.withColumn("day", utc_day(F.col("event_time"))), out.history, batch_id, ["day"])
-    history = _all_before(spark, out.history, batch_id, pending.withColumn("day", F.lit(None).cast("date")))
-    released = _this_batch(spark, out.history, batch_id, pending).drop("day")
-    anchors = _state(spark, out.anchors, batch_id, pending)
-    _outputs(spark, enrich_released(history, released, anchors), out, batch_id, audit.select("transaction_id"))
-    batches.write_batch(update_anchors(anchors, released), out.anchors, batch_id)
+    return _start(release_stream(read_stream(spark, source)), process, out.checkpoint, trigger, "enriched_scoring",
+                  output_mode)
 
 
 def _replay_enriched(spark: SparkSession, tables_dir: str) -> Outputs:
     out, source = _replay(spark, tables_dir, "enriched")
-    rates, audit = tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir)
-    start_enriched_scoring(spark, source, rates, audit, out, REPLAY_TRIGGER).awaitTermination()
-    flush(spark, rates, audit, out)
+    start_enriched_scoring(spark, source, tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir),
+                           out, REPLAY_TRIGGER, output_mode="update").awaitTermination()
     return out
 
 
 def stream_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay: every valid topic transaction with its six features and history-rule
-    flags, computed on the stream in event-time order."""
+    flags, computed on the stream."""
     out = _replay_enriched(spark, tables_dir)
     return batches.read_batches(spark, out.enriched).select(
         "transaction_id", "user_id", "event_time", "amount_usd", *feat.SIX_FEATURES, *feat.HISTORY_FLAGS)
@@ -257,6 +234,22 @@ def stream_online_features(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("user_id", "_l.*"))
 
 
+def stream_outbound_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay: everything the live jobs send to the outbound topic. Each topic
+    transaction has its core score and its features over the archive and the
+    topic together; velocity alerts have null features."""
+    out, source = _replay(spark, tables_dir, "outbound")
+    velocity = Outputs(f"{out.root}/velocity")
+    start_from_archive(stage_table(load_usd(spark, tables_dir, [*ENRICH_INPUTS, "payment_rail"]).select(*ROW_COLUMNS),
+                                   "archive-history"), out)
+    start_enriched_scoring(spark, source, tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir),
+                           out, REPLAY_TRIGGER, rules=core_rules(), model_version=C.DEFAULT_MODEL_VERSION,
+                           output_mode="update").awaitTermination()
+    start_velocity_alerts(spark, source, velocity, REPLAY_TRIGGER, output_mode="update", max_lead_ms=None).awaitTermination()
+    sent = batches.read_batches(spark, out.score_topic).unionByName(batches.read_batches(spark, velocity.score_topic))
+    return sent.select(F.from_json("value", SCORE_RECORD_SCHEMA).alias("r")).select("r.*")
+
+
 # --------------------------------------------------------------------------
 # Rows dropped by the watermark
 # --------------------------------------------------------------------------
@@ -273,36 +266,24 @@ def arrival_ordered_source(spark: SparkSession, tables_dir: str, folder: str, bu
     return MessageSource(format="parquet", path=f"{folder}/*", options={"maxFilesPerTrigger": "1"})
 
 
-def watermark_drops(query: StreamingQuery) -> list[tuple]:
-    """(query, batch, operator, rows dropped by the watermark) from a query's
-    retained progress reports."""
-    rows = []
-    for progress in query.recentProgress:
-        for op in progress.stateOperators or []:
-            rows.append((progress.name, int(progress.batchId), op.operatorName, int(op.numRowsDroppedByWatermark)))
-    return rows
-
-
-def late_row_counts(spark: SparkSession, out: Outputs, dropped) -> DataFrame:
-    """Per operator and batch, rows the watermark dropped: from the enriched
-    job's late table and from the windowed operators' progress metrics."""
-    late = batches.read_batches(spark, out.late).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_dropped")) \
-        .select(F.lit("enriched_scoring").alias("query"), F.col("batch_id").cast("long"),
-                F.lit("pending_buffer").alias("operator"), "rows_dropped")
-    prog = spark.createDataFrame(dropped or [], "query string, batch_id long, operator string, rows_dropped long")
-    return late.unionByName(prog)
-
-
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the topic in arrival order, several micro-batches, through the
-    enriched job and the velocity job, and report the rows each dropped as
-    late, per batch and operator."""
-    from fraudlens.streaming.jobs import start_velocity_alerts
-
+    """Replay the topic in arrival order, one day per trigger, through the live
+    jobs' stateful operators, and report the rows each dropped as late in every
+    trigger. The counts come from the trigger log that the live jobs keep too."""
     out, _ = _replay(spark, tables_dir, "late-rows")
-    source = arrival_ordered_source(spark, tables_dir, f"{out.root}/topic")
-    rates, audit = tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir)
-    start_enriched_scoring(spark, source, rates, audit, out, REPLAY_TRIGGER).awaitTermination()
-    velocity = start_velocity_alerts(spark, source, Outputs(f"{out.root}/velocity"), REPLAY_TRIGGER)
-    velocity.awaitTermination()
-    return late_row_counts(spark, out, watermark_drops(velocity))
+    raw = read_stream(spark, arrival_ordered_source(spark, tables_dir, f"{out.root}/topic"))
+    rates = broadcast_if_small(tables.fx_rates(spark, tables_dir))
+    log = TriggerLog(spark, out.metrics)
+    spark.streams.addListener(log)
+    try:
+        for name, stream in {"enriched_scoring": release_stream(raw),
+                             "velocity_alerts": velocity_stream(raw, max_lead_ms=C.WATERMARK_DELAY_MS),
+                             "hourly_summary": hourly_summary_stream(raw, rates, max_lead_ms=C.WATERMARK_DELAY_MS)}.items():
+            query = (stream.writeStream.queryName(name).format("noop").outputMode("append")
+                     .option("checkpointLocation", f"{out.checkpoint}/{name}").trigger(**REPLAY_TRIGGER).start())
+            query.awaitTermination()
+            log.wait_for(query)
+    finally:
+        spark.streams.removeListener(log)
+    return (read_triggers(spark, out.metrics).select("query", "batch_id", F.inline("late"))
+            .groupBy("query", "batch_id", "operator").agg(F.sum("rows_dropped").alias("rows_dropped")))

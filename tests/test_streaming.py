@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, survive restarts and
 replayed batches."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -9,17 +10,17 @@ from fraudlens.functions.money import with_usd
 from fraudlens.operators import features as feat
 from fraudlens.operators import ingest
 from fraudlens.operators.scoring import score_extended
-from fraudlens.plans.scoring import RULE_INPUTS
+from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
+from fraudlens.schemas import SCORE_RECORD_SCHEMA
 from fraudlens.sources import tables
 from fraudlens.sources.messages import MessageSource
 from fraudlens.streaming import batches, enrichment, jobs
+from fraudlens.streaming.metrics import read_triggers
 
 
-def _batch_enriched(spark, d, exclude=None):
+def _batch_enriched(spark, d):
     raw = tables.payment_messages(spark, d)
     valid = ingest.first_record_per_transaction(ingest.valid_transactions(ingest.parse_records(raw)))
-    if exclude is not None:
-        valid = valid.join(exclude, "transaction_id", "left_anti")
     rows = with_usd(valid, tables.fx_rates(spark, d)).select(*enrichment.ROW_COLUMNS)
     flags = feat.enrich(rows, need=set(feat.SIX_FEATURES) | set(feat.HISTORY_FLAGS), keep=RULE_INPUTS)
     return score_extended(flags)
@@ -73,8 +74,8 @@ def test_pipeline_starts_every_live_job(spark, small, tmp_path):
     for sub in ["score-feed/scores", "score-feed/high_risk", "hourly-summary/summary", "throughput/counters",
                 "enriched/history"]:
         assert os.path.isdir(tmp_path / "live" / sub), sub
-    progress = [p for p in qs[0].recentProgress if p.observedMetrics]
-    assert progress and progress[0].observedMetrics["throughput"]["records"] > 0
+    feed = read_triggers(spark, str(tmp_path / "live" / "metrics")).where("query = 'score_feed' AND records > 0").first()
+    assert feed["records"] == feed["valid"] + feed["invalid"] and feed["valid"] > 0
 
 
 def test_multi_batch_replay_with_old_history_equals_batch(spark, tmp_path):
@@ -82,29 +83,114 @@ def test_multi_batch_replay_with_old_history_equals_batch(spark, tmp_path):
 
     d = _write(tmp_path, 5, 600)
     ev = spark.read.parquet(f"{d}/payment_events.parquet")
-    # Topic records made up from the generated archive, arriving in received order.
+    # Topic records made up from the generated archive, arriving in event order.
     value = F.to_json(F.struct(*[c for c in ev.columns if c not in ("source_partition", "source_offset",
                                                                      "received_at")]),
                       {"ignoreNullFields": "false"})
     ev.select(F.col("source_partition").alias("src_partition"), F.col("source_offset").alias("src_offset"),
-              F.col("received_at").alias("broker_time"), F.col("user_id").alias("msg_key"),
+              F.timestamp_millis(F.col("event_time") + 1000).alias("broker_time"), F.col("user_id").alias("msg_key"),
               value.alias("msg_value")).write.parquet(f"{d}/payment_messages.parquet")
     out = jobs.Outputs(str(tmp_path / "enriched"))
-    source = enrichment.arrival_ordered_source(spark, d, str(tmp_path / "topic"), bucket_ms=7 * 86_400_000)
+    source = enrichment.arrival_ordered_source(spark, d, str(tmp_path / "topic"), bucket_ms=14 * 86_400_000)
     rates, audit = tables.fx_rates(spark, d), spark.createDataFrame([], "transaction_id string")
     enrichment.start_enriched_scoring(spark, source, rates, audit, out, jobs.REPLAY_TRIGGER).awaitTermination()
-    enrichment.flush(spark, rates, audit, out)
-    assert len(batches.committed_paths(spark, out.watermark)) >= 5
-    late = batches.read_batches(spark, out.late).select("transaction_id")
-    cols = ["transaction_id", *feat.SIX_FEATURES, *feat.HISTORY_FLAGS]
     stream = batches.read_batches(spark, out.enriched)
-    batch = _batch_enriched(spark, d, exclude=late)
-    assert _rows(stream, cols) == _rows(batch, cols)
-
-
-def test_late_rows_are_counted_per_operator(spark, small):
-    counts = enrichment.stream_late_rows(spark, small)
+    assert stream.select("batch_id").distinct().count() >= 3
+    batch = _batch_enriched(spark, d)
+    cols = ["transaction_id", *feat.SIX_FEATURES, *feat.HISTORY_FLAGS]
+    assert stream.count() >= batch.count() - 3  # the last slices stay open
+    assert _rows(stream, cols) == _rows(batch.join(stream.select("transaction_id"), "transaction_id", "left_semi"), cols)
+
+
+T0 = 1_780_000_200_000 // 3_600_000 * 3_600_000
+
+
+class Topic:
+    """Made-up payment records, written to a folder one delivery at a time."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.sent = spark, str(folder), 0
+        self.source = MessageSource(format="parquet", path=f"{folder}/*", options={"maxFilesPerTrigger": "1"})
+        self.rates = spark.createDataFrame([("USD", 1)], "currency string, units int").select(
+            "currency", F.col("units").cast("decimal(18,4)").alias("units_per_usd"))
+        self.audit = spark.createDataFrame([], "transaction_id string")
+
+    def send(self, *records):
+        """Each record is (transaction id, user, minute of its event[, minute of its arrival])."""
+        rows = []
+        for tx, user, minute, *arrival in records:
+            at = T0 + int((arrival or [minute])[0] * 60_000)
+            value = {"transaction_id": tx, "user_id": user, "amount": 5, "currency": "USD",
+                     "event_time": T0 + int(minute * 60_000)}
+            rows.append((0, self.sent, at, user, json.dumps(value)))
+            self.sent += 1
+        df = self.spark.createDataFrame(rows, "p int, o long, at long, k string, v string")
+        df.coalesce(1).select(F.col("p").alias("src_partition"), F.col("o").alias("src_offset"),
+                              F.timestamp_millis("at").alias("broker_time"), F.col("k").alias("msg_key"),
+                              F.col("v").alias("msg_value")).write.parquet(f"{self.folder}/{self.sent:06d}")
+
+
+def test_early_record_and_restart_lose_nothing(spark, tmp_path):
+    topic, out = Topic(spark, tmp_path / "topic"), jobs.Outputs(str(tmp_path / "out"))
+
+    def run():
+        enrichment.start_enriched_scoring(spark, topic.source, topic.rates, topic.audit, out,
+                                          jobs.REPLAY_TRIGGER).awaitTermination()
+        return {r["transaction_id"]: r["txn_count_1h"] for r in batches.read_batches(spark, out.enriched).collect()}
+
+    topic.send(("a", "u", 1), ("early", "u", 58, 1))
+    topic.send(("b", "u", 2), ("a", "u", 1, 2))  # "a" is delivered again
+    topic.send(("c", "u", 11))
+    assert run() == {"a": 1, "b": 2, "early": 3}
+    topic.send(("d", "u", 12))
+    topic.send(("e", "u", 30))
+    assert run() == {"a": 1, "b": 2, "early": 3, "c": 3, "d": 4}
+
+
+def test_velocity_alert_is_sent_once_after_its_hour(spark, tmp_path):
+    topic, out = Topic(spark, tmp_path / "topic"), jobs.Outputs(str(tmp_path / "out"))
+
+    def run():
+        jobs.start_velocity_alerts(spark, topic.source, out, jobs.REPLAY_TRIGGER).awaitTermination()
+        values = [json.loads(r["value"]) for r in batches.read_batches(spark, out.score_topic).collect()]
+        return values, batches.read_batches(spark, out.alerts).collect()
+
+    topic.send(*[(f"t{i}", "u", i) for i in range(10)])
+    topic.send(("t0", "u", 20), ("t10", "u", 40))  # "t0" again with another time, then the eleventh
+    assert run() == ([], [])
+    topic.send(("next", "u", 61))
+    topic.send(("after", "u", 62))
+    values, alerts = run()
+    assert [r["txn_count"] for r in alerts] == [11]
+    assert [set(v) for v in values] == [set(SCORE_RECORD_SCHEMA.fieldNames())]
+    assert values[0]["decision"] == "CHALLENGE" and values[0]["features"] is None and values[0]["scored_at"] > 0
+
+
+def test_outbound_feed_counts_archive_and_topic_together(spark, medium):
+    feed = enrichment.stream_outbound_feed(spark, medium)
+    got = feed.where("features IS NOT NULL").select("transaction_id", "features.*")
+    topic = with_usd(ingest.first_record_per_transaction(ingest.valid_transactions(ingest.parse_records(
+        tables.payment_messages(spark, medium)))), tables.fx_rates(spark, medium)).select(*enrichment.ROW_COLUMNS)
+    archive = load_usd(spark, medium, [*ENRICH_INPUTS, "payment_rail"]).select(*enrichment.ROW_COLUMNS)
+    everything = archive.join(topic, "transaction_id", "left_anti").unionByName(topic)
+    want = feat.enrich(everything, need=feat.SIX_FEATURES).join(topic, "transaction_id", "left_semi").withColumn(
+        "time_since_last_txn_sec", F.coalesce("time_since_last_txn_sec", F.lit(-1)))
+    cols = ["transaction_id", *feat.SIX_FEATURES]
+    assert _rows(got, cols) == _rows(want, cols)
+    assert feed.count() == feed.select("transaction_id").distinct().count()
+
+
+def test_late_rows_are_counted_per_operator(spark, tmp_path):
+    topic = Topic(spark, tmp_path / "topic")
+    day = 24 * 60
+    topic.send(("a", "u", 1), ("b", "u", day), ("c", "u", 2 * day), ("d", "u", 3 * day), ("late", "u", 2, 4 * day),
+               ("e", "u", 4 * day))
+    flat = str(tmp_path / "tables")
+    spark.read.parquet(f"{topic.folder}/*").write.parquet(f"{flat}/payment_messages.parquet")
+    topic.rates.write.parquet(f"{flat}/fx_rates.parquet")
+    counts = enrichment.stream_late_rows(spark, flat)
     assert counts.columns == ["query", "batch_id", "operator", "rows_dropped"]
-    ops = {(r["query"], r["operator"]) for r in counts.collect()}
-    assert ("velocity_alerts", "dedupe") in ops
-    assert counts.where(F.col("rows_dropped") < 0).count() == 0
+    total = {(r["query"], r["operator"]): r["n"] for r in counts.groupBy("query", "operator").agg(
+        F.sum("rows_dropped").alias("n")).collect()}
+    assert total[("velocity_alerts", "dedupe")] == 1
+    assert total[("enriched_scoring", "stateStoreSave")] == 1
