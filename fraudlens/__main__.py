@@ -12,10 +12,12 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.plans import audit, features, ingest, maintenance, reports, scoring, training
+from fraudlens.plans import (audit, backtest, features, ingest, investigation, maintenance, reconciliation, reports,
+                             scoring, training)
 from fraudlens.streaming import enrichment, jobs
 
-MODULES = (scoring, features, audit, ingest, reports, maintenance, training, jobs, enrichment)
+MODULES = (scoring, features, audit, ingest, reports, maintenance, training, backtest, investigation, reconciliation,
+           jobs, enrichment)
 
 
 def available_jobs() -> dict:

@@ -32,6 +32,15 @@ class MessageSource:
     max_records_per_trigger: int | None = None
 
 
+def configured_topics(spark: SparkSession) -> tuple[MessageSource, dict]:
+    """The transaction topic to read and the score topic to write, from the
+    session settings ``spark.fraudlens.brokers``, ``spark.fraudlens.transactions.topic``
+    and ``spark.fraudlens.scores.topic``."""
+    brokers = {"kafka.bootstrap.servers": spark.conf.get("spark.fraudlens.brokers")}
+    source = MessageSource("kafka", options={**brokers, "subscribe": spark.conf.get("spark.fraudlens.transactions.topic")})
+    return source, {**brokers, "topic": spark.conf.get("spark.fraudlens.scores.topic")}
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("partition").cast("int").alias("src_partition"),

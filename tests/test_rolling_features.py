@@ -13,7 +13,7 @@ import pytest
 from fraudlens.operators import features as feat
 from fraudlens.plans import features as fplans
 from fraudlens.plans import scoring
-from fraudlens.testing import compare
+from tests.compare import compare
 
 BASE = 1_779_000_000_000
 HOUR = 3_600_000

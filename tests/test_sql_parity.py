@@ -5,12 +5,13 @@ import importlib
 
 import pytest
 
-from fraudlens.testing import compare
+from tests.compare import compare
 
 MODULES = ["fraudlens.plans.scoring", "fraudlens.plans.features", "fraudlens.plans.audit",
            "fraudlens.plans.ingest", "fraudlens.plans.reports", "fraudlens.plans.maintenance",
            "fraudlens.plans.training", "fraudlens.plans.backtest",
-           "fraudlens.plans.investigation", "fraudlens.streaming.jobs"]
+           "fraudlens.plans.investigation", "fraudlens.plans.reconciliation",
+           "fraudlens.streaming.jobs"]
 
 
 def _pairs():
