@@ -13,7 +13,7 @@ from fraudlens.operators import features as feat
 from fraudlens.operators.labels import latest_labels
 from fraudlens.operators.scoring import rule_limits
 from fraudlens.plans.reports import LABELS_CTE
-from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
+from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, labelled_users, load_usd
 from fraudlens.plans.sql_statements import FEATURES_CTE, with_ctes
 from fraudlens.session import stage_table
 from fraudlens.sources import tables
@@ -43,9 +43,7 @@ def rule_backtest(spark: SparkSession, tables_dir: str, candidate: Sequence[Rule
     Rules look at one user's history only, so users without a label are left out.
     """
     labels = latest_labels(tables.fraud_labels(spark, tables_dir)).select("transaction_id", "is_fraud", "fraud_scenario")
-    tx = stage_table(load_usd(spark, tables_dir, ENRICH_INPUTS), "backtest-archive")
-    users = tx.join(labels, "transaction_id", "left_semi").select("user_id").distinct()
-    tx = stage_table(tx.join(users, "user_id", "left_semi"), "backtest-history")
+    tx = stage_table(labelled_users(spark, tables_dir, load_usd(spark, tables_dir, ENRICH_INPUTS)), "backtest-history")
     both = _flagged(tx, core_rules() + history_rules(), "_now").join(
         _flagged(tx, candidate or default_candidate(), "_new").drop("event_time"), "transaction_id")
     if from_ms is not None:

@@ -24,7 +24,7 @@ def latest_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _labelled_scores(spark, tables_dir, keep=()):
-    scores = extended_scored(spark, tables_dir, keep=keep)
+    scores = extended_scored(spark, tables_dir, keep=keep, labelled=True)
     labels = resolve_labels(tables.fraud_labels(spark, tables_dir)).select(
         "transaction_id", "is_fraud", "fraud_scenario")
     return scores.join(labels, "transaction_id")
@@ -309,7 +309,7 @@ def rule_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     transactions each rule set flags (decision not APPROVE), core rules
     against extended rules, to show what the history rules add."""
     from fraudlens.functions.scoring import core_rules, decision, score_columns
-    flags = extended_scored(spark, tables_dir).withColumn(
+    flags = extended_scored(spark, tables_dir, labelled=True).withColumn(
         "_core_decision", decision(score_columns(core_rules())["fraud_score"]))
     labels = resolve_labels(tables.fraud_labels(spark, tables_dir)).select(
         "transaction_id", "is_fraud", "fraud_scenario")

@@ -15,6 +15,7 @@ from fraudlens.operators import features as feat
 from fraudlens.operators.dedupe import transactions
 from fraudlens.operators.scoring import SCORE_COLUMNS, score_core, score_extended, usd_transactions
 from fraudlens.plans.sql_statements import CORE_CTE, FEATURES_CTE, TX_USD_CTE, with_ctes
+from fraudlens.session import stage_table
 from fraudlens.sources import tables
 
 RULE_INPUTS = ["is_first_device_txn", "account_age_days", "country_code", "recipient_country"]
@@ -48,14 +49,25 @@ def high_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("transaction_id", "fraud_score", "rules_triggered"))
 
 
-def extended_flags(spark: SparkSession, tables_dir: str, need=feat.HISTORY_FLAGS, keep=()) -> DataFrame:
+def labelled_users(spark: SparkSession, tables_dir: str, tx: DataFrame) -> DataFrame:
+    # The transactions of users with a labelled one: features and rules look at one user's history only, so jobs
+    # over labelled transactions need no others.
+    tx = stage_table(tx, "archive")
+    labelled = tx.join(tables.fraud_labels(spark, tables_dir), "transaction_id", "left_semi")
+    return tx.join(labelled.select("user_id").distinct(), "user_id", "left_semi")
+
+
+def extended_flags(spark: SparkSession, tables_dir: str, need=feat.HISTORY_FLAGS, keep=(), labelled=False) -> DataFrame:
     tx = load_usd(spark, tables_dir, ENRICH_INPUTS + list(keep))
+    if labelled:
+        tx = labelled_users(spark, tables_dir, tx)
     return feat.enrich(tx, need=need, keep=list(dict.fromkeys(RULE_INPUTS + list(keep))))
 
 
-def extended_scored(spark: SparkSession, tables_dir: str, keep=(), extra_need=()) -> DataFrame:
+def extended_scored(spark: SparkSession, tables_dir: str, keep=(), extra_need=(), labelled=False) -> DataFrame:
     # Extended scores with extra columns kept, for the reports built on them.
-    flags = extended_flags(spark, tables_dir, need=set(feat.HISTORY_FLAGS) | set(extra_need), keep=keep)
+    flags = extended_flags(spark, tables_dir, need=set(feat.HISTORY_FLAGS) | set(extra_need), keep=keep,
+                           labelled=labelled)
     return score_extended(flags)
 
 

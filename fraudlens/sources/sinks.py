@@ -55,19 +55,6 @@ def _list(spark: SparkSession, folder: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(".") and ".tmp-" not in n)
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file through the Hadoop file system (Spark's readers
-    skip names starting with an underscore)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(hpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: Sequence[str],
                partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the rows whose ``key`` is not yet in the Parquet table at ``path``.
