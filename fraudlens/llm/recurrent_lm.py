@@ -7,9 +7,10 @@ then the word among its class. Within the class of rare words, shares follow the
 counts, so every word, an unseen one included, has a probability, and these sum
 to one.
 
-The recurrent weights are fitted by truncated backpropagation on a bounded
-sample of the training texts; counts cover all of them. A text is scored in
-windows, and the state is carried from each to the next.
+The recurrent weights are fitted by truncated backpropagation on all training
+texts, in a few rounds. In each round every task goes on from the shared weights
+with texts of its own, and the mean of what the tasks learned is shared next. A
+text is scored in windows, and the state is carried from each to the next.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import heapq
 import io
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +39,10 @@ HEAD = CLASSES * CLASS_WORDS
 KNOWN_WORDS = 1 << 18
 UNITS = 32
 WINDOW = 16
+#: Rounds of fitting at most, and tokens that a task learns from in each.
+ROUNDS, TASK_TOKENS = 4, 2_000_000
+#: Parts of the weights that are averaged apart from each other.
+PARTS = 16
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -110,8 +116,13 @@ class RecurrentModel:
         self.weights[name][at] -= rate * slope / np.sqrt(squares[at])
 
     def fit(self, stream: np.ndarray, lanes: int = 128) -> None:
-        """Learn from texts joined into one sequence, each with its end: once through, window by window."""
+        """Learn from texts joined into one sequence, each with its end: once through, window by window.
+
+        The few tokens that are left when the sequence is dealt into lanes follow in one lane.
+        """
         length = len(stream) // lanes
+        if length * lanes < len(stream):
+            self.fit(stream[length * lanes:], lanes=1)
         if not length:
             return
         end = np.int64(stream[-1])
@@ -187,6 +198,18 @@ class RecurrentModel:
             total += np.bincount(owner[used], self.log_shares(states[inside.T], targets[used]), len(texts))
         return total
 
+    def values(self) -> np.ndarray:
+        """All that fitting changes, in one row of numbers."""
+        return np.concatenate([v.ravel() for held in (self.weights, self._squares) for v in held.values()])
+
+    def set_values(self, values: np.ndarray) -> None:
+        """Go on from what ``values`` gave."""
+        start = 0
+        for held in (self.weights, self._squares):
+            for old in held.values():
+                old[...] = values[start:start + old.size].reshape(old.shape)
+                start += old.size
+
     def dump(self) -> bytes:
         out = io.BytesIO()
         np.savez(out, **self.weights)
@@ -206,8 +229,56 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"word": np.append(words, END), "n": np.append(n, len(batch))})
 
 
+def fit_model(texts: DataFrame, shares: np.ndarray, tokens: int) -> RecurrentModel:
+    """Fit the recurrent weights on every text of ``texts`` (row, places), which have ``tokens`` places in all.
+
+    Each text is read in one of the rounds. The number of tasks grows with the
+    texts, so a task's work does not; means are weighted by the tokens read.
+    """
+    model = RecurrentModel(shares)
+    rounds = max(1, min(ROUNDS, math.ceil(tokens / TASK_TOKENS)))
+    for k in range(rounds):
+        shared = texts.sparkSession.sparkContext.broadcast(model.values())
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model, held, size, read = RecurrentModel(shares), [], 0, 0
+            model.set_values(shared.value)
+            for batch in batches:
+                for value in batch.column("places"):
+                    held.append(np.frombuffer(value.as_py(), np.uint16))
+                    size += len(held[-1])
+                    if size >= TASK_TOKENS:
+                        model.fit(np.concatenate(held))
+                        held, size, read = [], 0, read + size
+            if held:
+                model.fit(np.concatenate(held))
+            if read + size:
+                for part, values in enumerate(np.array_split(model.values(), PARTS)):
+                    yield pa.RecordBatch.from_pydict({"part": [part], "task": [TaskContext.get().partitionId()],
+                                                      "tokens": [read + size], "numbers": [values.tobytes()]})
+
+        def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            sizes: dict[int, int] = defaultdict(int)
+            for batch in batches:
+                for part, n, numbers in zip(*(batch.column(c) for c in ("part", "tokens", "numbers"))):
+                    part, n = part.as_py(), n.as_py()
+                    sums[part] = sums.get(part, 0) + n * np.frombuffer(numbers.as_py(), np.float32).astype(np.float64)
+                    sizes[part] += n
+            for part, total in sums.items():
+                yield pa.RecordBatch.from_pydict({"part": [part], "numbers": [(total / sizes[part]).astype(np.float32).tobytes()]})
+
+        dealt = texts.where(F.pmod(F.xxhash64("row"), F.lit(rounds)) == k).repartition(math.ceil(max(tokens, 1) / rounds / TASK_TOKENS))
+        learned = dealt.sortWithinPartitions("row").mapInArrow(fit, "part long, task long, tokens long, numbers binary")
+        # in order of tasks, so that equal inputs give equal sums
+        means = learned.repartition("part").sortWithinPartitions("part", "task").mapInArrow(mean, "part long, numbers binary").collect()
+        if means:
+            model.set_values(np.concatenate([np.frombuffer(m["numbers"], np.float32) for m in sorted(means, key=lambda m: m["part"])]))
+    return model
+
+
 def score_documents(docs: DataFrame, held_out: Column, *, id_col: str = "doc_id", text_col: str = "text",
-                    fit_tokens: int = 3_000_000, smoothing: float = 0.1) -> DataFrame:
+                    smoothing: float = 0.1) -> DataFrame:
     """Score every whole text by a model learned from those that ``held_out`` does not select.
 
     Tokens are the words of a text, with A-Z in lower case, and one end. Returns a
@@ -216,9 +287,6 @@ def score_documents(docs: DataFrame, held_out: Column, *, id_col: str = "doc_id"
     log10 probabilities: the first from smoothed counts alone, the second from the
     recurrent model. Null texts count as empty and consist of their end. A null
     ``held_out`` counts as false. Other columns are ignored.
-
-    ``fit_tokens`` bounds the sample on which the recurrent weights are fitted;
-    the counts are taken over all training texts, and all texts are scored.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).cast("string").alias("text"))
@@ -275,22 +343,8 @@ def score_documents(docs: DataFrame, held_out: Column, *, id_col: str = "doc_id"
     placed = stage_table(texts.mapInArrow(place, f"row long, doc_id {id_type}, held_out boolean, n_tokens long, known long, base double, "
                                                  "rare double, n_rare long, places binary, lost array<long>"), "placed-texts")
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
-        for batch in batches:
-            for value in batch.column(0):
-                if size < fit_tokens:
-                    parts.append(np.frombuffer(value.as_py(), np.uint16)[:fit_tokens - size])
-                    size += len(parts[-1])
-        model = RecurrentModel(shares)
-        if parts:
-            model.fit(np.append(np.concatenate(parts), np.uint16(end)))
-        yield pa.RecordBatch.from_pydict({"weights": [model.dump()]})
-
-    share = min(1.0, 1.2 * fit_tokens / max(all_tokens, 1))
-    sample = placed.where(~F.col("held_out") & (F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))).select("row", "places")
-    fitted = sample.repartition(1).sortWithinPartitions("row").select("places").mapInArrow(fit, "weights binary").first()
-    weights = context.broadcast(fitted["weights"] if fitted else RecurrentModel(shares).dump())
+    model = fit_model(placed.where(~F.col("held_out")).select("row", "places"), shares, all_tokens)
+    weights = context.broadcast(model.dump())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = RecurrentModel.load(weights.value)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fraudlens.llm import recurrent_lm
 from fraudlens.llm.language_id import fold
 from fraudlens.llm.recurrent_lm import HEAD, UNITS, RecurrentModel, score_documents
 from fraudlens.sources.tables import read_table
@@ -43,6 +44,32 @@ def test_fitting_learns_a_pattern():
     assert model.score([stream[:6]])[0] > before / 50
 
 
+def test_every_text_is_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "TASK_TOKENS", 1000)
+    seen = spark.sparkContext.accumulator(0)
+
+    class Counted(RecurrentModel):
+        def fit(self, stream, lanes=128):
+            if lanes > 1:
+                seen.add(len(stream))
+            super().fit(stream, lanes)
+
+    monkeypatch.setattr(recurrent_lm, "RecurrentModel", Counted)
+    texts = [np.tile(np.array([i % 5 + 1, 200, 0], np.uint16), 50 if i else 3000) for i in range(100)]
+    tokens, counts = sum(map(len, texts)), np.bincount(np.concatenate(texts), minlength=HEAD + 1) + 0.1
+    rows = spark.createDataFrame([(i, t.tobytes()) for i, t in enumerate(texts)], "row long, places binary")
+    model = recurrent_lm.fit_model(rows, counts, tokens)
+    assert seen.value == tokens
+    assert (model.score(texts[:5]) > RecurrentModel(counts).score(texts[:5])).all()
+
+
+def test_a_short_text_is_fitted_whole():
+    model = RecurrentModel(np.ones(HEAD + 1))
+    before = model.values()
+    model.fit(np.array([5, 6, 0], np.uint16))
+    assert (model.values() != before).any()
+
+
 def brute_base(rows, held_out):
     tokens = {i: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for i, t in rows}
     counts = Counter(w for i, t in tokens.items() if not held_out(i) for w in t)
