@@ -18,9 +18,7 @@ from fraudlens.sources.tables import read_table
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; null texts and those without a letter go."""
-    found = language_id.predict_languages(docs, language_id.learn_languages(docs))
-    told = found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(F.col("doc_id").alias("told_id"))
-    return docs.join(told, docs["doc_id"].eqNullSafe(told["told_id"]), "left_semi").where("text is not null")
+    return language_id.with_language(docs, language_id.learn_languages(docs))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,9 +40,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; those it passes over go."""
-    taken = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies")).where("taken_copies > 0")
-    return (docs.join(taken, docs["doc_id"].eqNullSafe(taken["taken_id"]))
-            .withColumn("taken_copies", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).select(docs.columns))
+    # ids can be missing or shared, so each row is mixed by a key of its own
+    keyed = stage_table(docs.withColumn("mix_row", F.monotonically_increasing_id()), "documents-to-mix")
+    taken = mixing.mix_sources(keyed, id_col="mix_row").where("copies > 0").select(F.col("doc_id").alias("mix_row"), "copies")
+    return (keyed.join(taken.withColumnRenamed("copies", "mix_copies"), "mix_row")
+            .withColumn("mix_copies", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

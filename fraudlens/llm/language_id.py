@@ -112,6 +112,23 @@ def predict_languages(docs: DataFrame, model: LanguageModel, *, id_col: str = "d
     return texts.mapInArrow(predict, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
 
 
+def with_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+    """The rows whose text has a language, with all their columns.
+
+    Null texts and those without a letter have none.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def told(text: str | None) -> bool:
+        return shared.value.predict(text)[0] != UNDETERMINED
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([told(t) for t in batch.column(text_col).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def fold(key: Column, folds: int) -> Column:
     """A row's fold by the CRC-32 of its key as text; null counts as empty."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds

@@ -30,6 +30,21 @@ def test_each_stage(spark, docs):
     assert ids(corpus_pipeline.STAGES[-1][1](spark, docs, "")) == kept[3]
 
 
+def test_rows_without_letters_go_whatever_their_id(spark):
+    rows = [(None, "a text with letters", "en"), (None, "12 34", "en"), (1, "another text", "en"), (1, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.text for r in corpus_pipeline.with_language(spark, docs, "").collect()) == ["a text with letters", "another text"]
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_sources_keep_their_targets_when_ids_are_missing_or_shared(spark, doc_id):
+    rows = [(doc_id, f"text {i} of ten words in all that differ somehow", s) for s in "abc" for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.source: r["count"] for r in corpus_pipeline.mixed_sources(spark, docs, "").groupBy("source").count().collect()}
+    # 1.5 times all words by weights 3, 1 and 2, and no source more than twice
+    assert got["a"] == 200 and abs(got["b"] - 250 / 3) < 1 and abs(got["c"] - 500 / 3) < 1
+
+
 def test_whole_run(spark, small):
     got = corpus_pipeline.run(spark, small)
     assert got.count() > 100 and got.where("size(ids) <> n_tokens").isEmpty()
