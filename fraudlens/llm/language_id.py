@@ -115,11 +115,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel, *, id_col: str = "d
 def with_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
     """The rows whose text has a language, with all their columns.
 
-    Null texts and those without a letter have none.
+    Null texts and those without a letter have none. A model that has learned no
+    language cannot tell them apart, so letters alone decide then.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def told(text: str | None) -> bool:
+        if not shared.value.languages:
+            return bool(text and _has_letter(text))
         return shared.value.predict(text)[0] != UNDETERMINED
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

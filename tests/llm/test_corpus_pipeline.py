@@ -36,6 +36,11 @@ def test_rows_without_letters_go_whatever_their_id(spark):
     assert sorted(r.text for r in corpus_pipeline.with_language(spark, docs, "").collect()) == ["a text with letters", "another text"]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, "ein Text", None), (3, "12", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.with_language(spark, docs, "").collect()) == [1, 2]
+
+
 @pytest.mark.parametrize("doc_id", [None, 7])
 def test_sources_keep_their_targets_when_ids_are_missing_or_shared(spark, doc_id):
     rows = [(doc_id, f"text {i} of ten words in all that differ somehow", s) for s in "abc" for i in range(100)]
