@@ -245,7 +245,7 @@ def stream_outbound_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_enriched_scoring(spark, source, tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir),
                            out, REPLAY_TRIGGER, rules=core_rules(), model_version=C.DEFAULT_MODEL_VERSION,
                            output_mode="update").awaitTermination()
-    start_velocity_alerts(spark, source, velocity, REPLAY_TRIGGER, output_mode="update", max_lead_ms=None).awaitTermination()
+    start_velocity_alerts(spark, source, velocity, REPLAY_TRIGGER, output_mode="update").awaitTermination()
     sent = batches.read_batches(spark, out.score_topic).unionByName(batches.read_batches(spark, velocity.score_topic))
     return sent.select(F.from_json("value", SCORE_RECORD_SCHEMA).alias("r")).select("r.*")
 
@@ -277,8 +277,8 @@ def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark.streams.addListener(log)
     try:
         for name, stream in {"enriched_scoring": release_stream(raw),
-                             "velocity_alerts": velocity_stream(raw, max_lead_ms=C.WATERMARK_DELAY_MS),
-                             "hourly_summary": hourly_summary_stream(raw, rates, max_lead_ms=C.WATERMARK_DELAY_MS)}.items():
+                             "velocity_alerts": velocity_stream(raw),
+                             "hourly_summary": hourly_summary_stream(raw, rates)}.items():
             query = (stream.writeStream.queryName(name).format("noop").outputMode("append")
                      .option("checkpointLocation", f"{out.checkpoint}/{name}").trigger(**REPLAY_TRIGGER).start())
             query.awaitTermination()

@@ -166,6 +166,23 @@ def test_velocity_alert_is_sent_once_after_its_hour(spark, tmp_path):
     assert values[0]["decision"] == "CHALLENGE" and values[0]["features"] is None and values[0]["scored_at"] > 0
 
 
+def test_records_stamped_early_count_in_their_hour(spark, tmp_path):
+    topic = Topic(spark, tmp_path / "topic")
+    alerts, hourly = jobs.Outputs(str(tmp_path / "alerts")), jobs.Outputs(str(tmp_path / "hourly"))
+    # one user's clock runs 70 minutes ahead; the others' hour must stay open meanwhile
+    topic.send(*[(f"e{i}", "ahead", 75 + i, 5 + i) for i in range(11)])
+    topic.send(*[(f"t{i}", "u", 20 + i) for i in range(6)])
+    topic.send(*[(f"t{i}", "u", 30 + i) for i in range(6, 11)])
+    topic.send(("next", "v", 121))
+    topic.send(("after", "v", 122))
+    jobs.start_velocity_alerts(spark, topic.source, alerts, jobs.REPLAY_TRIGGER).awaitTermination()
+    got = {(r["user_id"], r["txn_count"]) for r in batches.read_batches(spark, alerts.alerts).collect()}
+    assert got == {("ahead", 11), ("u", 11)}
+    jobs.start_hourly_summary(spark, topic.source, topic.rates, hourly, jobs.REPLAY_TRIGGER).awaitTermination()
+    newest = batches.latest_per_key(batches.read_batches(spark, hourly.summary), ["hour", "payment_rail", "country_code"])
+    assert sorted(r["transactions"] for r in newest.collect()) == [2, 11, 11]
+
+
 def test_outbound_feed_counts_archive_and_topic_together(spark, medium):
     feed = enrichment.stream_outbound_feed(spark, medium)
     got = feed.where("features IS NOT NULL").select("transaction_id", "features.*")
