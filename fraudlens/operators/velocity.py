@@ -1,6 +1,6 @@
 """Per-user counts in epoch-aligned clock hours (the batch velocity rule)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens import config as C
@@ -32,8 +32,8 @@ def velocity_alerts(tx: DataFrame, limit: int = C.VELOCITY_LIMIT) -> DataFrame:
                     "txn_count"))
 
 
-def alerts_as_scores(alerts: DataFrame) -> DataFrame:
-    """Velocity alerts in the shape of score rows (id ``velocity:<user>:<start ms>``)."""
+def alerts_as_scores(alerts: DataFrame, *more: Column) -> DataFrame:
+    """Velocity alerts in the shape of score rows (id ``velocity:<user>:<start ms>``), with ``more`` columns."""
     return alerts.select(
         F.concat(F.lit("velocity:"), F.col("user_id"), F.lit(":"),
                  F.unix_millis("window_start").cast("string")).alias("transaction_id"),
@@ -41,4 +41,4 @@ def alerts_as_scores(alerts: DataFrame) -> DataFrame:
         F.lit(C.HISTORY_RULE_WEIGHTS[C.RULE_VELOCITY]).cast("decimal(5,4)").alias("fraud_score"),
         F.lit("MEDIUM").alias("risk_level"),
         F.lit("CHALLENGE").alias("decision"),
-        F.array(F.lit(C.RULE_VELOCITY)).alias("rules_triggered"))
+        F.array(F.lit(C.RULE_VELOCITY)).alias("rules_triggered"), *more)

@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import ingest
-from fraudlens.plans import features, scoring
+from fraudlens import config as C
+from fraudlens.operators import ingest, velocity
+from fraudlens.plans import features, investigation, scoring
+from fraudlens.session import stage_table
 from fraudlens.sources import sinks, tables
+from fraudlens.streaming.jobs import score_record_values
 
 
 def run_encode_score_json(spark: SparkSession, tables_dir: str, topic: dict | None = None,
@@ -48,6 +51,28 @@ def run_message_ingest(spark: SparkSession, tables_dir: str, valid_path: str, qu
             "invalid_appended": bad.count()}
 
 
+def run_velocity_alert_corrections(spark: SparkSession, tables_dir: str, sent_path: str, topic: dict | None = None) -> int:
+    """Send the velocity alerts that the live job missed, as the score records it
+    would have sent, to a Kafka topic when given; returns their number.
+
+    The records are kept at ``sent_path``, and an alert found there is not sent
+    again. They are added last, so a run that fails in between sends them again
+    rather than losing them.
+    """
+    missed = investigation.velocity_alert_corrections(spark, tables_dir).where("kind = 'MISSED'")
+    hour_end = (F.unix_millis("window_start") + F.lit(C.HOUR_MS)).alias("event_time")
+    values = score_record_values(velocity.alerts_as_scores(missed, hour_end)).withColumn(
+        "transaction_id", F.get_json_object("value", "$.transaction_id"))
+    if sinks._exists(spark, sent_path):
+        values = values.join(spark.read.parquet(sent_path).select("transaction_id"), "transaction_id", "left_anti")
+    # written once, so that what is sent and what is kept are the same records
+    fresh = stage_table(values, "velocity-corrections")
+    if topic:
+        sinks.publish_values(fresh, topic)
+    sinks.publish_values(fresh, None, sent_path)
+    return fresh.count()
+
+
 def run_online_feature_publish(spark: SparkSession, tables_dir: str, store_root: str) -> str:
     """Replace each user's entry in the versioned online feature store."""
     return sinks.upsert_table(spark, features.online_feature_publish(spark, tables_dir), store_root, ["user_id"])
