@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.llm import bpe, exact_dedup, language_id, minhash, mixing, nearest, recurrent_lm, secret_scan, warc, wavelet
+from fraudlens.llm import (bpe, exact_dedup, hard_negatives, language_id, lexical_search, line_dedup, minhash, mixing, nearest, recurrent_lm,
+                           secret_scan, warc, wavelet)
 from fraudlens.session import work_dir
 from fraudlens.sources.tables import read_table
 
@@ -75,3 +76,21 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log-likelihood under a model learned from nine tenths of them."""
     docs = read_table(spark, tables_dir, "documents")
     return recurrent_lm.score_documents(docs, language_id.fold(F.col("doc_id"), 10) == 0)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding, after every seventh label was moved on by one."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document an earlier one has too, and a digest of what stays."""
+    return line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "most_documents")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

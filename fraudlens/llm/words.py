@@ -9,9 +9,11 @@ two places, so no Python object is made for a word.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed at once. Longer words get a digest instead.
 _SPAN = 1 << 17
@@ -40,10 +42,22 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def slices(batch: pa.RecordBatch, column: str, rows: int = 1000, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of at most ``rows`` rows and about ``size`` bytes of text; a longer text is alone."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
+    ends = np.cumsum(lengths, dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        before = ends[start] - lengths[start]
+        stop = min(start + rows, max(start + 1, int(np.searchsorted(ends, before + size, side="right"))))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def word_hashes(texts: pa.Array, gaps: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of each word, and for each text (and the end) its first word's place.
 
-    Null texts have no words.
+    Null texts have no words. ``gaps`` tells of each byte value whether it stands between words.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
@@ -51,7 +65,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds - bounds[0]
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
-    white = _WHITE[data]
+    white = gaps[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
