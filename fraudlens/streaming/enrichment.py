@@ -1,27 +1,20 @@
 """The enriched live job: rolling features and history rules on the stream.
 
-A trailing window is final once every earlier row has arrived, and Spark has no
-ordered windows on streams. So the stream itself only gathers each user's
-records into short time slices and lets Spark's watermark close them
-(``release_stream``); Spark keeps that state, restarts from it and counts the
-records that come too late. Each closed slice is then scored by the batch
-operator (``features.enrich``) over the user's last 30 days, so stream and
-batch give the same numbers.
-
-Two tables under the job's folder hold that history: ``history``, all released
-transactions by event day, and ``anchors``, per user the first and last row and
-per device the first one, which features need however old they are. A trigger
-reads the history of its own 30 days and the anchors, writes only what it adds,
-and commits every table by batch id (see ``batches``), so a replayed batch
-repeats nothing.
+Spark keeps each user's past as keyed state (see ``user_state``). A record waits
+there until the watermark closes its five-minute slice, gets its features and flags
+in event-time order, and is then scored. A trigger reads the state of the users in
+it, however much history the others have. Records that come later than that are
+scored on arrival, so none is lost.
 
 The slices follow the event time or, for records stamped after their arrival,
 the arrival time. A wrong clock can then not close the slices of other records.
+
+Each trigger's rows are written once, committed by batch id (see ``batches``), and
+all other outputs are made from what was written, so a replayed batch repeats nothing.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,102 +29,51 @@ from fraudlens.operators import ingest
 from fraudlens.operators.scoring import rule_limits, with_scores
 from fraudlens.plans.scoring import ENRICH_INPUTS, RULE_INPUTS, load_usd
 from fraudlens.schemas import FEATURES_STRUCT, SCORE_RECORD_SCHEMA
-from fraudlens.session import broadcast_if_small, stage_table, utc_day
+from fraudlens.session import broadcast_if_small, stage_table
 from fraudlens.sources import tables
 from fraudlens.sources.messages import MessageSource, read_stream
 from fraudlens.streaming import batches
 from fraudlens.streaming.jobs import (LIVE_TRIGGER, REPLAY_TRIGGER, Outputs, _replay, _start, emit_scores,
                                       hourly_summary_stream, start_velocity_alerts, velocity_stream)
 from fraudlens.streaming.metrics import TriggerLog, read_triggers
+from fraudlens.streaming.user_state import OUTPUT, UserFeatures, past_in_parts, past_columns
 
 ROW_COLUMNS = ["transaction_id", "user_id", "event_time", "amount_usd", "payment_rail",
                *[c for c in ENRICH_INPUTS if c not in ("amount", "currency")]]
-RECORD_COLUMNS = ["src_partition", "src_offset", "amount", "currency", *[c for c in ROW_COLUMNS if c != "amount_usd"]]
+# What a record carries through the state store; "amount_usd" goes as text, which keeps its type.
+RECORD_TYPE = ("transaction_id string, user_id string, event_time long, amount_usd string, payment_rail string, country_code string, "
+               "recipient_country string, is_first_device_txn boolean, account_age_days int")
 ENRICHED_COLUMNS = ["transaction_id", "user_id", "event_time", "amount_usd", *feat.SIX_FEATURES,
                     *feat.HISTORY_FLAGS, "fraud_score", "risk_level", "decision", "rules_triggered"]
-# State rows a busy user's slice is spread over.
-SLICE_SHARDS = 16
-# Anchor tables of this many triggers are folded into one.
-ANCHOR_PARTS = 50
-ARCHIVE_BATCH = -1
-
-
-def release_stream(raw: DataFrame, delay: str = C.WATERMARK_DELAY, slice_length: str = "5 minutes") -> DataFrame:
-    """Valid records gathered by user and time slice, released when it closes."""
-    clock = F.least(F.timestamp_millis("event_time"), F.col("broker_time"))
-    return (ingest.parse_records(raw).where("is_valid").withColumn("clock", clock).withWatermark("clock", delay)
-            .groupBy("user_id", F.window("clock", slice_length), F.pmod(F.hash("transaction_id"), F.lit(SLICE_SHARDS)))
-            .agg(F.collect_list(F.struct(*RECORD_COLUMNS)).alias("records")).select("records"))
-
-
-def _day(ms: int) -> str:
-    return _dt.datetime.fromtimestamp(ms / 1000, _dt.timezone.utc).date().isoformat()
-
-
-def _history(spark: SparkSession, out: Outputs, batch_id: int, since_ms: int) -> DataFrame | None:
-    # Transactions released before this batch, from the day of ``since_ms`` on. Batches are tagged with their newest day.
-    paths = [c.path for b, c in batches.commits(spark, out.history).items()
-             if b < batch_id and c.path and c.tag >= _day(since_ms)]
-    if not paths:
-        return None
-    return batches.read_paths(spark, out.history, paths).where(F.col("day") >= F.lit(_day(since_ms)).cast("date"))
-
-
-def anchor_rows(rows: DataFrame) -> DataFrame:
-    """Per user its first and last row, and per (user, device) the first row:
-    all that features still need of rows older than the longest window."""
-    key = F.struct("event_time", "transaction_id")
-    packed = F.struct(*ROW_COLUMNS)
-    per_user = rows.groupBy("user_id").agg(F.min_by(packed, key).alias("_a"), F.max_by(packed, key).alias("_b"))
-    per_device = rows.where(F.col("device_id").isNotNull()).groupBy("user_id", "device_id") \
-        .agg(F.min_by(packed, key).alias("_a"))
-    firsts = per_user.select("_a.*").unionByName(per_user.select("_b.*")).unionByName(per_device.select("_a.*"))
-    return firsts.dropDuplicates(["transaction_id"])
-
-
-def _anchor_parts(spark: SparkSession, out: Outputs, batch_id: int) -> list[str]:
-    # The newest folded anchor table and all parts written since.
-    parts: list[str] = []
-    for b, commit in sorted(batches.commits(spark, out.anchors).items()):
-        if b < batch_id:
-            parts = [commit.path] if commit.tag == "all" else [*parts, commit.path]
-    return parts
-
-
-def start_from_archive(archive: DataFrame, out: Outputs) -> None:
-    """Begin the job's history with archived transactions (``ROW_COLUMNS``), once."""
-    newest = archive.agg(F.max("event_time")).first()[0]
-    if newest is not None:
-        batches.write_batch(archive.withColumn("day", utc_day(F.col("event_time"))), out.history, ARCHIVE_BATCH, ["day"],
-                            tag=_day(newest))
-        batches.write_batch(anchor_rows(archive), out.anchors, ARCHIVE_BATCH, tag="all")
-
-
-def enrich_released(released: DataFrame, history: DataFrame | None, anchors: DataFrame | None, cutoff: int,
-                    rules: Sequence[Rule]) -> DataFrame:
-    """Features and scores of ``released`` rows over the same users' ``history``
-    after ``cutoff`` and their older ``anchors``. A transaction found more than
-    once counts with its newest values."""
-    users = released.select("user_id").distinct()
-    rows = released.select(*ROW_COLUMNS, F.lit(0).alias("_age"))
-    if history is not None:
-        # A topic record stands for its archived copy.
-        rows = rows.unionByName(history.where(F.col("event_time") > F.lit(cutoff)).join(users, "user_id", "left_semi")
-                                .select(*ROW_COLUMNS, F.when(F.col("batch_id") == ARCHIVE_BATCH, 2).otherwise(1).alias("_age")))
-    if anchors is not None:
-        rows = rows.unionByName(anchors.where(F.col("event_time") <= F.lit(cutoff)).join(users, "user_id", "left_semi")
-                                .select(*ROW_COLUMNS, F.lit(3).alias("_age")))
-    context = rows.groupBy("transaction_id").agg(F.min_by(F.struct(*ROW_COLUMNS[1:]), "_age").alias("_r")) \
-        .select("transaction_id", "_r.*")
-    flags = feat.enrich(context, need=set(feat.SIX_FEATURES) | set(feat.HISTORY_FLAGS), keep=RULE_INPUTS + ["payment_rail"],
-                        limits=rule_limits(rules))
-    return with_scores(flags, rules).join(released.select("transaction_id"), "transaction_id", "left_semi")
-
-
-def _write_scored(scored: DataFrame, out: Outputs, batch_id: int, audit_ids: DataFrame, rules: Sequence[Rule],
-                  model_version: str, score_topic: dict | None) -> None:
-    scored = scored.persist()
-    batches.write_batch(scored.select(*ENRICHED_COLUMNS), out.enriched, batch_id)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+KEYED_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def enriched_stream(raw: DataFrame, rates: DataFrame, rules: Sequence[Rule], archive: DataFrame | None = None,
+                    delay: str = C.WATERMARK_DELAY, at_once: bool = False) -> DataFrame:
+    """Valid topic records, each transaction once, with features and history flags.
+
+    ``archive`` holds earlier transactions (``ROW_COLUMNS``) from which the users'
+    state starts. With ``at_once``, records are released in the trigger that reads
+    them, in the order of their events.
+    """
+    due = F.col("event_time") if at_once else F.least(F.col("event_time"), F.unix_millis("broker_time"))
+    valid = with_usd(ingest.parse_records(raw).where("is_valid"), rates)
+    timed = valid.withColumn("due", due).withColumn("clock", F.timestamp_millis("due")).withWatermark("clock", delay)
+    carried = F.struct(*[F.col(c).cast("string").alias(c) if c == "amount_usd" else F.col(c)
+                         for c in (f.split()[0] for f in RECORD_TYPE.split(", "))])
+    records = past_columns(timed, archived=False, more=[
+        F.coalesce("is_first_device_txn", F.lit(False)).alias("first_device"), F.col("src_partition").cast("long").alias("src_partition"),
+        F.col("src_offset").cast("long").alias("src_offset"), "due", "clock", F.to_json(carried).alias("record")])
+    known = None if archive is None else past_in_parts(past_columns(archive, archived=True)).groupBy("user_id")
+    released = records.groupBy("user_id").transformWithState(
+        UserFeatures(rule_limits(rules), at_once), OUTPUT, "Append", "EventTime", known)
+    return (released.withColumn("record", F.from_json("record", RECORD_TYPE)).select("record.*", *feat.SIX_FEATURES, *feat.HISTORY_FLAGS)
+            .withColumn("amount_usd", F.col("amount_usd").cast("decimal(18,2)")))
+
+
+def _write_outputs(scored: DataFrame, out: Outputs, batch_id: int, audit_ids: DataFrame, rules: Sequence[Rule],
+                   model_version: str, score_topic: dict | None) -> None:
     features = F.struct(*[(F.coalesce(F.col(c), F.lit(-1)) if c == "time_since_last_txn_sec" else F.col(c))
                           .cast(FEATURES_STRUCT[c].dataType).alias(c) for c in feat.SIX_FEATURES])
     emit_scores(scored.withColumn("features", features), out, batch_id, score_topic, model_version)
@@ -150,60 +92,41 @@ def _write_scored(scored: DataFrame, out: Outputs, batch_id: int, audit_ids: Dat
                             F.struct("event_time", "transaction_id")).alias("_l"))
               .select("user_id", "_l.*"))
     batches.write_batch(latest, out.online_features, batch_id)
-    scored.unpersist()
 
 
 def start_enriched_scoring(spark: SparkSession, source: MessageSource, rates: DataFrame, audit: DataFrame,
                            out: Outputs, trigger: dict = LIVE_TRIGGER, score_topic: dict | None = None,
                            rules: Sequence[Rule] | None = None, model_version: str = "rules-extended-v1",
-                           output_mode: str = "append") -> StreamingQuery:
+                           archive: DataFrame | None = None, at_once: bool = False) -> StreamingQuery:
     """Start the enriched live job (see the module docstring).
 
-    Live, a slice is scored once, after it closes. ``output_mode="update"``
-    scores slices as their records come, which suits a topic read in one trigger.
+    ``archive`` (``ROW_COLUMNS``) gives users their history when the job starts for
+    the first time. ``at_once`` scores records in the trigger that reads them, which
+    suits a topic read in one trigger.
     """
-    rates = broadcast_if_small(rates)
     rules = list(rules or core_rules() + history_rules())
     audit_ids = audit.select("transaction_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in batches.commits(spark, out.anchors):
-            return  # a replay of a batch whose outputs are all committed
-        records = ingest.first_record_per_transaction(batch.select(F.explode("records").alias("r")).select("r.*"))
-        rows = with_usd(records, rates).select(*ROW_COLUMNS, utc_day(F.col("event_time")).alias("day")).persist()
-        oldest, newest = rows.agg(F.min("event_time"), F.max("event_time")).first()
-        if oldest is None:
-            return
-        cutoff = oldest - C.WINDOW_30D_MS
-        history = _history(spark, out, batch_id, cutoff)
-        new = rows
-        if history is not None:
-            # A redelivery keeps its event time, so its first delivery lies in the same days.
-            seen = history.where(F.col("day").between(F.lit(_day(oldest)).cast("date"), F.lit(_day(newest)).cast("date"))
-                                 & (F.col("batch_id") != ARCHIVE_BATCH))
-            new = rows.join(seen, "transaction_id", "left_anti")
-        batches.write_batch(new, out.history, batch_id, ["day"], tag=_day(newest))
-        released = batches.read_committed(spark, out.history, only=batch_id)
-        rows.unpersist()
-        if released is None:
-            return
-        parts = _anchor_parts(spark, out, batch_id)
-        anchors = batches.read_paths(spark, out.anchors, parts) if parts else None
-        _write_scored(enrich_released(released, history, anchors, cutoff, rules), out, batch_id, audit_ids, rules,
-                      model_version, score_topic)
-        fold = anchors is not None and len(parts) >= ANCHOR_PARTS
-        changed = released.select(*ROW_COLUMNS)
-        batches.write_batch(anchor_rows(changed.unionByName(anchors.select(*ROW_COLUMNS)) if fold else changed),
-                            out.anchors, batch_id, tag="all" if fold else "part")
-
-    return _start(release_stream(read_stream(spark, source)), process, out.checkpoint, trigger, "enriched_scoring",
-                  output_mode)
+        # the only reading of ``batch``: it runs the stateful operator
+        batches.write_batch(with_scores(batch, rules).select(*ENRICHED_COLUMNS), out.enriched, batch_id)
+        if batch_id not in batches.commits(spark, out.online_features):
+            _write_outputs(batches.read_committed(spark, out.enriched, only=batch_id), out, batch_id, audit_ids, rules,
+                           model_version, score_topic)
+
+    stream = enriched_stream(read_stream(spark, source), broadcast_if_small(rates), rules, archive, at_once=at_once)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, KEYED_STATE_STORE)  # a query keeps the settings that it starts with
+    try:
+        return _start(stream, process, out.checkpoint, trigger, "enriched_scoring")
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def _replay_enriched(spark: SparkSession, tables_dir: str) -> Outputs:
     out, source = _replay(spark, tables_dir, "enriched")
     start_enriched_scoring(spark, source, tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir),
-                           out, REPLAY_TRIGGER, output_mode="update").awaitTermination()
+                           out, REPLAY_TRIGGER, at_once=True).awaitTermination()
     return out
 
 
@@ -240,11 +163,10 @@ def stream_outbound_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic together; velocity alerts have null features."""
     out, source = _replay(spark, tables_dir, "outbound")
     velocity = Outputs(f"{out.root}/velocity")
-    start_from_archive(stage_table(load_usd(spark, tables_dir, [*ENRICH_INPUTS, "payment_rail"]).select(*ROW_COLUMNS),
-                                   "archive-history"), out)
+    archive = stage_table(load_usd(spark, tables_dir, [*ENRICH_INPUTS, "payment_rail"]).select(*ROW_COLUMNS), "archive-history")
     start_enriched_scoring(spark, source, tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir),
                            out, REPLAY_TRIGGER, rules=core_rules(), model_version=C.DEFAULT_MODEL_VERSION,
-                           output_mode="update").awaitTermination()
+                           archive=archive, at_once=True).awaitTermination()
     start_velocity_alerts(spark, source, velocity, REPLAY_TRIGGER, output_mode="update").awaitTermination()
     sent = batches.read_batches(spark, out.score_topic).unionByName(batches.read_batches(spark, velocity.score_topic))
     return sent.select(F.from_json("value", SCORE_RECORD_SCHEMA).alias("r")).select("r.*")
@@ -268,17 +190,15 @@ def arrival_ordered_source(spark: SparkSession, tables_dir: str, folder: str, bu
 
 def stream_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the topic in arrival order, one day per trigger, through the live
-    jobs' stateful operators, and report the rows each dropped as late in every
-    trigger. The counts come from the trigger log that the live jobs keep too."""
+    jobs that count by hour, and report the rows each operator dropped as late in
+    every trigger. The enriched job scores late records too. The counts come from the trigger log that the live jobs keep too."""
     out, _ = _replay(spark, tables_dir, "late-rows")
     raw = read_stream(spark, arrival_ordered_source(spark, tables_dir, f"{out.root}/topic"))
     rates = broadcast_if_small(tables.fx_rates(spark, tables_dir))
     log = TriggerLog(spark, out.metrics)
     spark.streams.addListener(log)
     try:
-        for name, stream in {"enriched_scoring": release_stream(raw),
-                             "velocity_alerts": velocity_stream(raw),
-                             "hourly_summary": hourly_summary_stream(raw, rates)}.items():
+        for name, stream in {"velocity_alerts": velocity_stream(raw), "hourly_summary": hourly_summary_stream(raw, rates)}.items():
             query = (stream.writeStream.queryName(name).format("noop").outputMode("append")
                      .option("checkpointLocation", f"{out.checkpoint}/{name}").trigger(**REPLAY_TRIGGER).start())
             query.awaitTermination()

@@ -72,7 +72,7 @@ def test_pipeline_starts_every_live_job(spark, small, tmp_path):
         q.awaitTermination()
     assert len(qs) == 5
     for sub in ["score-feed/scores", "score-feed/high_risk", "hourly-summary/summary", "throughput/counters",
-                "enriched/history"]:
+                "enriched/enriched"]:
         assert os.path.isdir(tmp_path / "live" / sub), sub
     feed = read_triggers(spark, str(tmp_path / "live" / "metrics")).where("query = 'score_feed' AND records > 0").first()
     assert feed["records"] == feed["valid"] + feed["invalid"] and feed["valid"] > 0
@@ -210,4 +210,14 @@ def test_late_rows_are_counted_per_operator(spark, tmp_path):
     total = {(r["query"], r["operator"]): r["n"] for r in counts.groupBy("query", "operator").agg(
         F.sum("rows_dropped").alias("n")).collect()}
     assert total[("velocity_alerts", "dedupe")] == 1
-    assert total[("enriched_scoring", "stateStoreSave")] == 1
+    assert total[("hourly_summary", "dedupe")] == 1
+
+
+def test_late_record_is_scored_on_arrival(spark, tmp_path):
+    topic, out = Topic(spark, tmp_path / "topic"), jobs.Outputs(str(tmp_path / "out"))
+    topic.send(("a", "u", 1), ("b", "u", 20))
+    topic.send(("c", "u", 90))
+    topic.send(("late", "u", 25, 95), ("d", "v", 96))
+    enrichment.start_enriched_scoring(spark, topic.source, topic.rates, topic.audit, out, jobs.REPLAY_TRIGGER).awaitTermination()
+    got = {r["transaction_id"]: (r["txn_count_1h"], r["time_since_last_txn_sec"]) for r in batches.read_batches(spark, out.enriched).collect()}
+    assert got == {"a": (1, None), "b": (2, 19 * 60), "late": (3, 5 * 60), "c": (1, 65 * 60)}
