@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from fraudlens import config as C
 from fraudlens.operators import velocity
 from fraudlens.operators.dedupe import transactions
+from fraudlens.operators.labels import latest_labels
+from fraudlens.operators.trail import funds_trail
 from fraudlens.plans.ingest import LATE_ROWS_SQL, late_rows
-from fraudlens.plans.scoring import extended_scored
-from fraudlens.plans.sql_statements import FEATURES_CTE, with_ctes
-from fraudlens.session import floor_ms
+from fraudlens.plans.reports import LABELS_CTE
+from fraudlens.plans.scoring import extended_scored, load_usd
+from fraudlens.plans.sql_statements import FEATURES_CTE, TX_USD_CTE, with_ctes
+from fraudlens.session import floor_ms, stage_table
 from fraudlens.sources import tables
 
 
@@ -40,6 +43,16 @@ def fraud_cases(spark: SparkSession, tables_dir: str, gap_ms: int = C.DAY_MS) ->
             .drop("_case"))
 
 
+def stolen_funds_trail(spark: SparkSession, tables_dir: str, window_ms: int = C.DAY_MS) -> DataFrame:
+    """Transfers that may carry the money of fraudulent ones, through any number of
+    accounts that each pass it on within ``window_ms``: mule accounts and funds to freeze."""
+    tx = load_usd(spark, tables_dir, ["recipient_id"]).where(F.col("recipient_id").isNotNull())
+    stolen = latest_labels(tables.fraud_labels(spark, tables_dir)).where("is_fraud").select("transaction_id", F.lit(True).alias("stolen"))
+    transfers = stage_table(tx.join(stolen, "transaction_id", "left"), "transfers-usd")
+    return funds_trail(transfers, window_ms).join(transfers.select("transaction_id", "amount_usd"), "transaction_id").select(
+        "transaction_id", "user_id", "recipient_id", "event_time", "amount_usd", "hops")
+
+
 def velocity_alert_corrections(spark: SparkSession, tables_dir: str, limit: int = C.VELOCITY_LIMIT) -> DataFrame:
     """Velocity alerts that the live job missed or undercounted, because every
     record of some transactions arrived after their hour had closed."""
@@ -86,3 +99,13 @@ hours AS (
 SELECT user_id, make_timestamp(h * 3600000 * 1000) AS window_start, txn_count, live_count,
        CASE WHEN live_count <= 10 THEN 'MISSED' ELSE 'UNDERCOUNTED' END AS kind
 FROM hours WHERE live_count < txn_count"""
+STOLEN_FUNDS_TRAIL_SQL = "WITH RECURSIVE " + TX_USD_CTE + "," + LABELS_CTE + """,
+moves AS (SELECT t.transaction_id, user_id, recipient_id, event_time, amount_usd, coalesce(l.is_fraud, false) AS stolen
+          FROM txu t LEFT JOIN lab l USING (transaction_id) WHERE recipient_id IS NOT NULL),
+trail AS (
+  SELECT transaction_id, recipient_id, event_time, 0 AS hops FROM moves WHERE stolen
+  UNION
+  SELECT m.transaction_id, m.recipient_id, m.event_time, t.hops + 1
+  FROM trail t JOIN moves m ON m.user_id = t.recipient_id AND m.event_time > t.event_time AND m.event_time <= t.event_time + 86400000)
+SELECT transaction_id, m.user_id, m.recipient_id, m.event_time, m.amount_usd, CAST(min(hops) AS INTEGER) AS hops
+FROM trail JOIN moves m USING (transaction_id) GROUP BY ALL"""

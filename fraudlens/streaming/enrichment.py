@@ -94,6 +94,17 @@ def _write_outputs(scored: DataFrame, out: Outputs, batch_id: int, audit_ids: Da
     batches.write_batch(latest, out.online_features, batch_id)
 
 
+def start_keyed(stream: DataFrame, process, checkpoint: str, trigger: dict, name: str) -> StreamingQuery:
+    """Start a query with keyed state, which needs a state store of its own kind."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, KEYED_STATE_STORE)  # a query keeps the settings that it starts with
+    try:
+        return _start(stream, process, checkpoint, trigger, name)
+    finally:
+        conf.set(STATE_STORE, before)
+
+
 def start_enriched_scoring(spark: SparkSession, source: MessageSource, rates: DataFrame, audit: DataFrame,
                            out: Outputs, trigger: dict = LIVE_TRIGGER, score_topic: dict | None = None,
                            rules: Sequence[Rule] | None = None, model_version: str = "rules-extended-v1",
@@ -115,12 +126,7 @@ def start_enriched_scoring(spark: SparkSession, source: MessageSource, rates: Da
                            model_version, score_topic)
 
     stream = enriched_stream(read_stream(spark, source), broadcast_if_small(rates), rules, archive, at_once=at_once)
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, KEYED_STATE_STORE)  # a query keeps the settings that it starts with
-    try:
-        return _start(stream, process, out.checkpoint, trigger, "enriched_scoring")
-    finally:
-        spark.conf.set(STATE_STORE, before)
+    return start_keyed(stream, process, out.checkpoint, trigger, "enriched_scoring")
 
 
 def _replay_enriched(spark: SparkSession, tables_dir: str) -> Outputs:
@@ -157,16 +163,20 @@ def stream_online_features(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("user_id", "_l.*"))
 
 
+def archived_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive as the users' history to start from."""
+    return stage_table(load_usd(spark, tables_dir, [*ENRICH_INPUTS, "payment_rail"]).select(*ROW_COLUMNS), "archive-history")
+
+
 def stream_outbound_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay: everything the live jobs send to the outbound topic. Each topic
     transaction has its core score and its features over the archive and the
     topic together; velocity alerts have null features."""
     out, source = _replay(spark, tables_dir, "outbound")
     velocity = Outputs(f"{out.root}/velocity")
-    archive = stage_table(load_usd(spark, tables_dir, [*ENRICH_INPUTS, "payment_rail"]).select(*ROW_COLUMNS), "archive-history")
     start_enriched_scoring(spark, source, tables.fx_rates(spark, tables_dir), tables.scored_transactions(spark, tables_dir),
                            out, REPLAY_TRIGGER, rules=core_rules(), model_version=C.DEFAULT_MODEL_VERSION,
-                           archive=archive, at_once=True).awaitTermination()
+                           archive=archived_rows(spark, tables_dir), at_once=True).awaitTermination()
     start_velocity_alerts(spark, source, velocity, REPLAY_TRIGGER, output_mode="update").awaitTermination()
     sent = batches.read_batches(spark, out.score_topic).unionByName(batches.read_batches(spark, velocity.score_topic))
     return sent.select(F.from_json("value", SCORE_RECORD_SCHEMA).alias("r")).select("r.*")

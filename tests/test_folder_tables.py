@@ -1,6 +1,7 @@
 """Streams read a table alike whether it is one file or a folder of part files."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,11 @@ from fraudlens.streaming import jobs
 
 @pytest.fixture
 def folder(spark, small, tmp_path):
-    shutil.copytree(small, tmp_path / "tables", ignore=shutil.ignore_patterns("payment_messages*"))
+    # copies of the files alone: the folder they come from can be read-only
+    (tmp_path / "tables").mkdir()
+    for table in Path(small).glob("*.parquet"):
+        if table.stem != "payment_messages":
+            shutil.copyfile(table, tmp_path / "tables" / table.name)
     spark.read.parquet(f"{small}/payment_messages.parquet").repartition(3).write.parquet(str(tmp_path / "tables/payment_messages.parquet"))
     return str(tmp_path / "tables")
 
