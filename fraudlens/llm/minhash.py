@@ -8,7 +8,9 @@ likely pairs are compared in full.
 
 Large groups of near copies are joined without looking at all their pairs. First
 every text is compared with its most similar group leaders. Whatever then still
-lies outside the main component of its band is compared with all others there.
+lies outside the main component of a band is compared in full with all texts of
+that component's bands, in blocks of bounded size. A block returns no pairs, but
+only the links that join components.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +35,13 @@ BANDS, BAND_ROWS = 40, 5
 MINIMA = BANDS * BAND_ROWS
 #: Estimates have a standard error of 0.04; likely pairs may lie five below the least similarity.
 ESTIMATE_SLACK = 0.2
-#: Minima in the fine signature, of one bit each, and five standard errors of its estimates.
-FINE_MINIMA, FINE_SLACK = 2048, 0.075
+#: Shingles on each side of a block.
+BLOCK_SHINGLES = 1 << 21
 
 _STEPS = np.array([0x9E37_79B9_7F4A_7C15, 0xC2B2_AE3D_27D4_EB4F, 0x1656_67B1_9E37_79F9, 0x27D4_EB2F_1656_67C5, 0x85EB_CA77_C2B2_AE63], np.uint64)
 _random = np.random.default_rng(75)
-_FLIPS = _random.integers(0, 1 << 32, (MINIMA + FINE_MINIMA, 1), np.uint32)
-_FACTORS = _random.integers(0, 1 << 31, (MINIMA + FINE_MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+_FLIPS = _random.integers(0, 1 << 32, (MINIMA, 1), np.uint32)
+_FACTORS = _random.integers(0, 1 << 31, (MINIMA, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_STEPS = _random.integers(0, 1 << 63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -64,10 +67,10 @@ def set_id(shingles: np.ndarray) -> bytes | None:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
 
 
-def minima(shingles: np.ndarray, functions: slice = slice(MINIMA)) -> np.ndarray:
+def minima(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each hash function over a set."""
-    short, flips, factors = (shingles >> np.uint64(32)).astype(np.uint32), _FLIPS[functions], _FACTORS[functions]
-    parts = [((short[i:i + 1024] ^ flips) * factors).min(axis=1) for i in range(0, len(short), 1024)]
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    parts = [((short[i:i + 1024] ^ _FLIPS) * _FACTORS).min(axis=1) for i in range(0, len(short), 1024)]
     return np.minimum.reduce(parts)
 
 
@@ -85,18 +88,6 @@ def signature(least: np.ndarray) -> np.ndarray:
     return np.packbits(planes, axis=1, bitorder="little").view(np.int64).ravel()
 
 
-def fine_signature(shingles: np.ndarray) -> np.ndarray:
-    """One bit of each of many more minima, packed in 32 numbers."""
-    least = minima(shingles, slice(MINIMA, None))
-    return np.packbits((least ^ least >> np.uint32(16)).astype(np.uint8) & 1, bitorder="little").view(np.int64)
-
-
-def finely_similar(a: Column, b: Column, least: float) -> Column:
-    """Whether fine signatures suggest a similarity; half of their bits agree by chance."""
-    differ = sum(F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(FINE_MINIMA // 64))
-    return differ <= F.lit(math.floor((1 - least) * FINE_MINIMA / 2))
-
-
 def differing(a: Column, b: Column) -> Column:
     """How many of the bit pairs of two signatures differ."""
     return sum(F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + 4].bitwiseXOR(b[i + 4]))) for i in range(4))
@@ -127,12 +118,44 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
 
-def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-            sets = [s for s in shingle_sets(part.column("text")) if len(s)]
-            yield pa.RecordBatch.from_pydict({"set_id": pa.array([*map(set_id, sets)], pa.binary()),
-                                              "fine": pa.array([*map(fine_signature, sets)], pa.list_(pa.int64()))})
+NO_LINKS = pa.table({"a": pa.array([], pa.binary()), "b": pa.array([], pa.binary())})
+
+
+def joining_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between components in a block, found on full sets; none between components that others join already.
+
+    The rows that ask are compared with all rows that do not. Numbering the shingles of
+    the latter lets one pass over them give a set's overlap with each.
+    """
+    asks = table["asks"].combine_chunks()
+    asked, others = table.filter(asks), table.filter(pc.invert(asks))
+    if not len(asked) or not len(others):
+        return NO_LINKS
+    sets = [np.frombuffer(v, np.uint64) for v in others["shingles"].to_pylist()]
+    sizes = np.array([*map(len, sets)])
+    known, number = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    roots, ids = others["root"].to_pylist(), others["set_id"].to_pylist()
+    above: dict[bytes, bytes] = {}
+
+    def top(root: bytes) -> bytes:
+        while root in above:
+            root = above[root]
+        return root
+
+    links = []
+    for set_id, root, shingles in zip(*(asked[c].to_pylist() for c in ("set_id", "root", "shingles"))):
+        own = np.frombuffer(shingles, np.uint64)
+        held = np.zeros(len(known) + 1, bool)
+        place = np.searchsorted(known, own)
+        held[place[known[np.minimum(place, len(known) - 1)] == own]] = True
+        joint = np.add.reduceat(held[number], starts, dtype=np.int64)
+        for i in np.flatnonzero(100 * joint >= percent * (len(own) + sizes - joint)).tolist():
+            a, b = top(root), top(roots[i])
+            if a != b:
+                above[a] = b
+                links.append((set_id, ids[i]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -167,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, *, id_col: str = "doc_id
         _describe, "doc_id long, n_shingles long, set_id binary, signature array<long>, bands array<long>"), "shingle-sets")
     # equal sets are one node of the graph, so thousands of copies take part once
     nodes = stage_table(described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "nodes")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"), F.first("bands").alias("bands")), "nodes")
     marks = nodes.select("set_id", "signature")
     placed = nodes.select("set_id", F.explode("bands").alias("band"))
     heads = placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "set_id").alias("order"), "set_id")).alias("head"), F.count("*").alias("n"))
@@ -186,33 +209,31 @@ def near_duplicates(docs: DataFrame, percent: int = 75, *, id_col: str = "doc_id
         wanted = sets.distinct().join(nodes.select("set_id", "doc_id"), "set_id").select("doc_id").distinct()
         return texts.join(wanted, "doc_id", "left_semi").select("text")
 
-    def full_sets(pairs: DataFrame) -> DataFrame:
-        """The shingles of every text in a pair, cut again from the documents."""
-        found = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
-        return stage_table(found.mapInArrow(_full_sets, "set_id binary, shingles binary").dropDuplicates(["set_id"]), "full-sets")
+    def full_sets(sets: DataFrame) -> DataFrame:
+        """The shingles of some sets, cut again from the documents."""
+        return stage_table(texts_of(sets).mapInArrow(_full_sets, "set_id binary, shingles binary").dropDuplicates(["set_id"]), "full-sets")
 
-    links = stage_table(confirmed(first, full_sets(first), percent), "links")
+    links = stage_table(confirmed(first, full_sets(first.select(F.explode(F.array("a", "b")).alias("set_id"))), percent), "links")
     roots = connected_components(links)
 
     rooted = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "band", "set_id", F.coalesce("root", "set_id").alias("root"))
     sizes = rooted.groupBy("band", "root").count()
     main = sizes.groupBy("band").agg(F.max(F.struct("count", "root")).getField("root").alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    split = stage_table(rooted.join(main.select("band", "main"), "band"), "split-bands")
-    fine = stage_table(texts_of(split.select("set_id")).mapInArrow(_fine_signatures, "set_id binary, fine array<long>").dropDuplicates(["set_id"]), "fine-signatures")
-    split = split.join(nodes.select("set_id", "signature", "bands"), "set_id").join(fine, "set_id")
-    outside, others = split.where("root <> main").alias("x"), split.alias("y")
-    # groups of half-similar texts pass the short signature far more often than the fine one;
-    # a pair comes from the first band that it shares
-    rest = outside.join(others, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
-                        & (differing(F.col("x.signature"), F.col("y.signature")) <= likely)
-                        & finely_similar(F.col("x.fine"), F.col("y.fine"), percent / 100 - FINE_SLACK)
-                        & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band"))).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    tested = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = stage_table(rest.join(tested, ["a", "b"], "left_anti"), "other-pairs")
-    if not rest.isEmpty():
-        links = stage_table(links.union(confirmed(rest, full_sets(rest), percent)), "links")
+    # every text of a band with several components, once for each main component of its bands
+    split = rooted.join(main.select("band", "main"), "band").groupBy("main", "set_id").agg(F.first("root").alias("root"))
+    split = stage_table(split.join(nodes.select("set_id", "n_shingles"), "set_id"), "split-bands")
+    if not split.isEmpty():
+        outside = F.col("root") != F.col("main")
+        blocks = lambda n: F.ceil(F.sum(n) / F.lit(BLOCK_SHINGLES)).cast("int")
+        grid = split.groupBy("main").agg(blocks(F.when(outside, F.col("n_shingles"))).alias("rows"), blocks(F.col("n_shingles")).alias("columns"))
+        dealt, every = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        cells = split.join(grid, "main")
+        asked = cells.where(outside).select("main", "set_id", "root", dealt("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("asks"))
+        others = cells.select("main", "set_id", "root", every("rows").alias("row"), dealt("columns").alias("column"), F.lit(False).alias("asks"))
+        tiles = asked.unionByName(others).join(full_sets(split.select("set_id")), "set_id")
+        joined = tiles.groupBy("main", "row", "column").applyInArrow(lambda table: joining_links(table, percent), "a binary, b binary")
+        links = stage_table(links.union(joined), "links")
         roots = connected_components(links)
 
     rooted = nodes.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
