@@ -122,7 +122,7 @@ NO_LINKS = pa.table({"a": pa.array([], pa.binary()), "b": pa.array([], pa.binary
 
 
 def joining_links(table: pa.Table, percent: int) -> pa.Table:
-    """Links between components in a block, found on full sets; none between components that others join already.
+    """Pairs of components that a block's full sets link; none between components that others join already.
 
     The rows that ask are compared with all rows that do not. Numbering the shingles of
     the latter lets one pass over them give a set's overlap with each.
@@ -135,7 +135,7 @@ def joining_links(table: pa.Table, percent: int) -> pa.Table:
     sizes = np.array([*map(len, sets)])
     known, number = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    roots, ids = others["root"].to_pylist(), others["set_id"].to_pylist()
+    roots = others["root"].to_pylist()
     above: dict[bytes, bytes] = {}
 
     def top(root: bytes) -> bytes:
@@ -144,7 +144,7 @@ def joining_links(table: pa.Table, percent: int) -> pa.Table:
         return root
 
     links = []
-    for set_id, root, shingles in zip(*(asked[c].to_pylist() for c in ("set_id", "root", "shingles"))):
+    for root, shingles in zip(asked["root"].to_pylist(), asked["shingles"].to_pylist()):
         own = np.frombuffer(shingles, np.uint64)
         held = np.zeros(len(known) + 1, bool)
         place = np.searchsorted(known, own)
@@ -154,7 +154,7 @@ def joining_links(table: pa.Table, percent: int) -> pa.Table:
             a, b = top(root), top(roots[i])
             if a != b:
                 above[a] = b
-                links.append((set_id, ids[i]))
+                links.append((root, roots[i]))
     return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
 
@@ -223,6 +223,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, *, id_col: str = "doc_id
     # every text of a band with several components, once for each main component of its bands
     split = rooted.join(main.select("band", "main"), "band").groupBy("main", "set_id").agg(F.first("root").alias("root"))
     split = stage_table(split.join(nodes.select("set_id", "n_shingles"), "set_id"), "split-bands")
+    merged = None
     if not split.isEmpty():
         outside = F.col("root") != F.col("main")
         blocks = lambda n: F.ceil(F.sum(n) / F.lit(BLOCK_SHINGLES)).cast("int")
@@ -233,10 +234,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, *, id_col: str = "doc_id
         others = cells.select("main", "set_id", "root", every("rows").alias("row"), dealt("columns").alias("column"), F.lit(False).alias("asks"))
         tiles = asked.unionByName(others).join(full_sets(split.select("set_id")), "set_id")
         joined = tiles.groupBy("main", "row", "column").applyInArrow(lambda table: joining_links(table, percent), "a binary, b binary")
-        links = stage_table(links.union(joined), "links")
-        roots = connected_components(links)
+        # the graph of components is far smaller than that of texts
+        merged = connected_components(joined).toDF("root", "above")
 
     rooted = nodes.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    if merged is not None:
+        rooted = rooted.join(merged, "root", "left").withColumn("root", F.coalesce("above", "root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = stage_table(rooted.join(least, "root").select("set_id", "component_id"), "components")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

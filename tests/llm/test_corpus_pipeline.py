@@ -53,3 +53,31 @@ def test_sources_keep_their_targets_when_ids_are_missing_or_shared(spark, doc_id
 def test_whole_run(spark, small):
     got = corpus_pipeline.run(spark, small)
     assert got.count() > 100 and got.where("size(ids) <> n_tokens").isEmpty()
+
+
+def test_columns_with_any_name_come_through(spark):
+    names = ["row_key", "row_key_", "kept_text", "kept_id", "mix_row", "mix_copies", "row", "digest", "told_lang"]
+    rows = [(i, f"{t} with ten words that nobody else has written {i}", "en", "a", *(f"{n} {i}" for n in names)) for i, t in enumerate(["one text", "another text", "a third"])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns and {tuple(r) for r in got.collect()} <= set(rows)
+
+
+def test_different_texts_with_one_id_are_compared_by_themselves(spark):
+    text = lambda a, n: " ".join(f"{a}{i}" for i in range(n))
+    docs = spark.createDataFrame([(1, text("x", 100)), (1, text("y", 100)), (2, text("y", 101)), (2, text("z", 9))], "doc_id long, text string")
+    got = [r.text[:1] for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()]
+    assert sorted(got) == ["x", "y", "z"]
+
+
+def test_missing_languages_are_predicted(spark):
+    rows = [(i, "the cat and the dog", "en") for i in range(5)] + [(9, "der Hund und die Katze", "de"), (10, "the dog", None), (11, "die Katze", None)]
+    got = corpus_pipeline.with_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert {r.doc_id: r.lang for r in got.where("doc_id > 5").collect()} == {9: "de", 10: "en", 11: "de"}
+
+
+def test_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, "").collect() == []
