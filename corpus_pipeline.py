@@ -16,35 +16,54 @@ from fraudlens.session import stage_table
 from fraudlens.sources.tables import read_table
 
 
+def keyed(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """The documents written with a key for each row, and the key's name.
+
+    Ids can be missing or shared. The name is one that no column of ``docs`` has.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return stage_table(docs.withColumn(key, F.monotonically_increasing_id()), name), key
+
+
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; null texts and those without a letter go."""
-    return language_id.with_language(docs, language_id.learn_languages(docs))
+    """Documents whose language can be told; null texts and those without a letter go.
+
+    A missing ``lang`` is filled with the predicted one."""
+    model = language_id.learn_languages(docs)
+    if not model.languages:
+        return language_id.with_language(docs, model)
+    rows, key = keyed(docs, "documents-by-language")
+    told = language_id.predict_languages(rows, model, id_col=key).where(F.col("lang_pred") != language_id.UNDETERMINED).toDF("told_key", "told_lang", "told_score")
+    found = rows.alias("d").join(told.alias("t"), F.col(f"d.{key}") == F.col("t.told_key"))
+    return found.select(*[F.coalesce("d.lang", "t.told_lang").alias("lang") if c == "lang" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    kept = exact_dedup.find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    white = exact_dedup.WHITE_SPACE.decode()
-    digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), white, ""), 256)
-    marked = docs.withColumn("kept_text", digest)
+    digest = lambda text: F.sha2(F.translate(F.coalesce(text, F.lit("")), exact_dedup.WHITE_SPACE.decode(), ""), 256)
+    kept = exact_dedup.find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text")).alias("k")
+    stay = docs.alias("d").join(kept, F.col("d.doc_id").eqNullSafe(F.col("k.kept_id")) & (digest(F.col("d.text")) == F.col("k.kept_text")), "left_semi")
     # repeated rows share id and text, and are one document
-    return (marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["kept_text"] == kept["kept_text"]), "left_semi")
-            .dropDuplicates(["doc_id", "kept_text"]).drop("kept_text"))
+    names = {f"c{i}": c for i, c in enumerate(docs.columns)}
+    rows = stay.select("doc_id", digest(F.col("text")).alias("digest"), F.struct(*[F.col(c).alias(n) for n, c in names.items()]).alias("row"))
+    return rows.dropDuplicates(["doc_id", "digest"]).select(*[F.col(f"row.{n}").alias(c) for n, c in names.items()])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = minhash.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    rows, key = keyed(docs, "documents-to-compare")
+    kept = minhash.near_duplicates(rows, id_col=key).where("kept").select(F.col("doc_id").alias(key))
+    return rows.join(kept, key, "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them; those it passes over go."""
-    # ids can be missing or shared, so each row is mixed by a key of its own
-    keyed = stage_table(docs.withColumn("mix_row", F.monotonically_increasing_id()), "documents-to-mix")
-    taken = mixing.mix_sources(keyed, id_col="mix_row").where("copies > 0").select(F.col("doc_id").alias("mix_row"), "copies")
-    return (keyed.join(taken.withColumnRenamed("copies", "mix_copies"), "mix_row")
-            .withColumn("mix_copies", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int")))).select(docs.columns))
+    rows, key = keyed(docs, "documents-to-mix")
+    taken = mixing.mix_sources(rows, id_col=key).where("copies > 0").select(
+        F.col("doc_id").alias(key), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(f"{key}_copy"))
+    return rows.join(taken, key).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
