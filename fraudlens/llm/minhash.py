@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.components import connected_components
+from fraudlens.operators.components import connected_components
 from fraudlens.llm.words import mixed, word_hashes
 from fraudlens.session import stage_table
 

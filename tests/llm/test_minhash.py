@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from fraudlens.llm.components import connected_components
+from fraudlens.operators.components import connected_components
 from fraudlens.llm.minhash import MINIMA, minima, near_duplicates, shingle_sets
 from fraudlens.llm.words import word_hashes
 
