@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlens import config as C
 from fraudlens.operators import velocity
+from fraudlens.operators.components import connected_components
 from fraudlens.operators.dedupe import transactions
 from fraudlens.operators.labels import latest_labels
 from fraudlens.operators.trail import funds_trail
@@ -53,6 +54,25 @@ def stolen_funds_trail(spark: SparkSession, tables_dir: str, window_ms: int = C.
         "transaction_id", "user_id", "recipient_id", "event_time", "amount_usd", "hops")
 
 
+def account_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts tied together by shared devices or addresses, directly or through
+    others, with the confirmed fraud of each account and its ring.
+
+    The accounts of a device or address are linked to the least of them, not to each
+    other, so one that very many accounts share costs one link for each."""
+    tx = stage_table(transactions(tables.payment_events(spark, tables_dir), ["device_id", "ip_address"]), "account-use")
+    shared = F.explode(F.array(F.struct(F.lit("device").alias("kind"), F.col("device_id").alias("value")), F.struct(F.lit("address").alias("kind"), F.col("ip_address").alias("value"))))
+    uses = tx.select("user_id", shared.alias("_u")).select("user_id", "_u.*").where("value is not null").distinct()
+    heads = uses.groupBy("kind", "value").agg(F.min("user_id").alias("head"), F.max("user_id").alias("last")).where("head < last").drop("last")
+    links = uses.join(heads, ["kind", "value"]).where("user_id <> head").select(F.col("user_id").alias("a"), F.col("head").alias("b"))
+    rings = connected_components(links).toDF("user_id", "ring_id")
+    fraud = latest_labels(tables.fraud_labels(spark, tables_dir)).where("is_fraud").select("transaction_id")
+    confirmed = tx.join(fraud, "transaction_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("fraud_transactions"))
+    accounts = rings.join(confirmed, "user_id", "left").withColumn("fraud_transactions", F.coalesce("fraud_transactions", F.lit(0)))
+    sizes = accounts.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_accounts"), F.count_if(F.col("fraud_transactions") > 0).alias("ring_fraud_accounts"))
+    return accounts.join(sizes, "ring_id").select("user_id", "ring_id", "ring_accounts", "fraud_transactions", "ring_fraud_accounts")
+
+
 def velocity_alert_corrections(spark: SparkSession, tables_dir: str, limit: int = C.VELOCITY_LIMIT) -> DataFrame:
     """Velocity alerts that the live job missed or undercounted, because every
     record of some transactions arrived after their hour had closed."""
