@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from fraudlens import config as C
 from fraudlens.functions.scoring import cross_border
 from fraudlens.functions.stats import mean_double
+from fraudlens.operators.dedupe import transactions
 from fraudlens.operators.labels import latest_labels as resolve_labels
+from fraudlens.operators.ranks import nearest_ranks
 from fraudlens.plans.sql_statements import FEATURES_CTE, TX_USD_CTE, with_ctes
 from fraudlens.plans.scoring import extended_scored, load_usd
-from fraudlens.session import utc_day
+from fraudlens.session import stage_table, utc_day
 from fraudlens.sources import tables
 
 ALL_RULES = sorted(list(C.CORE_RULE_WEIGHTS) + list(C.HISTORY_RULE_WEIGHTS))
@@ -138,7 +140,6 @@ def approx_distinct_users_per_rail_day(spark: SparkSession, tables_dir: str) ->
     A sketch lists the users of a small group one by one and turns to 2^14
     registers only for a large one (relative error about 0.8%).
     """
-    from fraudlens.operators.dedupe import transactions
     tx = transactions(tables.payment_events(spark, tables_dir), ["payment_rail"])
     return (tx.withColumn("day", utc_day(F.col("event_time")))
             .groupBy("day", "payment_rail")
@@ -233,15 +234,13 @@ def label_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label source and scenario, how long after the transaction reports
     arrive (every report counted): count, median, p90 (nearest-rank) and
     maximum, in hours."""
-    from fraudlens.operators.dedupe import transactions
     tx = transactions(tables.payment_events(spark, tables_dir), [])
-    rep = tables.fraud_labels(spark, tables_dir).join(tx.select("transaction_id", "event_time"), "transaction_id")
-    delay_ms = (F.unix_millis("reported_at") - F.col("event_time")).alias("_d")
-    agg = (rep.select("label_source", F.coalesce("fraud_scenario", F.lit("NONE")).alias("fraud_scenario"), delay_ms)
-           .groupBy("label_source", "fraud_scenario")
-           .agg(F.count(F.lit(1)).alias("reports"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _d)").alias("_p50"),
-                F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY _d)").alias("_p90"), F.max("_d").alias("_max")))
+    reports = tables.fraud_labels(spark, tables_dir).join(tx.select("transaction_id", "event_time"), "transaction_id")
+    delay_ms = F.unix_millis("reported_at") - F.col("event_time")
+    by = ["label_source", "fraud_scenario"]
+    delays = stage_table(reports.select("label_source", F.coalesce("fraud_scenario", F.lit("NONE")).alias("fraud_scenario"), delay_ms.alias("_d")), "label-delays")
+    ranks = nearest_ranks(delays, by, "_d", {"_p50": 50, "_p90": 90}, C.HOUR_MS)
+    agg = delays.groupBy(*by).agg(F.count(F.lit(1)).alias("reports"), F.max("_d").alias("_max")).join(ranks, by)
     hours = F.lit(float(C.HOUR_MS))
     return agg.select("label_source", "fraud_scenario", "reports", (F.col("_p50") / hours).alias("median_delay_hours"),
                       (F.col("_p90") / hours).alias("p90_delay_hours"), (F.col("_max") / hours).alias("max_delay_hours"))
