@@ -221,3 +221,17 @@ def test_late_record_is_scored_on_arrival(spark, tmp_path):
     enrichment.start_enriched_scoring(spark, topic.source, topic.rates, topic.audit, out, jobs.REPLAY_TRIGGER).awaitTermination()
     got = {r["transaction_id"]: (r["txn_count_1h"], r["time_since_last_txn_sec"]) for r in batches.read_batches(spark, out.enriched).collect()}
     assert got == {"a": (1, None), "b": (2, 19 * 60), "late": (3, 5 * 60), "c": (1, 65 * 60)}
+
+
+def test_redelivery_in_the_next_hour_counts_once(spark, tmp_path):
+    topic = Topic(spark, tmp_path / "topic")
+    alerts, hourly = jobs.Outputs(str(tmp_path / "alerts")), jobs.Outputs(str(tmp_path / "hourly"))
+    topic.send(*[(f"t{i}", "u", i) for i in range(11)])
+    topic.send(*[(f"t{i}", "u", 61 + i) for i in range(11)])  # the same transactions with later times
+    topic.send(("next", "v", 130))
+    topic.send(("after", "v", 131))
+    jobs.start_velocity_alerts(spark, topic.source, alerts, jobs.REPLAY_TRIGGER).awaitTermination()
+    assert [r["txn_count"] for r in batches.read_batches(spark, alerts.alerts).collect()] == [11]
+    jobs.start_hourly_summary(spark, topic.source, topic.rates, hourly, jobs.REPLAY_TRIGGER).awaitTermination()
+    newest = batches.latest_per_key(batches.read_batches(spark, hourly.summary), ["hour", "payment_rail", "country_code"])
+    assert sorted(r["transactions"] for r in newest.collect()) == [2, 11]
