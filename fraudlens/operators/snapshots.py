@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens import config as C
@@ -48,8 +48,13 @@ def snapshot_features(tx_usd: DataFrame, snapshot_ms: int) -> DataFrame:
         F.count_distinct(F.col("device_id")).cast("int").alias("unique_devices_30d"),
         F.count_if(cross_border(F.col("country_code"), F.col("recipient_country"))).alias("_cb"),
         F.count(F.lit(1)).alias("_n"))
+    return _rounded(agg, F.timestamp_millis(s))
+
+
+def _rounded(agg: DataFrame, snapshot_time: Column) -> DataFrame:
+    # The stored columns of a snapshot from its counts and sums.
     return agg.select(
-        "user_id", F.timestamp_millis(s).alias("snapshot_time"),
+        "user_id", snapshot_time.alias("snapshot_time"),
         "txn_count_1h", "txn_count_24h", "txn_count_7d",
         F.when(F.col("txn_count_7d") > 0, F.round(F.col("_sum7") / F.col("txn_count_7d"), 2))
         .cast("decimal(18,2)").alias("txn_amount_avg_7d"),
@@ -59,6 +64,53 @@ def snapshot_features(tx_usd: DataFrame, snapshot_ms: int) -> DataFrame:
         .alias("cross_border_ratio_30d"))
 
 
+def snapshot_series(tx_usd: DataFrame, first_ms: int, last_ms: int, every_ms: int) -> DataFrame:
+    """``snapshot_features`` at ``first_ms`` and every ``every_ms`` after it, up to ``last_ms``.
+
+    A transaction counts from the first snapshot at or after it to the last one less
+    than a window later. What a user's transactions between two snapshots add is
+    summed first, and only these sums are spread over the snapshots. A merchant or
+    device counts until its window ends or the user meets it again, so each snapshot
+    counts it once.
+    """
+    last = (last_ms - first_ms) // every_ms
+
+    def number(ms: Column) -> Column:
+        """The last snapshot at or before a time."""
+        return F.floor((ms - F.lit(first_ms)) / F.lit(every_ms)).cast("int")
+
+    def until(window_ms: int) -> Column:
+        return F.least(number(F.col("event_time") + F.lit(window_ms - 1)), F.lit(last))
+
+    start = F.greatest(number(F.col("event_time") + F.lit(every_ms - 1)), F.lit(0))
+    rows = tx_usd.select(
+        "user_id", "merchant_id", "device_id", "amount_usd", start.alias("start"), until(C.WINDOW_1H_MS).alias("end_1h"),
+        until(C.WINDOW_24H_MS).alias("end_24h"), until(C.WINDOW_7D_MS).alias("end_7d"), until(C.WINDOW_30D_MS).alias("end"),
+        cross_border(F.col("country_code"), F.col("recipient_country")).alias("abroad")).where("start <= end")
+
+    def met(value: str, end: str, count: str) -> DataFrame:
+        """How many merchants or devices count from one snapshot to another."""
+        last_met = rows.where(F.col(value).isNotNull() & (F.col("start") <= F.col(end))).groupBy("user_id", value, "start").agg(F.max(end).alias("end"))
+        again = F.lead("start").over(Window.partitionBy("user_id", value).orderBy("start"))
+        return last_met.withColumn("end", F.least("end", again - 1)).groupBy("user_id", "start", "end").agg(F.count(F.lit(1)).alias(count))
+
+    sums = rows.groupBy("user_id", "start", "end_1h", "end_24h", "end_7d", "end").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount_usd").alias("usd"), F.max("amount_usd").alias("most"), F.count_if("abroad").alias("abroad"))
+    parts = sums.unionByName(met("merchant_id", "end_24h", "merchants"), allowMissingColumns=True).unionByName(
+        met("device_id", "end", "devices"), allowMissingColumns=True)
+    spread = parts.withColumn("snapshot", F.explode(F.sequence("start", "end")))
+
+    def total(column: str, end: str = "end") -> Column:
+        return F.coalesce(F.sum(F.when(F.col("snapshot") <= F.col(end), F.col(column))), F.lit(0))
+
+    agg = spread.groupBy("user_id", "snapshot").agg(
+        total("n", "end_1h").cast("int").alias("txn_count_1h"), total("n", "end_24h").cast("int").alias("txn_count_24h"),
+        total("n", "end_7d").cast("int").alias("txn_count_7d"), total("usd", "end_7d").cast("decimal(28,2)").alias("_sum7"),
+        F.max("most").alias("txn_amount_max_30d"), total("merchants").cast("int").alias("unique_merchants_24h"),
+        total("devices").cast("int").alias("unique_devices_30d"), total("abroad").alias("_cb"), total("n").alias("_n"))
+    return _rounded(agg, F.timestamp_millis(F.lit(first_ms) + F.col("snapshot").cast("long") * F.lit(every_ms)))
+
+
 def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """History rows whose (user, snapshot time) is not in the new batch, plus
     the new batch. Rows without a snapshot time never match and are kept."""

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from fraudlens import config as C
 from fraudlens.operators.scoring import score_core, usd_transactions
-from fraudlens.operators.snapshots import copies_in_window, merge_history, snapshot_features
+from fraudlens.operators.snapshots import copies_in_window, merge_history, snapshot_features, snapshot_series
 from fraudlens.plans.sql_statements import CORE_CTE, TX_USD_CTE, with_ctes
 from fraudlens.plans.scoring import CORE_INPUTS, extended_scored, load_usd
+from fraudlens.schemas import SNAPSHOT_FEATURE_COLUMNS
 from fraudlens.session import epoch_ms, ts_lit
 from fraudlens.sources import sinks, tables
+from fraudlens.streaming import batches
 
+HISTORY_START = "2026-05-02 00:00:00"
 SNAPSHOT_INPUTS = ["amount", "currency", "country_code", "recipient_country", "merchant_id", "device_id"]
 AUDIT_COLUMNS = ["transaction_id", "user_id", "amount", "currency", "payment_rail", "country_code",
                  "transaction_time", "fraud_score", "risk_level", "decision", "rules_triggered"]
@@ -105,6 +108,33 @@ def run_feature_history_merge(spark: SparkSession, tables_dir: str, history_root
     return sinks.replace_table(spark, feature_history_merge(spark, tables_dir, snapshot_time), history_root)
 
 
+def feature_history_rebuild(spark: SparkSession, tables_dir: str, first=HISTORY_START, last=C.DEFAULT_AS_OF,
+                            every_ms: int = C.DAY_MS) -> DataFrame:
+    """The snapshots of all active users for each day from ``first`` to ``last``,
+    from one pass over the archive's rows since 30 days before ``first``."""
+    start, end = epoch_ms(first), epoch_ms(last)
+    events = copies_in_window(tables.payment_events(spark, tables_dir), start - C.WINDOW_30D_MS, end)
+    return snapshot_series(usd_transactions(events, tables.fx_rates(spark, tables_dir), SNAPSHOT_INPUTS), start, end, every_ms)
+
+
+def run_feature_history_rebuild(spark: SparkSession, tables_dir: str, history_root: str, first=HISTORY_START,
+                                last=C.DEFAULT_AS_OF, every_ms: int = C.DAY_MS) -> DataFrame:
+    """Write these snapshots to the daily history at ``history_root`` and return the whole history.
+
+    Later days are added by a run that starts at the first missing one. A day that
+    is built again, say for records that came late, replaces the stored one."""
+    run = max(batches.commits(spark, history_root), default=-1) + 1
+    batches.write_batch(feature_history_rebuild(spark, tables_dir, first, last, every_ms), history_root, run)
+    return read_feature_history(spark, history_root)
+
+
+def read_feature_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """The daily history, each snapshot time as its newest run left it."""
+    stored = batches.read_batches(spark, history_root)
+    newest = stored.groupBy("snapshot_time").agg(F.max("batch_id").alias("batch_id"))
+    return stored.join(newest, ["snapshot_time", "batch_id"]).select("user_id", "snapshot_time", *SNAPSHOT_FEATURE_COLUMNS)
+
+
 # --------------------------------------------------------------------------
 # The same results stated as plain SQL, for checking the jobs above.
 # --------------------------------------------------------------------------
@@ -113,23 +143,30 @@ SELECT transaction_id, user_id, amount, currency, payment_rail, country_code, ma
        AS transaction_time, fraud_score, risk_level, decision, rules_triggered
 FROM core WHERE currency IS NOT NULL AND country_code IS NOT NULL
   AND transaction_id NOT IN (SELECT transaction_id FROM scored_transactions)""")
-_S = 1780272000000
-FEATURE_SNAPSHOT_JOB_SQL = with_ctes(TX_USD_CTE, f"""
-SELECT user_id, make_timestamp({_S} * 1000) AS snapshot_time,
-  CAST(count(*) FILTER (WHERE event_time > {_S} - 3600000) AS INTEGER) AS txn_count_1h,
-  CAST(count(*) FILTER (WHERE event_time > {_S} - 86400000) AS INTEGER) AS txn_count_24h,
-  CAST(count(*) FILTER (WHERE event_time > {_S} - 604800000) AS INTEGER) AS txn_count_7d,
-  CAST(CAST(sign(sum(amount_usd * 100) FILTER (WHERE event_time > {_S} - 604800000))
-    * ((2 * abs(CAST(sum(amount_usd * 100) FILTER (WHERE event_time > {_S} - 604800000) AS HUGEINT))
-        + count(*) FILTER (WHERE event_time > {_S} - 604800000))
-       // (2 * count(*) FILTER (WHERE event_time > {_S} - 604800000))) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))
+
+
+def _snapshots_sql(at, source="txu", key="user_id"):
+    return with_ctes(TX_USD_CTE, f"""
+SELECT user_id, make_timestamp({at} * 1000) AS snapshot_time,
+  CAST(count(*) FILTER (WHERE event_time > {at} - 3600000) AS INTEGER) AS txn_count_1h,
+  CAST(count(*) FILTER (WHERE event_time > {at} - 86400000) AS INTEGER) AS txn_count_24h,
+  CAST(count(*) FILTER (WHERE event_time > {at} - 604800000) AS INTEGER) AS txn_count_7d,
+  CAST(CAST(sign(sum(amount_usd * 100) FILTER (WHERE event_time > {at} - 604800000))
+    * ((2 * abs(CAST(sum(amount_usd * 100) FILTER (WHERE event_time > {at} - 604800000) AS HUGEINT))
+        + count(*) FILTER (WHERE event_time > {at} - 604800000))
+       // (2 * count(*) FILTER (WHERE event_time > {at} - 604800000))) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))
     AS txn_amount_avg_7d,
   max(amount_usd) AS txn_amount_max_30d,
-  CAST(count(DISTINCT merchant_id) FILTER (WHERE event_time > {_S} - 86400000) AS INTEGER) AS unique_merchants_24h,
+  CAST(count(DISTINCT merchant_id) FILTER (WHERE event_time > {at} - 86400000) AS INTEGER) AS unique_merchants_24h,
   CAST(count(DISTINCT device_id) AS INTEGER) AS unique_devices_30d,
   CAST(round(CAST(count(*) FILTER (WHERE recipient_country IS NOT NULL AND (country_code IS NULL
         OR recipient_country <> country_code)) AS DECIMAL(20,0)) / count(*), 4) AS DECIMAL(5,4)) AS cross_border_ratio_30d
-FROM txu WHERE event_time > {_S} - 2592000000 AND event_time <= {_S} GROUP BY user_id""")
+FROM {source} WHERE event_time > {at} - 2592000000 AND event_time <= {at} GROUP BY {key}""")
+
+
+FEATURE_SNAPSHOT_JOB_SQL = _snapshots_sql(1780272000000)
+FEATURE_HISTORY_REBUILD_SQL = _snapshots_sql(
+    "day", "txu, range(1777680000000, 1780272000001, 86400000) AS days(day)", "user_id, day")
 FEATURE_HISTORY_MERGE_SQL = "WITH n AS (" + FEATURE_SNAPSHOT_JOB_SQL.replace("WITH ", "WITH ", 1) + """)
 SELECT user_id, snapshot_time, txn_count_1h, txn_count_24h, txn_count_7d, txn_amount_avg_7d, txn_amount_max_30d,
        unique_merchants_24h, unique_devices_30d, cross_border_ratio_30d
