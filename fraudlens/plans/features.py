@@ -83,16 +83,20 @@ def user_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "txn_total"))
 
 
-def online_feature_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's current online features: those of their most recent transaction."""
-    e = enriched(spark, tables_dir)
+def latest_features(tx_usd: DataFrame) -> DataFrame:
+    # The features of each user's most recent transaction.
     last = F.max_by(F.struct("transaction_id", "event_time", *feat.SIX_FEATURES),
                     F.struct("event_time", "transaction_id"))
-    return (e.groupBy("user_id").agg(last.alias("_l"))
+    return (feat.enrich(tx_usd, need=feat.SIX_FEATURES).groupBy("user_id").agg(last.alias("_l"))
             .select("user_id", "_l.transaction_id", "_l.event_time",
                     *[F.col(f"_l.{c}").alias(c) for c in feat.SIX_FEATURES]))
 
 
+def online_feature_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's current online features: those of their most recent transaction."""
+    return latest_features(load_usd(spark, tables_dir, ENRICH_INPUTS))
+
+
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per transaction (earliest arrival), all its columns, with its copy
     and record counts."""
