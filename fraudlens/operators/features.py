@@ -1,9 +1,12 @@
-"""Per-transaction rolling features and history rules, computed without
-partitioning any window by user alone.
+"""Per-transaction rolling features and history rules.
 
-Why not ``Window.partitionBy("user_id")``: one user (a payout aggregator) can
-hold a large share of all rows, and a user-wide window puts all of it in one
-task, where a sliding range frame also costs rows x frame size. Instead:
+Nearly all users have few rows. Theirs are shuffled once, by user, and every
+output is a plain window over the user's history (``over_whole_histories``).
+
+One user (a payout aggregator) can hold a large share of all rows, though. A
+user-wide window would put all of it in one task, where a sliding range frame
+also costs rows x frame size. So for users with more than ``BUSY_ROWS`` rows no
+window is partitioned by user alone (``over_slices``):
 
 * Every ordered window is partitioned by ``(user_id, slice)``, a slice being
   five minutes of event time. A hot user is split into as many tasks as it has
@@ -40,9 +43,11 @@ from pyspark.sql import functions as F
 
 from fraudlens import config as C
 from fraudlens.functions.scoring import cross_border
-from fraudlens.session import stage_table
+from fraudlens.session import broadcast_if_small, stage_table
 
 SLICE_MS = 5 * 60 * 1000
+#: A user with more rows than this has its history worked on in slices.
+BUSY_ROWS = 5_000
 
 ALL_FEATURES = frozenset({
     "txn_count_1h", "txn_amount_avg_7d", "unique_merchants_24h", "time_since_last_txn_sec",
@@ -284,15 +289,16 @@ def _running_totals(stream: DataFrame, carry: list[str], totals: list[str], prio
 
 
 def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str] = (),
-           slice_ms: int = SLICE_MS, limits: Mapping[str, Mapping] = C.HISTORY_THRESHOLDS) -> DataFrame:
+           slice_ms: int = SLICE_MS, limits: Mapping[str, Mapping] = C.HISTORY_THRESHOLDS,
+           busy_rows: int = BUSY_ROWS) -> DataFrame:
     """Per-transaction features and history-rule flags.
 
     ``tx`` holds one row per transaction with the input columns of the outputs
     picked by ``need`` (see ``FEATURE_INPUTS``); others are not read. ``keep``
-    lists further columns to carry through. ``slice_ms`` is the time slice that
-    splits each user's ordered scans (shorter slices spread a very busy user
-    over more tasks, longer ones cut the per-slice summary rows). ``limits``
-    holds the thresholds of each history flag.
+    lists further columns to carry through. Users with more than ``busy_rows``
+    rows are worked on in time slices of ``slice_ms`` (shorter slices spread a
+    very busy user over more tasks, longer ones cut the per-slice summary rows).
+    ``limits`` holds the thresholds of each history flag.
     Output columns: transaction_id, user_id, event_time, amount_usd if ``tx``
     has it, the kept columns and the requested outputs.
     """
@@ -300,6 +306,59 @@ def enrich(tx: DataFrame, need: Iterable[str] = ALL_FEATURES, keep: Iterable[str
     keep = [c for c in dict.fromkeys(["amount_usd", *keep]) if c in tx.columns and c not in (_ID, _U, _T)]
     inputs = [c for c in inputs_of(need) if c not in keep]
     tx = stage_table(tx.select(_ID, _U, _T, *keep, *inputs), "transactions")
+    busy = stage_table(tx.groupBy(_U).count().where(F.col("count") > F.lit(busy_rows)).select(_U), "busy-users")
+    if busy.isEmpty():
+        return over_whole_histories(tx, need, keep, limits)
+    busy = broadcast_if_small(busy)
+    return over_whole_histories(tx.join(busy, _U, "left_anti"), need, keep, limits).unionByName(
+        over_slices(tx.join(busy, _U, "left_semi"), need, keep, slice_ms, limits))
+
+
+def over_whole_histories(tx: DataFrame, need: set[str], keep: list[str], limits: Mapping[str, Mapping]) -> DataFrame:
+    """The outputs of ``enrich`` for users whose whole history fits a task with ease."""
+    ordered = Window.partitionBy(_U).orderBy(_T, _ID)
+    by_time = Window.partitionBy(_U).orderBy(_T)
+    by_device = Window.partitionBy(_U, "device_id").orderBy(_T, _ID)
+    by_hour = Window.partitionBy(_U, F.floor(F.col(_T) / F.lit(C.HOUR_MS))).orderBy(_T, _ID)
+    t, usd, country = F.col(_T), F.col("amount_usd"), F.col("country_code")
+    small = limits["small_then_large"]
+
+    def trailing(value: Column, window_ms: int, upto: int = 0) -> Column:
+        """An aggregate over (t - window, t], or without the rows at t if ``upto`` is -1."""
+        return value.over(by_time.rangeBetween(1 - window_ms, upto))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0))
+
+    n = F.count(F.lit(1))
+    week, earlier = C.WINDOW_7D_MS, trailing(n, C.WINDOW_7D_MS, -1)
+    located = F.col("country_code").isNotNull() & F.first(country).over(ordered).isNotNull()
+    outputs = {
+        "txn_count_1h": lambda: trailing(n, C.WINDOW_1H_MS).cast("int"),
+        "txn_amount_avg_7d": lambda: total(trailing(F.sum(usd), week)).cast("double") / trailing(n, week).cast("double"),
+        "unique_merchants_24h": lambda: F.size(trailing(F.collect_set("merchant_id"), C.WINDOW_24H_MS)),
+        "time_since_last_txn_sec": lambda: F.floor((t - F.lag(_T).over(ordered)) / F.lit(1000)).cast("long"),
+        "cross_border_ratio_30d": lambda: trailing(F.count_if(cross_border(country, F.col("recipient_country"))), C.WINDOW_30D_MS).cast("double")
+        / trailing(n, C.WINDOW_30D_MS).cast("double"),
+        "amount_anomaly": lambda: (earlier > 0) & (usd * earlier > F.lit(limits["amount_anomaly"]["factor"]) * total(trailing(F.sum(usd), week, -1))),
+        "geo_impossible": lambda: F.coalesce(trailing(F.min(country), limits["geo_impossible"]["window_ms"])
+                                             != trailing(F.max(country), limits["geo_impossible"]["window_ms"]), F.lit(False)),
+        "small_then_large": lambda: (usd > F.lit(small["large_min_usd"]))
+        & (trailing(F.count_if(usd < F.lit(small["small_max_usd"])), small["window_ms"], -1) > 0),
+        "account_takeover": lambda: F.coalesce(
+            F.col("is_first_device_txn") & (usd >= F.lit(limits["account_takeover"]["min_usd"])) & located
+            & (country != F.first(country).over(ordered)) & (F.row_number().over(ordered) > 1), F.lit(False)),
+        "velocity": lambda: F.row_number().over(by_hour) > F.lit(limits["velocity"]["limit"]),
+        "device_age_days": lambda: F.when(F.col("device_id").isNotNull(), F.floor(
+            (t - F.first(_T).over(by_device)) / F.lit(C.DAY_MS)).cast("int")),
+        "first_seen": lambda: F.when(F.col("device_id").isNotNull(), F.row_number().over(by_device) == 1),
+    }
+    # by user first: the windows by device and hour then need no shuffle of their own
+    return tx.repartition(_U).select(_ID, _U, _T, *keep, *[column().alias(name) for name, column in outputs.items() if name in need])
+
+
+def over_slices(tx: DataFrame, need: set[str], keep: list[str], slice_ms: int, limits: Mapping[str, Mapping]) -> DataFrame:
+    """The outputs of ``enrich`` for users with many rows, from time slices (see the module docstring)."""
     rows = tx
     if need & {"time_since_last_txn_sec", "velocity", "account_takeover", "geo_impossible"}:
         rows = user_order_scan(rows, slice_ms)

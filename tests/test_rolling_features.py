@@ -163,5 +163,21 @@ def test_slice_length_does_not_change_results(spark, tmp_path, slice_ms):
     tx = load_usd(spark, d, ENRICH_INPUTS)
     cols = ["transaction_id", *sorted(feat.ALL_FEATURES)]
     hourly = feat.enrich(tx, keep=["device_id", "is_first_device_txn"]).select(*cols)
-    other = feat.enrich(tx, keep=["device_id", "is_first_device_txn"], slice_ms=slice_ms).select(*cols)
+    other = feat.enrich(tx, keep=["device_id", "is_first_device_txn"], slice_ms=slice_ms,
+                        busy_rows=0).select(*cols)
     assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, other.collect()))
+
+
+def test_only_busy_users_are_sliced(spark, tmp_path):
+    from fraudlens.plans.scoring import ENRICH_INPUTS, load_usd
+    tx = load_usd(spark, _write(tmp_path, 12, 500), ENRICH_INPUTS)
+    cols = ["transaction_id", *sorted(feat.ALL_FEATURES)]
+    results = [sorted(map(tuple, feat.enrich(tx, busy_rows=n).select(*cols).collect())) for n in (0, 100, 10_000)]
+    assert results[0] == results[1] == results[2]
+
+
+def test_ordinary_histories_are_shuffled_once(spark, tmp_path):
+    from fraudlens.plans.scoring import ENRICH_INPUTS, load_usd
+    out = feat.enrich(load_usd(spark, _write(tmp_path, 13, 100), ENRICH_INPUTS))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
