@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens import config as C
 from fraudlens.functions.scoring import cross_border
 from fraudlens.schemas import SNAPSHOT_FEATURE_COLUMNS
+from fraudlens.session import stage_table
+
+#: Transactions of a series that one task works on; a very busy user's stay together.
+TASK_ROWS = 100_000
 
 
 def copies_in_window(events: DataFrame, after_ms: int, until_ms: int) -> DataFrame:
@@ -72,6 +78,9 @@ def snapshot_series(tx_usd: DataFrame, first_ms: int, last_ms: int, every_ms: in
     summed first, and only these sums are spread over the snapshots. A merchant or
     device counts until its window ends or the user meets it again, so each snapshot
     counts it once.
+
+    Tasks hold the snapshots of their users, many times what they read. So users are
+    dealt to tasks by the number of transactions, not by the bytes that are shuffled.
     """
     last = (last_ms - first_ms) // every_ms
 
@@ -87,6 +96,8 @@ def snapshot_series(tx_usd: DataFrame, first_ms: int, last_ms: int, every_ms: in
         "user_id", "merchant_id", "device_id", "amount_usd", start.alias("start"), until(C.WINDOW_1H_MS).alias("end_1h"),
         until(C.WINDOW_24H_MS).alias("end_24h"), until(C.WINDOW_7D_MS).alias("end_7d"), until(C.WINDOW_30D_MS).alias("end"),
         cross_border(F.col("country_code"), F.col("recipient_country")).alias("abroad")).where("start <= end")
+    rows = stage_table(rows, "series-rows")
+    rows = rows.repartition(math.ceil(max(rows.count(), 1) / TASK_ROWS), "user_id")
 
     def met(value: str, end: str, count: str) -> DataFrame:
         """How many merchants or devices count from one snapshot to another."""

@@ -32,3 +32,12 @@ def test_later_days_are_added_and_rebuilt_ones_replaced(spark, small, tmp_path):
     longer = run_feature_history_rebuild(spark, small, root, "2026-05-12", "2026-05-14")
     whole = run_feature_history_rebuild(spark, small, str(tmp_path / "whole"), "2026-05-10", "2026-05-14")
     assert sorted(map(str, longer.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_tasks_are_as_many_as_the_transactions_need(spark, monkeypatch):
+    monkeypatch.setattr("fraudlens.operators.snapshots.TASK_ROWS", 50)
+    tx = spark.range(400).select(
+        F.concat(F.lit("u"), F.col("id") % 100).alias("user_id"), (START - F.col("id") * HOUR).alias("event_time"), F.lit("m").alias("merchant_id"),
+        F.lit("d").alias("device_id"), F.lit("TH").alias("country_code"), F.lit("SG").alias("recipient_country"), F.lit(1).cast("decimal(18,2)").alias("amount_usd"))
+    series = snapshot_series(tx, START - 10 * DAY, START, DAY)
+    assert series.select(F.spark_partition_id()).distinct().count() == 8
