@@ -7,6 +7,7 @@ and encoded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +18,24 @@ from fraudlens.sources.tables import read_table
 
 
 def keyed(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
-    """The documents written with a key for each row, and the key's name.
+    """The documents with a key for each row, and the key's name.
 
     Ids can be missing or shared. The name is one that no column of ``docs`` has.
+    Rows of Parquet files are known by their places there. Others, and rows that were
+    repeated since they were read, are written first, so that each keeps its key.
     """
     key = "row_key"
     while key in docs.columns:
         key += "_"
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(f"{key}_file"), F.col("_metadata.row_index").alias(f"{key}_place"))
+        places = placed.groupBy(f"{key}_file", f"{key}_place").count().groupBy(f"{key}_file").agg(F.max("count")).collect()
+    except AnalysisException:
+        places = []
+    if places and all(most == 1 for _, most in places):
+        numbers = docs.sparkSession.createDataFrame([(f, n << 40) for n, (f, _) in enumerate(sorted(places))], f"{key}_file string, {key}_start long")
+        rows = placed.join(F.broadcast(numbers), f"{key}_file")
+        return rows.select(*[F.col(f"`{c}`") for c in docs.columns], (F.col(f"{key}_start") + F.col(f"{key}_place")).alias(key)), key
     return stage_table(docs.withColumn(key, F.monotonically_increasing_id()), name), key
 
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -81,3 +82,13 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").collect() == []
+
+
+def test_rows_of_files_get_their_keys_without_a_copy(spark, tmp_path, monkeypatch):
+    spark.range(90).selectExpr("id % 7 as doc_id", "'a' as text").repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs, written = spark.read.parquet(str(tmp_path / "docs")), []
+    monkeypatch.setattr(corpus_pipeline, "stage_table", lambda df, name: written.append(name) or df)
+    rows, key = corpus_pipeline.keyed(docs, "keyed")
+    assert rows.select(key).distinct().count() == rows.count() == 90 and not written
+    corpus_pipeline.keyed(docs.withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2)))), "keyed")
+    assert written == ["keyed"]
