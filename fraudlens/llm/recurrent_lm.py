@@ -46,8 +46,11 @@ PARTS = 16
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    """Each row's shares, written over ``x``."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=1, keepdims=True)
+    return x
 
 
 class RecurrentModel:
@@ -96,18 +99,28 @@ class RecurrentModel:
         found = {}
         if slopes:
             shares[rows, group] -= 1
-            found = {"classes": states.T @ shares, "class_bias": shares.sum(axis=0), "words": [], "back": shares @ w["classes"].T}
+            found = {"classes": states.T @ shares, "class_bias": shares.sum(axis=0), "back": shares @ w["classes"].T}
+        # a product for each class; all else is done for all classes at once
         order = np.argsort(group.astype(np.uint8), kind="stable")
         ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in np.flatnonzero(np.diff(ends)):
-            at = order[ends[k]:ends[k + 1]]
-            part, place, n = states[at], targets[at] % CLASS_WORDS, np.arange(len(at))
-            shares = _softmax(part @ w["words"][k] + w["word_bias"][k])
-            logs[at] += np.log(shares[n, place])
-            if slopes:
-                shares[n, place] -= 1
-                found["words"].append((k, part.T @ shares, shares.sum(axis=0)))
-                found["back"][at] += shares @ w["words"][k].T
+        order = order[:ends[-1]]
+        classes = [(k, slice(ends[k], ends[k + 1])) for k in np.flatnonzero(np.diff(ends))]
+        part, place, rows = states[order], targets[order] % CLASS_WORDS, np.arange(len(order))
+        shares = np.empty((len(order), CLASS_WORDS), np.float32)
+        for k, at in classes:
+            np.matmul(part[at], w["words"][k], out=shares[at])
+        shares += w["word_bias"][group[order]]
+        _softmax(shares)
+        logs[order] += np.log(shares[rows, place])
+        if slopes:
+            shares[rows, place] -= 1
+            found |= {name: np.zeros_like(w[name]) for name in ("words", "word_bias")}
+            back = np.empty_like(part)
+            for k, at in classes:
+                np.matmul(part[at].T, shares[at], out=found["words"][k])
+                np.add.reduce(shares[at], axis=0, out=found["word_bias"][k])
+                np.matmul(shares[at], w["words"][k].T, out=back[at])
+            found["back"][order] += back
         return (logs, found) if slopes else logs
 
     def _move(self, name: str, slope: np.ndarray, at=slice(None), rate: float = 0.05) -> None:
@@ -151,11 +164,8 @@ class RecurrentModel:
                 carried = (slope * update + by_inner @ u.T) * ~fresh[:, start + t, None]
             state = states[-1]
             self._move("state", np.clip(state_slope, -50, 50))
-            for name in ("classes", "class_bias"):
+            for name in ("classes", "class_bias", "words", "word_bias"):
                 self._move(name, found[name])
-            for k, by_words, by_bias in found["words"]:
-                self._move("words", by_words, k)
-                self._move("word_bias", by_bias, k)
             read = places[:, now].T.ravel()
             order = np.argsort(read, kind="stable")
             used, first = np.unique(read[order], return_index=True)
