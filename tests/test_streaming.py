@@ -235,3 +235,15 @@ def test_redelivery_in_the_next_hour_counts_once(spark, tmp_path):
     jobs.start_hourly_summary(spark, topic.source, topic.rates, hourly, jobs.REPLAY_TRIGGER).awaitTermination()
     newest = batches.latest_per_key(batches.read_batches(spark, hourly.summary), ["hour", "payment_rail", "country_code"])
     assert sorted(r["transactions"] for r in newest.collect()) == [2, 11]
+
+
+def test_long_files_are_parsed_by_all_tasks(spark):
+    # made-up records in one partition; every tenth is cut off
+    value = F.format_string('{"transaction_id": "t%s", "user_id": "u", "amount": 5, "event_time": 1780272000000', "id")
+    raw = spark.range(0, 200, 1, 1).select(
+        (F.col("id") % 3).cast("int").alias("src_partition"), F.col("id").alias("src_offset"),
+        F.when(F.col("id") % 10 == 0, value).otherwise(F.concat(value, F.lit("}"))).alias("msg_value"))
+    parsed = ingest.parse_records(enrichment.shared_out(raw)).where("is_valid").select("transaction_id")
+    after, before = parsed._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "from_json" in after and "from_json" not in before
+    assert {r[0] for r in parsed.collect()} == {f"t{i}" for i in range(200) if i % 10}
